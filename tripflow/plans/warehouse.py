@@ -14,20 +14,14 @@ from pyspark.sql import functions as F
 from tripflow.operators.quality import (Check, check_accepted_values, check_relationship,
                                         check_unique, run_check_suite)
 from tripflow.plans import models as M
-from tripflow.session import configure, database
+from tripflow.session import configure
+from tripflow.sources.catalog import store_table
 from tripflow.sources.tables import read_table
 
 DEFAULT_FHV_YEAR = 2024
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 
 
-def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripflow") -> DataFrame:
-    """Create or replace catalog table ``db.name`` from ``df``; return it read back."""
-    full = f"{database(spark, db)}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return spark.table(full)
-
-
 def store_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Keep ``df`` as a named (session) view; nothing is computed."""
     df.createOrReplaceTempView(name)
