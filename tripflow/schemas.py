@@ -43,9 +43,19 @@ ENVELOPE_DDL = (
 PEOPLE_DDL = "batch_id INT, ID BIGINT, Name STRING, Age BIGINT, City STRING, Occupation STRING"
 
 
+_TYPES = {
+    "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "FLOAT": T.FloatType(),
+    "STRING": T.StringType(), "TIMESTAMP": T.TimestampType(), "DATE": T.DateType(), "BINARY": T.BinaryType(),
+}
+
+
 def struct(ddl: str) -> T.StructType:
-    """Parse a DDL column list into a StructType."""
-    return T._parse_datatype_string(ddl)
+    """StructType from a flat 'name TYPE, ...' column list (no session needed)."""
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 
 GREEN = struct(GREEN_DDL)

@@ -42,9 +42,11 @@ def new_version_path(spark: SparkSession, name: str, db: str = "tripflow") -> st
 
 
 def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool) -> None:
+    """Point ``full`` at the folder ``path``: repoint in place when the schema is unchanged."""
     if table_exists(spark, full) and not partitioned:
         current = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Type'").collect()
-        if current and current[0].data_type == "EXTERNAL":
+        same_schema = spark.table(full).schema == spark.read.parquet(path).schema
+        if current and current[0].data_type == "EXTERNAL" and same_schema:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return
