@@ -224,7 +224,7 @@ def load_merge(spark: SparkSession, df: DataFrame, name: str, primary_key: str,
         if dupes:
             raise ValueError(f"batch repeats {key} values and no ordering was given")
     else:
-        desc = [F.col(c.lower()).desc_nulls_last() for c in order_by]
+        desc = [F.col(c.lower()).desc_nulls_last() for c in order_by if c.lower() in batch.columns]
         batch = dedupe_by_key(batch, [key], sort_exprs=desc)
     if not table_exists(spark, full):
         return store_table(spark, batch, name, db)
