@@ -1,11 +1,11 @@
 """Keeping one row per key.
 
-The default survivor ordering (ascending over the remaining columns, nulls
-first) is computed as ``min(struct(...))`` per key. That is an ordinary
-aggregate, so duplicates are collapsed on the map side before the shuffle;
-a key repeated on a third of all rows never has to meet in one task.
-Other orderings use ``row_number`` over a window, which Spark also limits
-per partition before the exchange.
+The survivor is the first row of its key under an ordering, found with
+``row_number() = 1`` over a window partitioned by the key. Spark plans this
+with a partial window-group limit *before* the shuffle: every map task
+sorts its own rows and forwards at most one row per key, so a key repeated
+on a third of all rows never has to meet in one task, and the exchange
+carries one row per key per task.
 """
 
 from __future__ import annotations
@@ -21,19 +21,17 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     """One row per ``keys`` value (nulls equal), the first under an ordering.
 
     ``order_by`` lists columns compared ascending with nulls first; by
-    default all non-key columns in input order. Remaining columns then break
-    ties, so the survivor is always fully determined. ``sort_exprs`` gives
-    arbitrary sort expressions instead (window path).
+    default all non-key columns in input order. ``sort_exprs`` gives
+    arbitrary sort expressions instead. The remaining columns then break
+    ties, so the survivor is always fully determined.
     """
     cols = df.columns
     if sort_exprs is not None:
-        w = Window.partitionBy(*keys).orderBy(*sort_exprs, *[F.col(c).asc_nulls_first() for c in cols if c not in keys])
-        return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-    order = list(order_by) if order_by is not None else [c for c in cols if c not in keys]
-    rest = [c for c in cols if c not in keys and c not in order]
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(f"r{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__first"))
-    names = {c: f"__first.o{i}" for i, c in enumerate(order)}
-    names.update({c: f"__first.r{i}" for i, c in enumerate(rest)})
-    return best.select(*[F.col(c) if c in keys else F.col(names[c]).alias(c) for c in cols])
+        order = list(sort_exprs)
+        used: list[str] = []
+    else:
+        used = list(order_by) if order_by is not None else [c for c in cols if c not in keys]
+        order = [F.col(c).asc_nulls_first() for c in used]
+    ties = [F.col(c).asc_nulls_first() for c in cols if c not in keys and c not in used]
+    w = Window.partitionBy(*keys).orderBy(*order, *ties)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
