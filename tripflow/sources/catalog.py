@@ -41,6 +41,20 @@ def new_version_path(spark: SparkSession, name: str, db: str = "tripflow") -> st
     return work_path(spark, "warehouse", f"{db}.db", _check_name(name), f"v-{uuid.uuid4().hex[:16]}")
 
 
+FILES_PER_PARTITION = 8
+
+
+def spread_by(df: DataFrame, partition_by: Sequence[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+    """Shuffle rows so each output folder is written by up to ``files_per_partition`` tasks.
+
+    Rows of one partition value are spread by a deterministic hash of the
+    whole row, so a large or hot folder never lands on a single task and a
+    retried task receives exactly the same rows.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], spread)
+
+
 def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool) -> None:
     """Point ``full`` at the folder ``path``: repoint in place when the schema is unchanged."""
     if table_exists(spark, full) and not partitioned:
@@ -69,12 +83,17 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripfl
     full = qualified(spark, name, db)
     path = new_version_path(spark, name, db)
     out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+    if partition_by and sort_within:
+        # Range partitioning on (partition, cluster) columns splits a large date across many tasks
+        # while keeping each date's files ordered by the cluster columns.
+        out = out.repartitionByRange(*[F.col(c) for c in [*partition_by, *sort_within]])
+        out = out.sortWithinPartitions(*partition_by, *sort_within)
+    elif partition_by:
+        out = spread_by(out, partition_by)
     elif n_files:
         out = out.repartition(n_files)
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
+    if sort_within and not partition_by:
+        out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

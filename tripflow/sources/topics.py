@@ -12,15 +12,15 @@ timestamp, timestampType):
 Publishing assigns each message a partition from its key (equal keys land
 in one partition) and offsets that increase within a partition and
 continue after what the topic already holds. Offsets are computed
-distributedly: rows are counted per (task, partition), the small table of
-counts gives each task its starting offsets, and each task then numbers
-its own rows. A hot key therefore does not force its partition into one
-task.
+distributedly: each partition's messages are split into hash blocks, the
+small table of block sizes gives each block its first offset, and the task
+holding a block numbers its rows. A hot key therefore does not force its
+partition into one task.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import time
 import uuid
 from collections.abc import Iterator
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import ENVELOPE
+from tripflow.sources import fs
 from tripflow.session import configure, fresh_path
 
 
@@ -91,48 +92,55 @@ def _as_bytes(df: DataFrame) -> DataFrame:
     return df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
 
+OFFSETS_DIR = "_offsets"
+
+
+def _offsets_path(transport: FileTopic) -> str:
+    return f"{transport.folder.rstrip('/')}/{OFFSETS_DIR}"
+
+
 def _next_offsets(spark: SparkSession, transport: FileTopic, topic: str) -> dict[int, int]:
-    if not os.path.isdir(transport.folder) or not any(
-            f.endswith(".parquet") for _, _, fs in os.walk(transport.folder) for f in fs):
+    """Next free offset per partition: from the topic's high-water file, else one scan of the topic.
+
+    Names starting with '_' are invisible to Spark's file listing, so the
+    high-water files never appear as messages.
+    """
+    marks = _offsets_path(transport)
+    files = sorted(f for f in fs.list_names(spark, marks) if f.startswith(f"{topic}-") and f.endswith(".json"))
+    if files:
+        return {int(k): v for k, v in json.loads(fs.read_text(spark, f"{marks}/{files[-1]}")).items()}
+    if not any(n.endswith(".parquet") for n in fs.list_names(spark, transport.folder)):
         return {}
     existing = read_topic(spark, transport, topic).groupBy("partition").agg(F.max("offset").alias("m")).collect()
     return {r.partition: r.m + 1 for r in existing}
 
 
-def _number_rows(counts: dict[tuple[int, int], int], start: dict[int, int], partitions: int) -> dict[int, np.ndarray]:
-    """Starting offset of each (task, partition) block, tasks taken in order."""
-    tasks = sorted({t for t, _ in counts})
-    firsts = {}
-    for p in range(partitions):
-        nxt = start.get(p, 0)
-        for t in tasks:
-            firsts.setdefault(t, np.zeros(partitions, dtype=np.int64))[p] = nxt
-            nxt += counts.get((t, p), 0)
-    return firsts
-
+def _save_next_offsets(spark: SparkSession, transport: FileTopic, topic: str, nxt: dict[int, int],
+                       stamp: str) -> None:
+    payload = json.dumps({str(k): int(v) for k, v in nxt.items()})
+    fs.write_text(spark, f"{_offsets_path(transport)}/{topic}-{stamp}.json", payload)
 
-def _move_files_into(spark: SparkSession, src: str, dest: str, prefix: str) -> None:
-    """Rename the data files written under ``src`` into the topic folder ``dest``.
 
-    A rename makes each file visible at once, so a reader never sees a
-    partly written file.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    fs = src_path.getFileSystem(conf)
-    dest_path = jvm.org.apache.hadoop.fs.Path(dest)
-    fs.mkdirs(dest_path)
-    for status in fs.listStatus(src_path):
-        name = status.getPath().getName()
-        if name.endswith(".parquet"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dest_path, f"{prefix}-{name}"))
+def block_starts(counts: dict[tuple[int, int], int], start: dict[int, int]) -> tuple[dict, dict[int, int]]:
+    """First offset of each (partition, block), blocks taken in order; and the next free offsets."""
+    firsts: dict[tuple[int, int], int] = {}
+    nxt = dict(start)
+    for p, b in sorted(counts):
+        base = nxt.get(p, 0)
+        firsts[(p, b)] = base
+        nxt[p] = base + counts[(p, b)]
+    return firsts, nxt
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic: str, transport: FileTopic | KafkaTopic,
-            partitions: int = 4) -> dict[str, float]:
+            partitions: int = 4, blocks: int = 16) -> dict[str, float]:
     """Publish (key, value) messages to ``topic``; a re-run appends.
 
+    Rows of a partition are split into ``blocks`` blocks by a hash of the
+    whole message, so a hot key's partition is numbered by many tasks; the
+    offsets table sent to the driver has at most partitions x blocks rows.
+    One publisher per topic at a time.
+
     Returns the number of messages and the rate in messages per second,
     measured from start until the data is durably written (flushed).
     """
@@ -145,35 +153,39 @@ def publish(spark: SparkSession, messages: DataFrame, topic: str, transport: Fil
         n = out.count()
     else:
         staged_path = fresh_path(spark, "publish-staging")
-        keyed = _as_bytes(messages).withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
+        keyed = (_as_bytes(messages)
+                 .withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
+                 .withColumn("block", F.pmod(F.xxhash64("key", "value"), F.lit(blocks)).cast("int")))
         keyed.write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        counted = staged.groupBy(F.spark_partition_id().alias("task"), "partition").count().collect()
-        counts = {(r.task, r.partition): r["count"] for r in counted}
-        firsts = _number_rows(counts, _next_offsets(spark, transport, topic), partitions)
-        now = F.current_timestamp()
+        counted = staged.groupBy("partition", "block").count().collect()
+        counts = {(r.partition, r.block): r["count"] for r in counted}
+        firsts, nxt = block_starts(counts, _next_offsets(spark, transport, topic))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyspark import TaskContext
-
-            task = TaskContext.get().partitionId()
-            nxt = firsts.get(task, np.zeros(partitions, dtype=np.int64)).copy()
+            running: dict[tuple[int, int], int] = {}
             for rb in batches:
                 part = rb.column("partition").to_numpy(zero_copy_only=False).astype(np.int64)
+                block = rb.column("block").to_numpy(zero_copy_only=False).astype(np.int64)
                 offsets = np.zeros(len(part), dtype=np.int64)
-                for p in np.unique(part):
-                    sel = part == p
-                    offsets[sel] = nxt[p] + np.arange(sel.sum())
-                    nxt[p] += sel.sum()
+                for p, b in set(zip(part.tolist(), block.tolist())):
+                    sel = (part == p) & (block == b)
+                    done = running.get((p, b), 0)
+                    offsets[sel] = firsts[(p, b)] + done + np.arange(sel.sum())
+                    running[(p, b)] = done + int(sel.sum())
                 yield pa.RecordBatch.from_arrays([rb.column("key"), rb.column("value"), rb.column("partition"),
                                                   pa.array(offsets)], names=["key", "value", "partition", "offset"])
 
-        numbered = staged.mapInArrow(assign, "key binary, value binary, partition int, offset bigint")
+        # Each (partition, block) goes to exactly one task, which numbers its rows from the block's start.
+        grouped = staged.repartition(max(1, min(partitions * blocks, 2000)), "partition", "block")
+        numbered = grouped.mapInArrow(assign, "key binary, value binary, partition int, offset bigint")
         out = numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-                              now.alias("timestamp"), F.lit(0).alias("timestampType"))
+                              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
         batch_dir = fresh_path(spark, "publish-batch")
         out.write.parquet(batch_dir)
-        _move_files_into(spark, batch_dir, transport.folder, f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
+        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        fs.move_files(spark, batch_dir, transport.folder, stamp)
+        _save_next_offsets(spark, transport, topic, nxt, stamp)
         n = sum(counts.values())
     elapsed = time.perf_counter() - started
     return {"messages": float(n), "seconds": elapsed, "messages_per_second": n / elapsed if elapsed else 0.0}
