@@ -154,3 +154,31 @@ def test_replayed_batch_changes_nothing(spark, small_root, tmp_path):
     J.run_vendor_counts(spark, topic, table, checkpoint)
     assert spark_rows(table.read()) == before
     assert table.batch_ids() == [0]
+
+
+def test_stream_to_file_topic_once_per_batch(spark, small_root, tmp_path):
+    source = FileTopic(str(tmp_path / "in"))
+    read_topic(spark, stored_topic(small_root), "trips_text").write.parquet(source.folder)
+    counts = J.vendor_counts(J.ride_stream(spark, source)).select(
+        F.col("vendor_id").cast("string").alias("key"), F.col("rides").cast("string").alias("value"))
+    out = FileTopic(str(tmp_path / "out"))
+    checkpoint = str(tmp_path / "ck")
+    J.write_stream_to_topic(counts, "counts", out, "complete", checkpoint).awaitTermination()
+    first = read_topic(spark, out, "counts").count()
+    commits = os.path.join(checkpoint, "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    J.write_stream_to_topic(counts, "counts", out, "complete", checkpoint).awaitTermination()
+    assert read_topic(spark, out, "counts").count() == first > 0
+
+
+def test_console_sink_runs(spark, small_root, tmp_path):
+    from tripflow.streaming.runner import console
+    source = FileTopic(str(tmp_path / "in"))
+    read_topic(spark, stored_topic(small_root), "trips_text").limit(5).write.parquet(source.folder)
+    query = console(J.ride_stream(spark, source), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()

@@ -24,6 +24,7 @@ from tripflow.operators.predict import batch_predict, distance_times_five
 from tripflow.plans.questions import green_yellow_common_union
 from tripflow.session import configure, fresh_path, local_session
 from tripflow.sources.catalog import external_table
+from tripflow.sources.files import write_parquet
 from tripflow.sources.tables import read_table
 
 REPORT_CUTOFF = "2024-01-01 00:00:00"
@@ -49,12 +50,6 @@ def monthly_revenue_report(union: DataFrame) -> DataFrame:
                  F.avg("trip_distance").alias("avg_monthly_trip_distance")))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", n_files: int | None = None) -> None:
-    """Write ``df`` as Parquet; ``n_files`` fixes the file count (1 for a single file)."""
-    out = df.repartition(n_files) if n_files else df
-    out.write.mode(mode).parquet(path)
-
-
 def publish_monthly_revenue_report(spark: SparkSession, green: DataFrame, yellow: DataFrame, output: str,
                                    table: str = "revenue_report", single_file: bool = False) -> DataFrame:
     """Compute the report, write it to ``output`` (overwriting) and publish it as a table."""

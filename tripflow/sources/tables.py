@@ -28,3 +28,15 @@ def parquet_scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Read Parquet through wildcards (``.../yellow/*/*``) on any Hadoop URI."""
     configure(spark)
     return spark.read.parquet(pattern)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name and run ``sql`` over them.
+
+    CTEs, ordinal GROUP BY and every other Spark SQL feature are available;
+    the views cost nothing until the query runs.
+    """
+    configure(spark)
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -91,6 +91,36 @@ def count_messages(counts: DataFrame, with_window: bool = True) -> DataFrame:
     return encode_delimited(counts, fields, "vendor_id")
 
 
+def write_stream_to_topic(df: DataFrame, topic: str, transport: FileTopic | KafkaTopic, output_mode: str,
+                          checkpoint: str, available_now: bool = True):
+    """Write a stream of (key, value) rows to a topic in append, update or complete mode.
+
+    Kafka takes the stream directly. A file topic is append-only, so each
+    micro-batch is published through ``foreachBatch``; a batch id seen
+    before (a replay after a restart) is recorded in a log and not
+    published twice.
+    """
+    if isinstance(transport, KafkaTopic):
+        writer = (df.select(F.col("key").cast("binary"), F.col("value").cast("binary")).writeStream
+                  .format("kafka").outputMode(output_mode).option("checkpointLocation", checkpoint)
+                  .option("kafka.bootstrap.servers", transport.bootstrap_servers).option("topic", topic)
+                  .options(**transport.options))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+    published = VersionedTable(df.sparkSession, f"{checkpoint.rstrip('/')}-published")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if published.committed(batch_id):
+            drain(batch)
+            return
+        report = publish(batch.sparkSession, batch.select("key", "value"), topic, transport)
+        published.write(batch_id, batch.sparkSession.createDataFrame(
+            [(batch_id, int(report["messages"]))], "batch_id long, messages long"))
+
+    return start(df, output_mode, checkpoint, sink, available_now=available_now)
+
+
 def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopic, out: FileTopic,
                               out_topic: str, table: VersionedTable, checkpoint: str,
                               max_files_per_trigger: int | None = None):

@@ -55,3 +55,13 @@ def run_until_drained(df: DataFrame, output_mode: str, checkpoint: str,
 
 def new_checkpoint(spark: SparkSession, name: str) -> str:
     return fresh_path(spark, f"checkpoint-{name}")
+
+
+def console(df: DataFrame, output_mode: str = "append", processing_time: str = "5 seconds",
+            checkpoint: str | None = None) -> StreamingQuery:
+    """Print a stream's results untruncated on a fixed processing-time trigger (for watching a job)."""
+    writer = (df.writeStream.outputMode(output_mode).format("console").option("truncate", "false")
+              .trigger(processingTime=processing_time))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
