@@ -116,7 +116,8 @@ def _prefix(spark, root, i):
 
 def test_live_views_after_every_batch(spark, split_root, tmp_path):
     zones = read_table(spark, split_root, "zone_lookup")
-    routes = VersionedTable(spark, str(tmp_path / "routes"))
+    from tripflow.streaming.sinks import ChangelogTable
+    routes = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
     L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, routes, str(tmp_path / "c1"))
     latest_state = VersionedTable(spark, str(tmp_path / "ls"))
     latest = VersionedTable(spark, str(tmp_path / "lv"))
@@ -182,3 +183,16 @@ def test_console_sink_runs(spark, small_root, tmp_path):
         assert query.lastProgress is not None
     finally:
         query.stop()
+
+
+def test_changelog_compaction_keeps_results(spark, tmp_path):
+    from tripflow.streaming.sinks import ChangelogTable
+    table = ChangelogTable(spark, str(tmp_path / "log"), ["k"], compact_every=2)
+    for b in range(5):
+        table.write_changes(b, spark.createDataFrame([(b % 2, b), (None, b)], "k int, v int"))
+    def rows(df):
+        return sorted(((r.k, r.v) for r in df.collect()), key=lambda t: (t[0] is None, t[0] or 0))
+    assert rows(table.read()) == [(0, 4), (1, 3), (None, 4)]
+    assert rows(table.read(3)) == [(0, 2), (1, 3), (None, 3)]
+    table.write_changes(4, spark.createDataFrame([(7, 7)], "k int, v int"))
+    assert table.read().count() == 3

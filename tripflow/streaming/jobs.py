@@ -21,7 +21,7 @@ from tripflow.plans.messages import decode_green_json, decode_short_json
 from tripflow.session import configure, fresh_path
 from tripflow.sources.topics import FileTopic, KafkaTopic, publish, read_topic, read_topic_stream, stored_topic
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, start
-from tripflow.streaming.sinks import VersionedTable, drain, merge_sink, replace_sink
+from tripflow.streaming.sinks import ChangelogTable, VersionedTable, changelog_sink, drain, replace_sink
 
 
 def decoded_rides(messages: DataFrame) -> DataFrame:
@@ -78,10 +78,9 @@ def sliding_vendor_counts(rides: DataFrame, length: str = "10 minutes", slide: s
 def stream_sliding_vendor_counts_job(spark: SparkSession, root: str, length: str = "10 minutes",
                                      slide: str = "5 minutes") -> DataFrame:
     """Rides per vendor in sliding pickup-time windows; no watermark, so nothing is dropped as late."""
-    table = VersionedTable(spark, fresh_path(spark, "sliding-counts"))
+    table = ChangelogTable(spark, fresh_path(spark, "sliding-counts"), [*WINDOW_KEYS, "vendor_id"])
     counts = sliding_vendor_counts(ride_stream(spark, stored_topic(root)), length, slide)
-    run_until_drained(counts, "update", new_checkpoint(spark, "sliding"),
-                      merge_sink(table, [*WINDOW_KEYS, "vendor_id"]))
+    run_until_drained(counts, "update", new_checkpoint(spark, "sliding"), changelog_sink(table))
     return table.read()
 
 
@@ -122,11 +121,11 @@ def write_stream_to_topic(df: DataFrame, topic: str, transport: FileTopic | Kafk
 
 
 def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopic, out: FileTopic,
-                              out_topic: str, table: VersionedTable, checkpoint: str,
+                              out_topic: str, table: ChangelogTable, checkpoint: str,
                               max_files_per_trigger: int | None = None):
     """Topic in, decode, sliding vendor counts, encode, topic out (changed counts per batch)."""
     counts = sliding_vendor_counts(ride_stream(spark, source, "trips_text", max_files_per_trigger))
-    keep = merge_sink(table, [*WINDOW_KEYS, "vendor_id"])
+    keep = changelog_sink(table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
@@ -139,7 +138,7 @@ def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopi
 
 
 def ride_stream_vendor_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    table = VersionedTable(spark, fresh_path(spark, "ride-counts"))
+    table = ChangelogTable(spark, fresh_path(spark, "ride-counts"), [*WINDOW_KEYS, "vendor_id"])
     out = FileTopic(fresh_path(spark, "topic-vendor-counts"))
     ride_stream_vendor_counts(spark, stored_topic(root), out, "vendor_counts", table,
                               new_checkpoint(spark, "ride-counts"))
@@ -155,20 +154,19 @@ def short_ride_stream(spark: SparkSession, transport: FileTopic | KafkaTopic, to
 
 def stream_keyed_vendor_counter_job(spark: SparkSession, root: str) -> DataFrame:
     """Counter per vendorId, re-keyed by vendor; each batch emits only changed counters."""
-    table = VersionedTable(spark, fresh_path(spark, "keyed-counter"))
+    table = ChangelogTable(spark, fresh_path(spark, "keyed-counter"), ["vendorId"])
     counts = short_ride_stream(spark, stored_topic(root)).groupBy("vendorId").agg(F.count(F.lit(1)).alias("rides"))
-    run_until_drained(counts, "update", new_checkpoint(spark, "keyed-counter"), merge_sink(table, ["vendorId"]))
+    run_until_drained(counts, "update", new_checkpoint(spark, "keyed-counter"), changelog_sink(table))
     return table.read()
 
 
 def stream_tumbling_expiring_counts_job(spark: SparkSession, root: str, length: str = "1 minute",
                                         expires: str = "1 hour") -> DataFrame:
     """Rides per vendorId in one-minute windows of message time; window state expires after an hour."""
-    table = VersionedTable(spark, fresh_path(spark, "tumbling"))
+    table = ChangelogTable(spark, fresh_path(spark, "tumbling"), [*WINDOW_KEYS, "vendorId"])
     counts = windowed_counts(short_ride_stream(spark, stored_topic(root)), "timestamp", "vendorId", length,
                              watermark=expires)
-    run_until_drained(counts, "update", new_checkpoint(spark, "tumbling"),
-                      merge_sink(table, [*WINDOW_KEYS, "vendorId"]))
+    run_until_drained(counts, "update", new_checkpoint(spark, "tumbling"), changelog_sink(table))
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """Views kept current as trips stream in.
 
-* Route statistics merge per micro-batch (update mode, keyed by route).
+* Route statistics: each micro-batch records the routes it changed (update
+  mode); the view is the newest row per route.
 * The slowest-route view is replaced per micro-batch with the top k.
 * The latest-dropoff and busiest-recent-zones views are dynamic filters
   against the running maximum: a newer maximum withdraws rows. Because the
@@ -22,23 +23,23 @@ from tripflow.plans.routes import DROPOFF, PICKUP, finish_route_stats, route_par
 from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, table_stream
-from tripflow.streaming.sinks import VersionedTable, drain, merge_sink
+from tripflow.streaming.sinks import ChangelogTable, VersionedTable, changelog_sink, drain
 
 ROUTE_KEYS = ["pickup_zone", "dropoff_zone"]
 
 
-def run_live_route_stats(trips: DataFrame, zones: DataFrame, table: VersionedTable, checkpoint: str):
-    """Per-route partial statistics, merged into ``table`` after every micro-batch."""
-    return run_until_drained(route_partials(trips, zones), "update", checkpoint, merge_sink(table, ROUTE_KEYS))
+def run_live_route_stats(trips: DataFrame, zones: DataFrame, table: ChangelogTable, checkpoint: str):
+    """Per-route partial statistics; each micro-batch records the routes it changed."""
+    return run_until_drained(route_partials(trips, zones), "update", checkpoint, changelog_sink(table))
 
 
-def route_view(table: VersionedTable, batch_id: int | None = None) -> DataFrame:
+def route_view(table: ChangelogTable, batch_id: int | None = None) -> DataFrame:
     """The route statistics as of a micro-batch (default: the latest)."""
     return finish_route_stats(table.read(batch_id))
 
 
 def live_route_stats_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    table = VersionedTable(spark, fresh_path(spark, "live-routes"))
+    table = ChangelogTable(spark, fresh_path(spark, "live-routes"), ROUTE_KEYS)
     run_live_route_stats(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                          read_table(spark, root, "zone_lookup"), table, new_checkpoint(spark, "live-routes"))
     return route_view(table)
