@@ -14,6 +14,7 @@ from tripflow.sources.tables import read_table
 CASES = [
     (R.monthly_revenue_report_job, S.MONTHLY_REVENUE_REPORT_SQL),
     (R.hourly_zone_revenue_job, S.HOURLY_ZONE_REVENUE_SQL),
+    (R.hourly_zone_revenue_yellow_job, S.HOURLY_ZONE_REVENUE_YELLOW_SQL),
     (R.hourly_revenue_reduced_job, S.HOURLY_REVENUE_REDUCED_SQL),
     (R.hourly_revenue_side_by_side_job, S.HOURLY_REVENUE_SIDE_BY_SIDE_SQL),
     (R.predict_trip_duration_job, S.PREDICT_TRIP_DURATION_SQL),

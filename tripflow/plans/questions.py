@@ -83,6 +83,24 @@ def fhv_trips_with_zone_names_job(spark: SparkSession, root: str) -> DataFrame:
     return fhv_trips_with_zone_names(_t(spark, root, "fhv_trips"), _t(spark, root, "zone_lookup"))
 
 
+def normalized_base(c) -> F.Column:
+    """Dispatching base number as upper-case text without surrounding spaces ('b07341 ' -> 'B07341')."""
+    return F.upper(F.trim(c))
+
+
+def fhv_trips_per_base_job(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per dispatching base, merging case and space variants of the base number.
+
+    Columns: base, trips, raw_variants (how many distinct spellings were seen).
+    Aggregated per raw spelling first, so a base carrying a large share of
+    trips is combined on the map side before the shuffle.
+    """
+    fhv = _t(spark, root, "fhv_trips").select("dispatching_base_num")
+    per_spelling = fhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("n"))
+    return (per_spelling.groupBy(normalized_base(F.col("dispatching_base_num")).alias("base"))
+            .agg(F.sum("n").alias("trips"), F.count(F.lit(1)).alias("raw_variants")))
+
+
 def flag_safe_cast_job(spark: SparkSession, root: str, default: int | None = None) -> DataFrame:
     """SR_Flag and its lenient BIGINT value ('1' -> 1, 'Y' -> null or ``default``)."""
     fhv = _t(spark, root, "fhv_trips")

@@ -214,3 +214,7 @@ FROM people_batches"""
 APPROX_DAILY_PICKUP_ZONES_EXACT_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(DISTINCT PULocationID) AS exact
 FROM yellow_trips GROUP BY 1"""
+
+FHV_TRIPS_PER_BASE_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base, COUNT(*) AS trips, COUNT(DISTINCT dispatching_base_num) AS raw_variants
+FROM fhv_trips GROUP BY 1"""

@@ -81,6 +81,11 @@ def hourly_zone_revenue_job(spark: SparkSession, root: str, service: str = "gree
     return spark.read.parquet(path)
 
 
+def hourly_zone_revenue_yellow_job(spark: SparkSession, root: str, since: str = REPORT_CUTOFF) -> DataFrame:
+    """Hourly zone revenue of yellow trips, the other half of the side-by-side report."""
+    return hourly_zone_revenue_job(spark, root, "yellow", since)
+
+
 def hourly_revenue_side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFrame,
                                 since: str = REPORT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """Green and yellow hourly zone revenue joined on (hour, zone); then named.

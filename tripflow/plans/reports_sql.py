@@ -22,6 +22,8 @@ FROM {table} WHERE {ts} >= TIMESTAMPTZ '2024-01-01 00:00:00+00' GROUP BY 1, 2"""
 
 HOURLY_ZONE_REVENUE_SQL = _hourly("green_trips", "lpep_pickup_datetime")
 
+HOURLY_ZONE_REVENUE_YELLOW_SQL = _hourly("yellow_trips", "tpep_pickup_datetime")
+
 HOURLY_REVENUE_REDUCED_SQL = f"""
 SELECT hour, zone, amount AS revenue, number_records AS count FROM ({HOURLY_ZONE_REVENUE_SQL})"""
 
