@@ -47,8 +47,7 @@ def test_route_stats_prune_and_broadcast(spark, small_root):
 def test_side_by_side_aggregates_before_outer_join(spark, small_root):
     g = read_table(spark, small_root, "green_trips")
     y = read_table(spark, small_root, "yellow_trips")
-    joined, _ = reports.hourly_revenue_side_by_side(g, y, read_table(spark, small_root, "zone_lookup"))
-    plan = plan_of(joined)
+    plan = plan_of(reports.join_green_yellow_revenue(g, y))
     join_at = plan.index("Join FullOuter") if "Join FullOuter" in plan else plan.index("FullOuter")
     assert "HashAggregate" in plan[join_at:]
 

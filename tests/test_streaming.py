@@ -196,3 +196,33 @@ def test_changelog_compaction_keeps_results(spark, tmp_path):
     assert rows(table.read(3)) == [(0, 2), (1, 3), (None, 3)]
     table.write_changes(4, spark.createDataFrame([(7, 7)], "k int, v int"))
     assert table.read().count() == 3
+
+
+def test_expiry_keeps_rows_of_open_windows(spark, tmp_path):
+    """Rows made up for the test: a second batch brings rows just behind the watermark."""
+    import datetime as _dt
+    folder = tmp_path / "in"
+    folder.mkdir()
+    t0 = _dt.datetime(2024, 1, 1, 12, 0, 0)
+    first = [(t0, "1"), (t0 + _dt.timedelta(minutes=60), "1"), (t0 + _dt.timedelta(minutes=120, seconds=30), "1")]
+    # The largest time is 14:00:30, so windows ending by 13:00:30 may be dropped.
+    late = [(t0 + _dt.timedelta(minutes=59), "1"),               # window [12:59, 13:00): may be dropped
+            (t0 + _dt.timedelta(minutes=60, seconds=10), "1"),   # behind 13:00:30, but [13:00, 13:01) is open
+            (t0 + _dt.timedelta(minutes=30), "2")]               # window long expired: may be dropped
+    for i, rows in enumerate((first, late)):
+        spark.createDataFrame(rows, "timestamp timestamp, vendorId string").coalesce(1).write.parquet(
+            str(tmp_path / f"b{i}"))
+        src = [f for f in os.listdir(tmp_path / f"b{i}") if f.endswith(".parquet")][0]
+        shutil.copy(tmp_path / f"b{i}" / src, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (time.time() + i, time.time() + i))
+    stream = (spark.readStream.schema("timestamp timestamp, vendorId string").option("maxFilesPerTrigger", 1)
+              .parquet(str(folder)))
+    from tripflow.streaming.sinks import ChangelogTable, changelog_sink
+    from tripflow.streaming.runner import run_until_drained
+    table = ChangelogTable(spark, str(tmp_path / "out"), ["window_start", "window_end", "vendorId"])
+    counts = J.windowed_counts(stream, "timestamp", "vendorId", "1 minute", watermark="1 hour")
+    run_until_drained(counts, "update", str(tmp_path / "ck"), changelog_sink(table))
+    got = {(r.window_start, r.vendorId): r.rides for r in table.read().collect()}
+    assert got[(_dt.datetime(2024, 1, 1, 13, 0), "1")] == 2
+    assert got[(_dt.datetime(2024, 1, 1, 14, 0), "1")] == 1
+    assert got[(_dt.datetime(2024, 1, 1, 12, 0), "1")] == 1

@@ -86,35 +86,33 @@ def hourly_zone_revenue_yellow_job(spark: SparkSession, root: str, since: str =
     return hourly_zone_revenue_job(spark, root, "yellow", since)
 
 
-def hourly_revenue_side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFrame,
-                                since: str = REPORT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """Green and yellow hourly zone revenue joined on (hour, zone); then named.
+def join_green_yellow_revenue(green: DataFrame, yellow: DataFrame, since: str = REPORT_CUTOFF) -> DataFrame:
+    """Green and yellow hourly zone revenue side by side on (hour, zone), keys from either side.
 
-    Returns the joined revenue and the named result (pairs whose zone is in
-    the lookup, with borough, zone name and service zone).
+    Both sides are aggregated before the join, so the sort-merge join
+    shuffles one row per (hour, zone) and side.
     """
     g = hourly_zone_revenue(green, "lpep_pickup_datetime", since)
     y = hourly_zone_revenue(yellow, "tpep_pickup_datetime", since)
-    joined = join_full_outer(g, y, ["hour", "zone"], ("green_", "yellow_"))
+    return join_full_outer(g, y, ["hour", "zone"], ("green_", "yellow_"))
+
+
+def name_revenue_zones(joined: DataFrame, zones: DataFrame) -> DataFrame:
+    """Keep (hour, zone) pairs whose zone is in the lookup and add its borough, name and service zone."""
     named = join_dimension(joined, zones, "zone", "LocationID",
                            columns={"Borough": "borough", "Zone": "zone_name", "service_zone": "service_zone"})
-    named = named.select("hour", F.col("zone").alias("location_id"), "borough", "zone_name", "service_zone",
-                         "green_amount", "green_number_records", "yellow_amount", "yellow_number_records")
-    return joined, named
+    return named.select("hour", F.col("zone").alias("location_id"), "borough", "zone_name", "service_zone",
+                        "green_amount", "green_number_records", "yellow_amount", "yellow_number_records")
 
 
 def hourly_revenue_side_by_side_job(spark: SparkSession, root: str, since: str = REPORT_CUTOFF) -> DataFrame:
+    """Write the joined revenue, then the named result, as Parquet; return the named result."""
     configure(spark)
-    joined, _ = hourly_revenue_side_by_side(read_table(spark, root, "green_trips"),
-                                            read_table(spark, root, "yellow_trips"),
-                                            read_table(spark, root, "zone_lookup"), since)
+    joined = join_green_yellow_revenue(read_table(spark, root, "green_trips"),
+                                       read_table(spark, root, "yellow_trips"), since)
     joined_path = fresh_path(spark, "revenue-joined")
     write_parquet(joined, joined_path)
-    stored = spark.read.parquet(joined_path)
-    named = join_dimension(stored, read_table(spark, root, "zone_lookup"), "zone", "LocationID",
-                           columns={"Borough": "borough", "Zone": "zone_name", "service_zone": "service_zone"})
-    named = named.select("hour", F.col("zone").alias("location_id"), "borough", "zone_name", "service_zone",
-                         "green_amount", "green_number_records", "yellow_amount", "yellow_number_records")
+    named = name_revenue_zones(spark.read.parquet(joined_path), read_table(spark, root, "zone_lookup"))
     named_path = fresh_path(spark, "revenue-named")
     write_parquet(named, named_path)
     return spark.read.parquet(named_path)
