@@ -122,4 +122,5 @@ def mean_absolute_errors(with_baseline: DataFrame) -> dict[str, float]:
 
 
 def trip_duration_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train the duration model on earlier months and predict the test month."""
     return train_and_predict(spark, read_table(spark, root, "yellow_trips"))

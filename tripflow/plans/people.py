@@ -90,14 +90,17 @@ def load_merge_people_batchwise(spark: SparkSession, people: DataFrame, table: s
 
 
 def load_replace_people_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the people table with the first batch, names lower-cased."""
     return load_replace_people(spark, read_table(spark, root, "people_batches"), "people_replaced")
 
 
 def load_append_evolve_people_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace with the first person batch, then append the rest, growing the schema."""
     out = load_append_evolve_people(spark, read_table(spark, root, "people_batches"), "people_appended")
     return out.select("id", "name", "age", "city", "occupation")
 
 
 def load_merge_people_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all person batches in order on id into an empty table."""
     out = load_merge_people(spark, read_table(spark, root, "people_batches"), "people_merged")
     return out.select("id", "name", "age", "city", "occupation")

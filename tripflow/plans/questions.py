@@ -39,6 +39,7 @@ def fhv_trips_started_on_day(fhv: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def fhv_trips_started_on_day_job(spark: SparkSession, root: str, day: str = "2024-01-15") -> DataFrame:
+    """Number of for-hire trips that started on one day."""
     return fhv_trips_started_on_day(_t(spark, root, "fhv_trips"), day)
 
 
@@ -49,6 +50,7 @@ def fhv_longest_trip_hours(fhv: DataFrame) -> DataFrame:
 
 
 def fhv_longest_trip_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Length in hours of the longest for-hire trip, outliers kept."""
     return fhv_longest_trip_hours(_t(spark, root, "fhv_trips"))
 
 
@@ -68,6 +70,7 @@ def least_frequent_zone(trips: DataFrame, zones: DataFrame, zone_col: str, k: in
 
 
 def fhv_least_frequent_zone_job(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """Pickup zone(s) with the fewest for-hire trips, among zones that have any."""
     return least_frequent_zone(_t(spark, root, "fhv_trips"), _t(spark, root, "zone_lookup"), "PUlocationID", k)
 
 
@@ -80,6 +83,7 @@ def fhv_trips_with_zone_names(fhv: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fhv_trips_with_zone_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every for-hire trip with its pickup zone's borough and name."""
     return fhv_trips_with_zone_names(_t(spark, root, "fhv_trips"), _t(spark, root, "zone_lookup"))
 
 
@@ -116,6 +120,7 @@ def hvfhv_one_license(hv: DataFrame, licence: str) -> DataFrame:
 
 
 def hvfhv_one_license_job(spark: SparkSession, root: str, licence: str = "HV0103") -> DataFrame:
+    """Times and zones of the high-volume trips of one licence."""
     return hvfhv_one_license(_t(spark, root, "hvfhv_trips"), licence)
 
 
@@ -128,6 +133,7 @@ def hvfhv_base_codes(hv: DataFrame) -> DataFrame:
 
 
 def hvfhv_base_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume trips with dates, zones and a coded base id."""
     return hvfhv_base_codes(_t(spark, root, "hvfhv_trips"))
 
 
@@ -140,6 +146,7 @@ def trips_within_day(green: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def trips_within_day_job(spark: SparkSession, root: str, day: str = "2024-01-18") -> DataFrame:
+    """Number of green trips that started and ended on one day."""
     return trips_within_day(_t(spark, root, "green_trips"), day)
 
 
@@ -151,6 +158,7 @@ def longest_trip_days(green: DataFrame, k: int = 1) -> DataFrame:
 
 
 def longest_trip_days_job(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """Pickup days of the green trips with the largest distance."""
     return longest_trip_days(_t(spark, root, "green_trips"), k)
 
 
@@ -172,6 +180,7 @@ def boroughs_over_threshold(green: DataFrame, zones: DataFrame, day: dt.date | s
 
 def boroughs_over_threshold_job(spark: SparkSession, root: str, day: str = "2024-01-18",
                                 threshold: float = 100.0, k: int = 3) -> DataFrame:
+    """Boroughs whose green-trip total on a day is above a threshold, largest first, top k."""
     return boroughs_over_threshold(_t(spark, root, "green_trips"), _t(spark, root, "zone_lookup"),
                                    day, threshold, k)
 
@@ -190,6 +199,7 @@ def top_tip_destination(green: DataFrame, zones: DataFrame, zone_name: str, year
 
 def top_tip_destination_job(spark: SparkSession, root: str, zone_name: str = "Lower Brightwater East",
                             year: int = 2024, month: int = 1) -> DataFrame:
+    """Dropoff zone of the largest tip from one pickup zone in one month."""
     return top_tip_destination(_t(spark, root, "green_trips"), _t(spark, root, "zone_lookup"), zone_name, year, month)
 
 
@@ -206,6 +216,7 @@ def distinct_vendors(green: DataFrame, months: Sequence[tuple[int, int]]) -> Dat
 
 def distinct_vendors_job(spark: SparkSession, root: str,
                          months: Sequence[tuple[int, int]] = ((2023, 10), (2023, 11), (2023, 12))) -> DataFrame:
+    """Distinct vendor ids among green trips of the chosen months."""
     return distinct_vendors(_t(spark, root, "green_trips"), months)
 
 
@@ -224,6 +235,7 @@ def snake_case_frame(df: DataFrame) -> DataFrame:
 
 
 def snake_case_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Green trips with every column renamed to snake case."""
     return snake_case_frame(_t(spark, root, "green_trips"))
 
 
@@ -259,6 +271,7 @@ def trips_per_pickup_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_description_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment type of each yellow trip described in words."""
     yellow = _t(spark, root, "yellow_trips")
     return yellow.select("payment_type", S.payment_description("payment_type").alias("payment_type_description"))
 
@@ -298,10 +311,12 @@ def green_yellow_common_union(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def green_yellow_common_union_job(spark: SparkSession, root: str) -> DataFrame:
+    """Green and yellow trips on their shared columns, tagged by service."""
     return green_yellow_common_union(_t(spark, root, "green_trips"), _t(spark, root, "yellow_trips"))
 
 
 def trips_per_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per service over the stacked green and yellow trips."""
     union = green_yellow_common_union_job(spark, root)
     return A.count_by(union.select("service_type"), ["service_type"], "trips")
 

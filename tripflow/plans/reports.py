@@ -59,6 +59,7 @@ def publish_monthly_revenue_report(spark: SparkSession, green: DataFrame, yellow
 
 
 def monthly_revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue report per zone id, month and service, written and published as a table."""
     output = fresh_path(spark, "revenue-report")
     return publish_monthly_revenue_report(spark, read_table(spark, root, "green_trips"),
                                           read_table(spark, root, "yellow_trips"), output)
@@ -128,6 +129,7 @@ def hourly_revenue_reduced(green: DataFrame, since: str = REPORT_CUTOFF) -> Data
 
 
 def hourly_revenue_reduced_job(spark: SparkSession, root: str, since: str = REPORT_CUTOFF) -> DataFrame:
+    """Reduce-by-key hourly revenue and trip count per zone for green trips."""
     return hourly_revenue_reduced(read_table(spark, root, "green_trips"), since)
 
 

@@ -99,20 +99,25 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def route_time_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trip count and min, mean and max trip seconds per named route."""
     return route_time_stats(*_tables(spark, root))
 
 
 def route_anomalies_job(spark: SparkSession, root: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Routes whose longest trip exceeds the mean by more than a threshold."""
     return route_anomalies(*_tables(spark, root), threshold_seconds)
 
 
 def slowest_route_job(spark: SparkSession, root: str, with_ties: bool = False) -> DataFrame:
+    """Route(s) with the highest average trip time."""
     return slowest_route(route_time_stats(*_tables(spark, root)), with_ties)
 
 
 def latest_dropoff_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dropoff zones of the trips ending at the latest dropoff time."""
     return latest_dropoff_zones(*_tables(spark, root))
 
 
 def busiest_recent_zones_job(spark: SparkSession, root: str, interval: str = "17 hours", k: int = 3) -> DataFrame:
+    """Top pickup zones by trips within the trailing interval before the latest pickup."""
     return busiest_recent_zones(*_tables(spark, root), interval, k)

@@ -49,6 +49,7 @@ def run_vendor_counts(spark: SparkSession, transport: FileTopic | KafkaTopic, ta
 
 
 def stream_vendor_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running ride counts per vendor from the delimited ride topic."""
     table = VersionedTable(spark, fresh_path(spark, "vendor-counts"))
     run_vendor_counts(spark, stored_topic(root), table, new_checkpoint(spark, "vendor-counts"))
     return table.read()
@@ -138,6 +139,7 @@ def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopi
 
 
 def ride_stream_vendor_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Topic in, decode, sliding vendor counts, topic out; returns the final counts."""
     table = ChangelogTable(spark, fresh_path(spark, "ride-counts"), [*WINDOW_KEYS, "vendor_id"])
     out = FileTopic(fresh_path(spark, "topic-vendor-counts"))
     ride_stream_vendor_counts(spark, stored_topic(root), out, "vendor_counts", table,

@@ -39,6 +39,7 @@ def route_view(table: ChangelogTable, batch_id: int | None = None) -> DataFrame:
 
 
 def live_route_stats_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream yellow trips and keep per-route time and distance statistics current."""
     table = ChangelogTable(spark, fresh_path(spark, "live-routes"), ROUTE_KEYS)
     run_live_route_stats(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                          read_table(spark, root, "zone_lookup"), table, new_checkpoint(spark, "live-routes"))
@@ -66,6 +67,7 @@ def run_live_slowest_route(trips: DataFrame, zones: DataFrame, view: VersionedTa
 
 def live_slowest_route_job(spark: SparkSession, root: str, k: int = 1,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream yellow trips and keep the top routes by average trip time current."""
     view = VersionedTable(spark, fresh_path(spark, "live-slowest"))
     run_live_slowest_route(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                            read_table(spark, root, "zone_lookup"), view, new_checkpoint(spark, "live-slowest"), k)
@@ -96,6 +98,7 @@ def run_live_latest_dropoff(trips: DataFrame, zones: DataFrame, state: Versioned
 
 
 def live_latest_dropoff_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream yellow trips and keep the zones at the latest dropoff time current."""
     state = VersionedTable(spark, fresh_path(spark, "live-latest-state"))
     view = VersionedTable(spark, fresh_path(spark, "live-latest"))
     run_live_latest_dropoff(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
@@ -134,6 +137,7 @@ def run_live_busiest_zones(trips: DataFrame, zones: DataFrame, state: VersionedT
 
 def live_busiest_zones_job(spark: SparkSession, root: str, interval: str = "17 hours", k: int = 3,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream yellow trips and keep the busiest recent pickup zones current."""
     state = VersionedTable(spark, fresh_path(spark, "live-busiest-state"))
     view = VersionedTable(spark, fresh_path(spark, "live-busiest"))
     run_live_busiest_zones(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
