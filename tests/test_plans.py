@@ -69,3 +69,18 @@ def test_no_python_in_native_jobs(spark, small_root, job):
 def test_scoring_uses_arrow_batches(spark, small_root):
     assert "MapInPandas" in plan_of(reports.predict_trip_duration_job(spark, small_root))
     assert "MapInArrow" in plan_of(messages.decode_avro_rides_job(spark, small_root))
+
+
+def test_large_dimension_is_not_broadcast(spark, small_root):
+    from tripflow.operators.joins import fits_broadcast, join_dimension
+    zones = read_table(spark, small_root, "zone_lookup")
+    assert fits_broadcast(zones)
+    assert not fits_broadcast(zones, max_rows=100)
+    assert not fits_broadcast(zones, max_bytes=10)
+    trips = read_table(spark, small_root, "yellow_trips")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(join_dimension(trips, zones, "PULocationID", "LocationID", max_rows=100))
+        assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

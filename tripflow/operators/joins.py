@@ -13,19 +13,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every task.
+# Largest dimension broadcast to every task: at most this many rows and this many estimated bytes.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    if dim.isStreaming:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and statistics; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``dim`` is small enough to broadcast.
+
+    The size estimate must be under ``max_bytes`` and an actual count,
+    which reads at most max_rows + 1 rows, must show at most ``max_rows``.
+    """
+    if dim.isStreaming or estimated_bytes(dim) > max_bytes:
         return False
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its checked size allows, else unchanged."""
+    """``dim`` with a broadcast hint when its checked size allows, else unchanged (a shuffled join)."""
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
