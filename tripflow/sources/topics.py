@@ -57,6 +57,15 @@ def stored_topic(root: str, table: str = "ride_messages") -> FileTopic:
     return FileTopic(root, f"{table}.parquet")
 
 
+def _resolve(spark: SparkSession, transport: FileTopic) -> FileTopic:
+    """A stored topic named by file glob may also be a folder of files; read the folder then."""
+    if transport.file_glob and "*" not in transport.file_glob:
+        folder = f"{transport.folder.rstrip('/')}/{transport.file_glob}"
+        if fs.is_dir(spark, folder):
+            return FileTopic(folder)
+    return transport
+
+
 def read_topic(spark: SparkSession, transport: FileTopic | KafkaTopic, topic: str | None = None) -> DataFrame:
     """All messages of a topic as a batch frame, earliest first."""
     configure(spark)
@@ -64,6 +73,7 @@ def read_topic(spark: SparkSession, transport: FileTopic | KafkaTopic, topic: st
         return (spark.read.format("kafka").option("kafka.bootstrap.servers", transport.bootstrap_servers)
                 .option("subscribe", topic).option("startingOffsets", "earliest")
                 .options(**transport.options).load())
+    transport = _resolve(spark, transport)
     reader = spark.read.schema(ENVELOPE)
     if transport.file_glob:
         reader = reader.option("pathGlobFilter", transport.file_glob)
@@ -79,6 +89,7 @@ def read_topic_stream(spark: SparkSession, transport: FileTopic | KafkaTopic, to
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", transport.bootstrap_servers)
                 .option("subscribe", topic).option("startingOffsets", "earliest")
                 .options(**transport.options).load())
+    transport = _resolve(spark, transport)
     reader = spark.readStream.schema(ENVELOPE)
     if transport.file_glob:
         reader = reader.option("pathGlobFilter", transport.file_glob)
