@@ -273,3 +273,10 @@ def test_publish_assigns_partitions_and_offsets(spark, small_root, tmp_path):
 def test_topic_job_reads_back(spark, small_root, topic):
     df = M.topic_publish_trips_job(spark, small_root)
     assert df.count() == read_table(spark, small_root, "yellow_trips").count()
+
+
+def test_stored_topic_as_folder(spark, small_root, tmp_path):
+    root = str(tmp_path)
+    read_table(spark, small_root, "ride_messages").repartition(3).write.parquet(f"{root}/ride_messages.parquet")
+    assert_same_rows(spark_rows(M.decode_delimited_rides_job(spark, root)),
+                     spark_rows(M.decode_delimited_rides_job(spark, small_root)))
