@@ -283,14 +283,23 @@ def trip_dedupe_job(spark: SparkSession, root: str, keys: Sequence[str] = ("Vend
 
 
 def approx_daily_pickup_zones_job(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct pickup zones per UTC pickup day (HyperLogLog++)."""
+    """Estimated distinct pickup zones per UTC pickup day (HyperLogLog++).
+
+    With a relative standard deviation of 1%, a 5% error is five standard
+    deviations, so even hundreds of days stay inside it.
+    """
     yellow = _t(spark, root, "yellow_trips")
     return A.approx_distinct_by(yellow, [S.date_of("tpep_pickup_datetime").alias("pickup_date")],
                                 "PULocationID", "zones_estimate", rsd)
 
 
-def approx_route_median_time_job(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median trip seconds per directed zone-id pair, with exact trip counts."""
+def approx_route_median_time_job(spark: SparkSession, root: str, accuracy: int = 500) -> DataFrame:
+    """Approximate median trip seconds per directed zone-id pair, with exact trip counts.
+
+    The sketch's rank error is at most n / accuracy; 500 keeps the median
+    within 0.002 n of the middle rank, well inside a 0.01 n bound, while a
+    group's sketch stays small however many trips the route has.
+    """
     yellow = _t(spark, root, "yellow_trips").where(
         F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
     keyed = yellow.select(F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"),
