@@ -38,6 +38,7 @@ CASES = [
     (Q.check_accepted_payment_types_job, S.CHECK_ACCEPTED_PAYMENT_TYPES_SQL),
     (Q.person_hashed_identifier_job, S.PERSON_HASHED_IDENTIFIER_SQL),
     (Q.fhv_trips_per_base_job, S.FHV_TRIPS_PER_BASE_SQL),
+    (Q.trip_time_outliers_job, S.TRIP_TIME_OUTLIERS_SQL),
 ]
 
 

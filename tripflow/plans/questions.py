@@ -310,6 +310,29 @@ def approx_route_median_time_job(spark: SparkSession, root: str, accuracy: int =
 
 # ---------------------------------------------------------------- both taxi services
 
+LONG_TRIP_SECONDS = 20 * 3600
+
+
+def trip_time_outliers(trips: DataFrame, pickup: str, dropoff: str, service: str) -> DataFrame:
+    """Per pickup month: trips, and those with negative, zero or over-20-hour durations."""
+    secs = S.seconds_between(pickup, dropoff)
+    return (trips.groupBy(S.date_bucket("month", pickup).alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(secs < 0).alias("negative"),
+                 F.count_if(secs == 0).alias("zero"),
+                 F.count_if(secs > LONG_TRIP_SECONDS).alias("over_20_hours"))
+            .select(F.lit(service).alias("service"), "month", "trips", "negative", "zero", "over_20_hours"))
+
+
+def trip_time_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per service and month with negative, zero or over-20-hour durations, kept by the models."""
+    green = trip_time_outliers(_t(spark, root, "green_trips"), "lpep_pickup_datetime", "lpep_dropoff_datetime", "green")
+    yellow = trip_time_outliers(_t(spark, root, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                                "yellow")
+    fhv = trip_time_outliers(_t(spark, root, "fhv_trips"), "pickup_datetime", "dropOff_datetime", "fhv")
+    return green.unionByName(yellow).unionByName(fhv)
+
+
 def green_yellow_common_union(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Green and yellow trips on their shared columns (green's order), tagged lower case."""
     g = green.withColumnsRenamed({"lpep_pickup_datetime": "pickup_datetime",

@@ -218,3 +218,17 @@ FROM yellow_trips GROUP BY 1"""
 FHV_TRIPS_PER_BASE_SQL = """
 SELECT upper(trim(dispatching_base_num)) AS base, COUNT(*) AS trips, COUNT(DISTINCT dispatching_base_num) AS raw_variants
 FROM fhv_trips GROUP BY 1"""
+
+
+def _outliers(table: str, pickup: str, dropoff: str, service: str) -> str:
+    secs = f"(floor(epoch({dropoff})) - floor(epoch({pickup})))"
+    return f"""SELECT '{service}' AS service, date_trunc('month', {pickup}) AS month, COUNT(*) AS trips,
+  COUNT(*) FILTER (WHERE {secs} < 0) AS negative, COUNT(*) FILTER (WHERE {secs} = 0) AS zero,
+  COUNT(*) FILTER (WHERE {secs} > 72000) AS over_20_hours
+FROM {table} GROUP BY 2"""
+
+
+TRIP_TIME_OUTLIERS_SQL = "\nUNION ALL\n".join([
+    _outliers("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime", "green"),
+    _outliers("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime", "yellow"),
+    _outliers("fhv_trips", "pickup_datetime", "dropOff_datetime", "fhv")])
