@@ -97,7 +97,12 @@ def json_field(obj: Column, name: str) -> Column:
 
 def decode_json_fields(obj: Column, fields: Sequence[tuple[str, T.DataType]],
                        ts_format: str = TIMESTAMP_TEXT) -> list[Column]:
-    """Typed columns from a ``json_object`` map; missing or mistyped fields give null."""
+    """Typed columns from a ``json_object`` map.
+
+    Missing fields, JSON null and values that do not convert give null
+    (objects, arrays and booleans in number fields, fractions in integer
+    fields). A number sent as a JSON string ("134") is read as that number.
+    """
     out = []
     for name, data_type in fields:
         text = json_field(obj, name)
