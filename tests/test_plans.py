@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 
 
 def test_fact_trips_broadcasts_zones(spark, small_root):
-    plan = plan_of(warehouse._facts(spark, small_root))
+    plan = plan_of(warehouse.fact_trips_frame(spark, small_root))
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
 

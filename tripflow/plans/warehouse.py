@@ -48,40 +48,42 @@ def dim_zones_job(spark: SparkSession, root: str) -> DataFrame:
     return store_table(spark, M.dim_zones(read_table(spark, root, "zone_lookup")), "dim_zones")
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
+def fact_trips_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The green and yellow trip facts as a lazy frame (nothing stored)."""
     dim = M.dim_zones(read_table(spark, root, "zone_lookup"))
     return M.fact_trips(M.stg_green_trips(read_table(spark, root, "green_trips")),
                         M.stg_yellow_trips(read_table(spark, root, "yellow_trips")), dim)
 
 
-def _fhv_facts(spark: SparkSession, root: str, year: int = DEFAULT_FHV_YEAR) -> DataFrame:
+def fact_fhv_trips_frame(spark: SparkSession, root: str, year: int = DEFAULT_FHV_YEAR) -> DataFrame:
+    """The for-hire trip facts as a lazy frame (nothing stored)."""
     dim = M.dim_zones(read_table(spark, root, "zone_lookup"))
     return M.fact_fhv_trips(M.stg_fhv_trips(read_table(spark, root, "fhv_trips"), year), dim)
 
 
 def fact_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact table of green and yellow trips, stored as a table."""
-    return store_table(spark, _facts(spark, root), "fact_trips")
+    return store_table(spark, fact_trips_frame(spark, root), "fact_trips")
 
 
 def fact_fhv_trips_job(spark: SparkSession, root: str, year: int = DEFAULT_FHV_YEAR) -> DataFrame:
     """Fact table of for-hire trips, stored as a table."""
-    return store_table(spark, _fhv_facts(spark, root, year), "fact_fhv_trips")
+    return store_table(spark, fact_fhv_trips_frame(spark, root, year), "fact_fhv_trips")
 
 
 def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue mart over the trip facts, stored as a table."""
-    return store_table(spark, M.monthly_zone_revenue(_facts(spark, root)), "monthly_zone_revenue")
+    return store_table(spark, M.monthly_zone_revenue(fact_trips_frame(spark, root)), "monthly_zone_revenue")
 
 
 def monthly_zone_revenue_frame(spark: SparkSession, root: str) -> DataFrame:
     """The monthly revenue mart as a lazy frame (nothing stored)."""
-    return M.monthly_zone_revenue(_facts(spark, root))
+    return M.monthly_zone_revenue(fact_trips_frame(spark, root))
 
 
 def monthly_service_trips_job(spark: SparkSession, root: str, year: int = DEFAULT_FHV_YEAR) -> DataFrame:
     """Trips per month and service over both fact tables."""
-    return M.monthly_service_trips(_facts(spark, root), _fhv_facts(spark, root, year))
+    return M.monthly_service_trips(fact_trips_frame(spark, root), fact_fhv_trips_frame(spark, root, year))
 
 
 def _count(df: DataFrame) -> DataFrame:
