@@ -132,8 +132,12 @@ def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopi
         if table.committed(batch_id):
             drain(batch)
             return
-        publish(batch.sparkSession, count_messages(batch), out_topic, out)
-        keep(batch, batch_id)
+        batch = batch.persist()
+        try:
+            publish(batch.sparkSession, count_messages(batch), out_topic, out)
+            keep(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return run_until_drained(counts, "update", checkpoint, sink)
 
@@ -211,11 +215,13 @@ def stream_branch_by_amount_job(spark: SparkSession, root: str, high: str = "rid
             drain(batch)
             return
         batch = batch.persist()
-        for name in (high, low):
-            publish(batch.sparkSession, batch.where(F.col("out_topic") == name).select("key", "value"), name, out)
-        prev = log.read()
-        log.write(batch_id, batch if prev is None else prev.unionByName(batch))
-        batch.unpersist()
+        try:
+            for name in (high, low):
+                publish(batch.sparkSession, batch.where(F.col("out_topic") == name).select("key", "value"), name, out)
+            prev = log.read_before(batch_id)
+            log.write(batch_id, batch if prev is None else prev.unionByName(batch))
+        finally:
+            batch.unpersist()
 
     run_until_drained(routed, "append", new_checkpoint(spark, "branch"), sink)
     return log.read()
@@ -254,9 +260,13 @@ def stream_batch_peek_job(spark: SparkSession, root: str,
         if log.committed(batch_id):
             drain(batch)
             return
-        out = fn(batch, batch_id)
-        prev = log.read()
-        log.write(batch_id, out if prev is None else prev.unionByName(out))
+        batch = batch.persist()
+        try:
+            out = fn(batch, batch_id)
+            prev = log.read_before(batch_id)
+            log.write(batch_id, out if prev is None else prev.unionByName(out))
+        finally:
+            batch.unpersist()
 
     run_until_drained(ride_stream(spark, stored_topic(root), max_files_per_trigger=1), "append",
                       new_checkpoint(spark, "peek"), sink)
