@@ -21,7 +21,7 @@ from tripflow.plans.messages import decode_green_json, decode_short_json
 from tripflow.session import configure, fresh_path
 from tripflow.sources.topics import FileTopic, KafkaTopic, publish, read_topic, read_topic_stream, stored_topic
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, start
-from tripflow.streaming.sinks import ChangelogTable, VersionedTable, changelog_sink, drain, replace_sink
+from tripflow.streaming.sinks import AppendLog, ChangelogTable, VersionedTable, changelog_sink, drain, replace_sink
 
 
 def decoded_rides(messages: DataFrame) -> DataFrame:
@@ -108,14 +108,14 @@ def write_stream_to_topic(df: DataFrame, topic: str, transport: FileTopic | Kafk
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
-    published = VersionedTable(df.sparkSession, f"{checkpoint.rstrip('/')}-published")
+    published = AppendLog(df.sparkSession, f"{checkpoint.rstrip('/')}-published")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if published.committed(batch_id):
             drain(batch)
             return
         report = publish(batch.sparkSession, batch.select("key", "value"), topic, transport)
-        published.write(batch_id, batch.sparkSession.createDataFrame(
+        published.append(batch_id, batch.sparkSession.createDataFrame(
             [(batch_id, int(report["messages"]))], "batch_id long, messages long"))
 
     return start(df, output_mode, checkpoint, sink, available_now=available_now)
@@ -207,7 +207,7 @@ def stream_branch_by_amount_job(spark: SparkSession, root: str, high: str = "rid
                                 low: str = "rides_low") -> DataFrame:
     """Forward trips_short messages to two topics from one query; returns the routing log."""
     out = FileTopic(fresh_path(spark, "topic-branches"))
-    log = VersionedTable(spark, fresh_path(spark, "branch-log"))
+    log = AppendLog(spark, fresh_path(spark, "branch-log"))
     routed = branch_by_amount(read_topic_stream(spark, stored_topic(root), "trips_short"), high, low)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -218,8 +218,7 @@ def stream_branch_by_amount_job(spark: SparkSession, root: str, high: str = "rid
         try:
             for name in (high, low):
                 publish(batch.sparkSession, batch.where(F.col("out_topic") == name).select("key", "value"), name, out)
-            prev = log.read_before(batch_id)
-            log.write(batch_id, batch if prev is None else prev.unionByName(batch))
+            log.append(batch_id, batch)
         finally:
             batch.unpersist()
 
@@ -254,7 +253,7 @@ def peek_one(batch: DataFrame, batch_id: int) -> DataFrame:
 def stream_batch_peek_job(spark: SparkSession, root: str,
                           fn: Callable[[DataFrame, int], DataFrame] = peek_one) -> DataFrame:
     """Call ``fn`` on every micro-batch of decoded rides; its outputs are collected in a table."""
-    log = VersionedTable(spark, fresh_path(spark, "peek"))
+    log = AppendLog(spark, fresh_path(spark, "peek"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -262,9 +261,7 @@ def stream_batch_peek_job(spark: SparkSession, root: str,
             return
         batch = batch.persist()
         try:
-            out = fn(batch, batch_id)
-            prev = log.read_before(batch_id)
-            log.write(batch_id, out if prev is None else prev.unionByName(out))
+            log.append(batch_id, fn(batch, batch_id))
         finally:
             batch.unpersist()
 

@@ -1,17 +1,19 @@
-"""Idempotent result tables for streaming queries.
-
-``VersionedTable`` keeps one folder per committed micro-batch,
-``v-<batch id>-<token>``. A version counts only once Spark has finished
-writing it (its ``_SUCCESS`` marker exists), so a crash mid-write leaves an
-ignored, incomplete folder. A batch id that is already committed is
-skipped: when a restarted query replays the last batch, the table does not
-change. Readers always see the newest complete version.
-
-Sink functions for ``foreachBatch``:
-
-* ``replace_sink``: the batch is the whole result (complete mode).
-* ``merge_sink``: the batch holds changed rows (update mode); they replace
-  rows with the same key (nulls compare equal) in the previous version.
+"""Idempotent result tables for streaming queries (``foreachBatch`` sinks).
+
+Every kind names what it writes by micro-batch id, counts a write only once
+Spark has finished it (its ``_SUCCESS`` marker exists), and skips a batch id
+that is already committed, so a restarted query that replays its last batch
+changes nothing. A skipped batch is still drained, so stateful operators
+commit their state.
+
+* ``VersionedTable`` + ``replace_sink``: each batch is the whole result
+  (complete mode); one version folder per batch, readers see the newest.
+* ``ChangelogTable`` + ``changelog_sink``: each batch holds changed rows
+  (update mode); only the changes are written, readers take the newest row
+  per key, and periodic snapshots keep reads short.
+* ``AppendLog``: rows appended per batch (append mode logs).
+* ``merge_sink``: update mode for small results, rewriting the merged table
+  as a new version per batch.
 """
 
 from __future__ import annotations
@@ -216,3 +218,42 @@ def changelog_sink(table: ChangelogTable) -> Callable[[DataFrame, int], None]:
             return
         table.write_changes(batch_id, batch)
     return run
+
+
+class AppendLog:
+    """Rows appended per micro-batch, one folder per batch id (``a-<batch>``).
+
+    A batch id already committed is not written again, so a replay adds
+    nothing; readers see the union of all committed batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        root = self._Path(self.folder)
+        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(root)
+
+    def _batches(self) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for status in self._fs.listStatus(self._Path(self.folder)):
+            m = re.match(r"^a-(\d{20})-[0-9a-f]+$", status.getPath().getName())
+            if m and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                out[int(m.group(1))] = f"{self.folder}/{status.getPath().getName()}"
+        return out
+
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self._batches()
+
+    def batch_ids(self) -> list[int]:
+        return sorted(self._batches())
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        if not self.committed(batch_id):
+            rows.write.parquet(f"{self.folder}/a-{batch_id:020d}-{uuid.uuid4().hex[:12]}")
+
+    def read(self) -> DataFrame | None:
+        paths = [p for _, p in sorted(self._batches().items())]
+        return self.spark.read.parquet(*paths) if paths else None
