@@ -226,3 +226,11 @@ def test_expiry_keeps_rows_of_open_windows(spark, tmp_path):
     assert got[(_dt.datetime(2024, 1, 1, 13, 0), "1")] == 2
     assert got[(_dt.datetime(2024, 1, 1, 14, 0), "1")] == 1
     assert got[(_dt.datetime(2024, 1, 1, 12, 0), "1")] == 1
+
+
+def test_versioned_table_keeps_newest(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "v"), keep=2)
+    for b in range(4):
+        table.write(b, spark.createDataFrame([(b,)], "x int"))
+    assert table.batch_ids() == [2, 3]
+    assert table.read().first().x == 3

@@ -33,10 +33,14 @@ _VERSION = re.compile(r"^v-(\d{20})-[0-9a-f]+$")
 class VersionedTable:
     """A table rewritten per micro-batch under ``folder`` (shared storage)."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | None = None,
+                 keep: int | None = None):
+        """``keep``: if set, only the newest ``keep`` versions this object wrote are kept (long-running streams)."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[str] = []
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root = self._Path(self.folder)
@@ -87,7 +91,13 @@ class VersionedTable:
         """Write ``df`` as the version of ``batch_id`` (unless already committed)."""
         if self.committed(batch_id):
             return
-        df.write.parquet(f"{self.folder}/v-{batch_id:020d}-{uuid.uuid4().hex[:12]}")
+        path = f"{self.folder}/v-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        self._written.append(path)
+        if self.keep:
+            for old in self._written[:-self.keep]:
+                self._fs.delete(self._Path(old), True)
+            self._written = self._written[-self.keep:]
 
 
 def drain(batch: DataFrame) -> None:
