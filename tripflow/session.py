@@ -11,10 +11,12 @@ that setting points at storage every executor can reach; when it is unset
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +30,44 @@ _RUNTIME_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job relies on (idempotent)."""
+    """Apply the runtime settings every job relies on and ship the package to executors (idempotent)."""
     for key, value in _RUNTIME_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tripflow`` importable by Python workers on every executor.
+
+    Jobs that run Python on executors (Arrow batch scoring, Avro codecs)
+    refer to functions of this package, so the package is zipped once per
+    application into the shared folder and added with ``addPyFile``, as
+    ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    from tripflow.sources import fs
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tripflow", os.path.relpath(full, package_dir)))
+    path = work_path(spark, "code", f"tripflow-{sc.applicationId}-{uuid.uuid4().hex[:8]}.zip")
+    fs.write_bytes(spark, path, buffer.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for materialised data.
 

@@ -37,11 +37,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically (temporary name, then rename)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file atomically (temporary name, then rename)."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p.getParent())
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+    out.write(bytearray(data))
     out.close()
     if not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
