@@ -15,6 +15,7 @@ its route, or the overall training median for unseen routes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -82,9 +83,13 @@ def with_features(trips: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
 def fit(train_features: DataFrame, seed: int = 7) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="predicted_seconds",
-                       lossType="absolute", maxIter=40, maxDepth=5, stepSize=0.2, seed=seed)
+                       lossType="absolute", maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
     labelled = train_features.withColumn("label", F.col("actual_seconds").cast("double"))
-    return Pipeline(stages=[assembler, gbt]).fit(labelled)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[assembler, gbt]).fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def train_and_predict(spark: SparkSession, yellow: DataFrame, train_start: str = "2023-10-01",

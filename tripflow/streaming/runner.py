@@ -44,10 +44,23 @@ def start(df: DataFrame, output_mode: str, checkpoint: str, sink: Callable[[Data
 
 
 def run_until_drained(df: DataFrame, output_mode: str, checkpoint: str,
-                      sink: Callable[[DataFrame, int], None] | None = None, **kwargs) -> StreamingQuery:
-    """Run ``df`` over everything available now, in as many micro-batches as it takes, then stop."""
-    query = start(df, output_mode, checkpoint, sink, available_now=True, **kwargs)
-    query.awaitTermination()
+                      sink: Callable[[DataFrame, int], None] | None = None, state_partitions: int | None = None,
+                      **kwargs) -> StreamingQuery:
+    """Run ``df`` over everything available now, in as many micro-batches as it takes, then stop.
+
+    ``state_partitions`` sizes the state of a new stateful query (default:
+    the cluster's default parallelism, one state partition per core). A
+    query restarted from a checkpoint keeps the number it started with.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = start(df, output_mode, checkpoint, sink, available_now=True, **kwargs)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     if query.exception():
         raise query.exception()
     return query
