@@ -89,3 +89,14 @@ def test_clean_export_refuses_bad_rows(spark, small_root, tmp_path):
     from tripflow.sources.jdbc import embedded_url
     written, report = I.clean_and_export(spark, green, [(2023, 10)], embedded_url("t"), "T.X", str(tmp_path / "p"))
     assert report["rows_kept"] == 0
+
+
+def test_clean_export_database_matches_files(spark, small_root, tmp_path):
+    from tripflow.sources.jdbc import embedded_url, jdbc_read
+    url = embedded_url("export_check")
+    written, report = I.clean_and_export(spark, read_table(spark, small_root, "green_trips"), [(2023, 10), (2023, 11)],
+                                         url, "T.GREEN_CLEAN", str(tmp_path / "days"))
+    stored = jdbc_read(spark, url, table="T.GREEN_CLEAN")
+    assert stored.count() == written.count() == report["rows_kept"] > 0
+    assert report["rows_read"] >= report["rows_kept"]
+    assert all(p.startswith("lpep_pickup_date=") for p in os.listdir(tmp_path / "days") if not p.startswith(("_", ".")))
