@@ -109,3 +109,16 @@ def test_small_operators(spark):
     with pytest.raises(Exception):
         df.select(strict_cast(F.lit("x1"), "int")).collect()
     assert df.select(strict_cast(F.lit("2024-01-02 03:04:05"), "timestamp")).first()[0] == dt.datetime(2024, 1, 2, 3, 4, 5)
+
+
+def test_gzip_csv_reads_like_plain(spark, fhv_tree, tmp_path):
+    import gzip
+    import shutil
+    plain = os.path.join(fhv_tree, "fhv/2024/01/fhv_tripdata_2024-01.csv")
+    zipped = tmp_path / "gz/fhv/2024/01/fhv_tripdata_2024-01.csv.gz"
+    zipped.parent.mkdir(parents=True)
+    with open(plain, "rb") as src, gzip.open(zipped, "wb") as dst:
+        shutil.copyfileobj(src, dst)
+    a = csv_scan_typed(spark, plain, schemas.FHV).collect()
+    b = csv_scan_typed(spark, str(zipped), schemas.FHV).collect()
+    assert sorted(map(str, a)) == sorted(map(str, b)) and len(a) == 3
