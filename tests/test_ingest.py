@@ -100,3 +100,12 @@ def test_clean_export_database_matches_files(spark, small_root, tmp_path):
     assert stored.count() == written.count() == report["rows_kept"] > 0
     assert report["rows_read"] >= report["rows_kept"]
     assert all(p.startswith("lpep_pickup_date=") for p in os.listdir(tmp_path / "days") if not p.startswith(("_", ".")))
+
+
+def test_publish_table_in_other_format(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    out = catalog.publish_table(spark, df, "published_orc", fmt="orc", options={"compression": "zlib"})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+    again = catalog.publish_table(spark, df.where("id = 1"), "published_orc", fmt="orc")
+    assert again.count() == 1
+    assert spark.sql("DESCRIBE TABLE EXTENDED tripflow.published_orc").where("col_name = 'Provider'").first()[1] == "orc"

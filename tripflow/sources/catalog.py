@@ -55,24 +55,27 @@ def spread_by(df: DataFrame, partition_by: Sequence[str], files_per_partition: i
     return df.repartition(*[F.col(c) for c in partition_by], spread)
 
 
-def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool) -> None:
-    """Point ``full`` at the folder ``path``: repoint in place when the schema is unchanged."""
+def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> None:
+    """Point ``full`` at the folder ``path``: repoint in place when format and schema are unchanged."""
+    opts = dict(options or {})
     if table_exists(spark, full) and not partitioned:
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Type'").collect()
-        same_schema = spark.table(full).schema == spark.read.parquet(path).schema
-        if current and current[0].data_type == "EXTERNAL" and same_schema:
+        info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+        same_schema = spark.table(full).schema == spark.read.format(fmt).options(**opts).load(path).schema
+        if info.get("Type") == "EXTERNAL" and info.get("Provider", "").lower() == fmt and same_schema:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=path, source="parquet")
+    spark.catalog.createTable(full, path=path, source=fmt, **opts)
     if partitioned:
         spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripflow",
                 partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
-                n_files: int | None = None) -> DataFrame:
+                n_files: int | None = None, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
     """Create or replace ``db.name`` with the rows of ``df``; return it read back.
 
     ``partition_by`` gives one folder per value; ``sort_within`` orders rows
@@ -94,14 +97,20 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripfl
         out = out.repartition(n_files)
     if sort_within and not partition_by:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists").format("parquet")
+    writer = out.write.mode("errorifexists").format(fmt).options(**dict(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    _point_table(spark, full, path, bool(partition_by))
+    _point_table(spark, full, path, bool(partition_by), fmt, options)
     return spark.table(full)
 
 
+def publish_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None, db: str = "tripflow") -> DataFrame:
+    """Publish a computed report as catalog table ``db.name`` in format ``fmt`` with writer ``options``."""
+    return store_table(spark, df, name, db, fmt=fmt, options=options)
+
+
 def external_table(spark: SparkSession, name: str, fmt: str, path: str,
                    db: str = "tripflow", options: dict[str, str] | None = None) -> DataFrame:
     """Register existing files (a file or a folder) as a table without copying them.
