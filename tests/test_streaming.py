@@ -234,3 +234,20 @@ def test_versioned_table_keeps_newest(spark, tmp_path):
         table.write(b, spark.createDataFrame([(b,)], "x int"))
     assert table.batch_ids() == [2, 3]
     assert table.read().first().x == 3
+
+
+def _stream_sql_cases():
+    from tripflow.streaming import streams_sql as SS
+    return [(J.stream_vendor_counts_job, SS.STREAM_VENDOR_COUNTS_SQL),
+            (J.stream_distinct_vendors_job, SS.STREAM_DISTINCT_VENDORS_SQL),
+            (J.topic_read_earliest_job, SS.TOPIC_READ_EARLIEST_SQL),
+            (J.stream_sliding_vendor_counts_job, SS.STREAM_SLIDING_VENDOR_COUNTS_SQL),
+            (J.ride_stream_vendor_counts_job, SS.STREAM_SLIDING_VENDOR_COUNTS_SQL),
+            (L.live_slowest_route_job, SS.LIVE_SLOWEST_ROUTE_SQL),
+            (Msg.decode_delimited_rides_job, SS.DECODE_DELIMITED_RIDES_SQL)]
+
+
+@pytest.mark.parametrize("case", range(7))
+def test_stream_results_match_sql(spark, root, case):
+    job, sql = _stream_sql_cases()[case]
+    assert_matches_sql(job(spark, root), root, sql, rel=1e-6)
