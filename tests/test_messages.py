@@ -280,3 +280,11 @@ def test_stored_topic_as_folder(spark, small_root, tmp_path):
     read_table(spark, small_root, "ride_messages").repartition(3).write.parquet(f"{root}/ride_messages.parquet")
     assert_same_rows(spark_rows(M.decode_delimited_rides_job(spark, root)),
                      spark_rows(M.decode_delimited_rides_job(spark, small_root)))
+
+
+@pytest.mark.parametrize("name", ["green", "short"])
+def test_json_decoders_match_sql(spark, root, name):
+    from tests.compare import assert_matches_sql
+    job = {"green": M.decode_green_json_job, "short": M.decode_short_json_job}[name]
+    sql = {"green": M.DECODE_GREEN_JSON_SQL, "short": M.DECODE_SHORT_JSON_SQL}[name]
+    assert_matches_sql(job(spark, root), root, sql)
