@@ -244,10 +244,14 @@ def _stream_sql_cases():
             (J.stream_sliding_vendor_counts_job, SS.STREAM_SLIDING_VENDOR_COUNTS_SQL),
             (J.ride_stream_vendor_counts_job, SS.STREAM_SLIDING_VENDOR_COUNTS_SQL),
             (L.live_slowest_route_job, SS.LIVE_SLOWEST_ROUTE_SQL),
-            (Msg.decode_delimited_rides_job, SS.DECODE_DELIMITED_RIDES_SQL)]
+            (Msg.decode_delimited_rides_job, SS.DECODE_DELIMITED_RIDES_SQL),
+            (J.stream_keyed_vendor_counter_job, SS.STREAM_KEYED_VENDOR_COUNTER_SQL),
+            (J.stream_tumbling_expiring_counts_job, SS.STREAM_TUMBLING_EXPIRING_COUNTS_SQL),
+            (J.stream_branch_by_amount_job, SS.STREAM_BRANCH_BY_AMOUNT_SQL),
+            (Msg.decode_ride_json_job, Msg.DECODE_RIDE_JSON_SQL)]
 
 
-@pytest.mark.parametrize("case", range(7))
+@pytest.mark.parametrize("case", range(11))
 def test_stream_results_match_sql(spark, root, case):
     job, sql = _stream_sql_cases()[case]
     assert_matches_sql(job(spark, root), root, sql, rel=1e-6)

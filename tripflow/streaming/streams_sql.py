@@ -3,6 +3,7 @@
 A drained stream must equal these batch queries over the same messages.
 """
 
+from tripflow.plans.messages import DECODE_SHORT_JSON_SQL
 from tripflow.plans.routes_sql import ROUTE_TIME_STATS_SQL
 
 _FIELDS = "string_split(CAST(value AS VARCHAR), ', ')"
@@ -47,3 +48,23 @@ GROUP BY 1, 2, 3"""
 LIVE_SLOWEST_ROUTE_SQL = f"""
 SELECT 1 AS rank, pickup_zone, dropoff_zone, avg_trip_seconds, num_trips FROM ({ROUTE_TIME_STATS_SQL})
 ORDER BY avg_trip_seconds DESC, pickup_zone, dropoff_zone LIMIT 1"""
+
+STREAM_KEYED_VENDOR_COUNTER_SQL = f"""
+SELECT vendorId, COUNT(*) AS rides FROM ({DECODE_SHORT_JSON_SQL}) GROUP BY 1"""
+
+STREAM_TUMBLING_EXPIRING_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 MINUTE, m.timestamp) AS window_start,
+  time_bucket(INTERVAL 1 MINUTE, m.timestamp) + INTERVAL 1 MINUTE AS window_end, d.vendorId, COUNT(*) AS rides
+FROM ({DECODE_SHORT_JSON_SQL}) d
+JOIN (SELECT DISTINCT partition, "offset", timestamp FROM ride_messages WHERE topic = 'trips_short') m
+  ON d.partition = m.partition AND d."offset" = m."offset"
+WHERE m.timestamp IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+STREAM_BRANCH_BY_AMOUNT_SQL = f"""
+SELECT r.key, r.value, CASE WHEN d.total_amount >= 40.0 THEN 'rides_high' ELSE 'rides_low' END AS out_topic,
+  d.partition, d."offset"
+FROM ({DECODE_SHORT_JSON_SQL}) d
+JOIN (SELECT DISTINCT key, value, partition, "offset" FROM ride_messages WHERE topic = 'trips_short') r
+  ON d.partition = r.partition AND d."offset" = r."offset"
+WHERE d.total_amount IS NOT NULL"""
