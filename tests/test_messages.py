@@ -282,9 +282,11 @@ def test_stored_topic_as_folder(spark, small_root, tmp_path):
                      spark_rows(M.decode_delimited_rides_job(spark, small_root)))
 
 
-@pytest.mark.parametrize("name", ["green", "short"])
-def test_json_decoders_match_sql(spark, root, name):
+@pytest.mark.parametrize("name", ["green", "short", "encode_text", "encode_json"])
+def test_codecs_match_sql(spark, root, name):
     from tests.compare import assert_matches_sql
-    job = {"green": M.decode_green_json_job, "short": M.decode_short_json_job}[name]
-    sql = {"green": M.DECODE_GREEN_JSON_SQL, "short": M.DECODE_SHORT_JSON_SQL}[name]
+    job = {"green": M.decode_green_json_job, "short": M.decode_short_json_job,
+           "encode_text": M.encode_delimited_rides_job, "encode_json": M.encode_ride_json_job}[name]
+    sql = {"green": M.DECODE_GREEN_JSON_SQL, "short": M.DECODE_SHORT_JSON_SQL,
+           "encode_text": M.ENCODE_DELIMITED_RIDES_SQL, "encode_json": M.ENCODE_RIDE_JSON_SQL}[name]
     assert_matches_sql(job(spark, root), root, sql)
