@@ -255,3 +255,59 @@ def _stream_sql_cases():
 def test_stream_results_match_sql(spark, root, case):
     job, sql = _stream_sql_cases()[case]
     assert_matches_sql(job(spark, root), root, sql, rel=1e-6)
+
+
+def _remove_last_commit(checkpoint):
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_live_route_stats_survive_restart(spark, split_root, tmp_path):
+    """Two files arrive, the query stops, two more arrive, it restarts from its checkpoint."""
+    from tripflow.streaming.sinks import ChangelogTable
+    zones = read_table(spark, split_root, "zone_lookup")
+    folder = os.path.join(split_root, "yellow_trips.parquet")
+    held = tmp_path / "held"
+    held.mkdir()
+    for i in (2, 3):
+        shutil.move(os.path.join(folder, f"part-{i}.parquet"), held / f"part-{i}.parquet")
+    table = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
+    checkpoint = str(tmp_path / "ck")
+    L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, table, checkpoint)
+    for i in (2, 3):
+        shutil.move(held / f"part-{i}.parquet", os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (time.time() + 10 + i, time.time() + 10 + i))
+    again = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
+    L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, again, checkpoint)
+    assert again.batch_ids() == [0, 1, 2, 3]
+    assert_same_rows(spark_rows(L.route_view(again)), spark_rows(R.route_stats(_prefix(spark, split_root, 3), zones)),
+                     abs_tol=0.011)
+
+
+def test_live_latest_ignores_replayed_batch(spark, split_root, tmp_path):
+    zones = read_table(spark, split_root, "zone_lookup")
+    state = VersionedTable(spark, str(tmp_path / "s"))
+    view = VersionedTable(spark, str(tmp_path / "v"))
+    checkpoint = str(tmp_path / "ck")
+    L.run_live_latest_dropoff(table_stream(spark, split_root, "yellow_trips", 1), zones, state, view, checkpoint)
+    before = spark_rows(view.read())
+    _remove_last_commit(checkpoint)
+    L.run_live_latest_dropoff(table_stream(spark, split_root, "yellow_trips", 1), zones, state, view, checkpoint)
+    assert spark_rows(view.read()) == before and view.batch_ids() == [0, 1, 2, 3]
+
+
+def test_pipeline_and_router_write_topics(spark, small_root, tmp_path):
+    from tripflow.streaming.sinks import ChangelogTable
+    out = FileTopic(str(tmp_path / "out"))
+    table = ChangelogTable(spark, str(tmp_path / "counts"), [*J.WINDOW_KEYS, "vendor_id"])
+    J.ride_stream_vendor_counts(spark, stored_topic(small_root), out, "vendor_counts", table, str(tmp_path / "ck"))
+    published = read_topic(spark, out, "vendor_counts").collect()
+    assert len(published) == table.read().count() > 0
+    first = bytes(published[0].value).decode().split(", ")
+    assert len(first) == 3 and first[0].isdigit()
+    routed = J.stream_branch_by_amount_job(spark, small_root)
+    topics = {r.out_topic for r in routed.select("out_topic").distinct().collect()}
+    assert topics == {"rides_high", "rides_low"}
