@@ -4,8 +4,9 @@ Label: trip seconds (dropoff minus pickup). Usable rows have a label
 between 60 and 10,800 s, a distance between 0 and 100 miles and both zones.
 Features are the distance, pickup hour and weekday, vendor, and target
 encodings learned from the training months only: the median trip seconds
-of the route and of each end zone, and the median speed of the route
-(per-group quantile sketches, so hot routes cost no more than cold ones).
+of the route and of each end zone, the median speed of the route (per-group
+quantile sketches, so hot routes cost no more than cold ones), and the
+seconds that speed implies for the trip's distance.
 A gradient-boosted tree regressor with absolute-error loss is fitted as a
 Spark ML pipeline, saved, and loaded back to score the test month.
 
@@ -31,7 +32,7 @@ from tripflow.sources.tables import read_table
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 OUTPUT = ["VendorID", PICKUP, "PULocationID", "DOLocationID", "trip_distance", "actual_seconds", "predicted_seconds"]
 FEATURES = ["trip_distance", "hour", "weekday", "vendor", "route_median", "pu_median", "do_median",
-            "route_speed", "route_trips"]
+            "route_speed", "route_trips", "expected_seconds"]
 ACCURACY = 1000
 
 
@@ -62,11 +63,11 @@ def encodings(train: DataFrame) -> dict[str, DataFrame]:
 
 def with_features(trips: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
     """Add the model features; unseen routes and zones fall back to the overall medians."""
-    out = (trips.join(sized_broadcast(enc["route"]), ["PULocationID", "DOLocationID"], "left")
-           .join(sized_broadcast(enc["pu"]), "PULocationID", "left")
-           .join(sized_broadcast(enc["do"]), "DOLocationID", "left")
-           .crossJoin(F.broadcast(enc["all"])))
-    return out.select(
+    joined = (trips.join(sized_broadcast(enc["route"]), ["PULocationID", "DOLocationID"], "left")
+              .join(sized_broadcast(enc["pu"]), "PULocationID", "left")
+              .join(sized_broadcast(enc["do"]), "DOLocationID", "left")
+              .crossJoin(F.broadcast(enc["all"])))
+    out = joined.select(
         *trips.columns,
         F.hour(PICKUP).cast("double").alias("hour"),
         F.dayofweek(PICKUP).cast("double").alias("weekday"),
@@ -78,6 +79,9 @@ def with_features(trips: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
         F.coalesce("route_trips", F.lit(0.0)).alias("route_trips"),
         F.col("overall_median"),
     )
+    speed = F.col("route_speed")
+    return out.withColumn("expected_seconds", F.when(speed > 0, F.col("trip_distance") / speed)
+                          .otherwise(F.col("route_median")))
 
 
 def fit(train_features: DataFrame, seed: int = 7) -> PipelineModel:
