@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.scalar import round_half_up, seconds_between
+from tripflow.functions.scalar import seconds_between
 from tripflow.operators.joins import join_dimension, join_dimension_roles, rows_at_latest, rows_in_trailing_interval
 from tripflow.operators.topk import rows_at_max, top_k
 from tripflow.sources.tables import read_table
@@ -35,19 +35,31 @@ def route_partials(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.min(secs).alias("min_trip_seconds"),
         F.max(secs).alias("max_trip_seconds"),
         F.count("trip_distance").alias("n_distance"),
-        F.sum("trip_distance").alias("sum_trip_distance"),
+        F.sum(F.round(F.col("trip_distance") * 100).cast("long")).alias("sum_distance_hundredths"),
         F.min("trip_distance").alias("min_trip_distance"),
         F.max("trip_distance").alias("max_trip_distance"),
     )
 
 
+def mean_hundredths(total: Column, n: Column) -> Column:
+    """Mean of values given as a sum of hundredths, rounded half away from zero to 2 places.
+
+    ``round(|total| / n)`` is computed as ``floor((2|total| + n) / 2n)``, which
+    is exact while the operands stay below 2^52, so the result does not depend
+    on how partial sums were merged and a mean of exactly x.xx5 always rounds
+    up (distances carry 2 decimals).
+    """
+    rounded = F.floor((F.abs(total) * 2 + n) / (n * 2))
+    return F.when(n > 0, F.signum(total) * rounded / F.lit(100.0))
+
+
 def finish_route_stats(partials: DataFrame) -> DataFrame:
     """Per-route count, trip-second and distance statistics from partials."""
     return partials.select(
         "pickup_zone", "dropoff_zone", "num_trips", "min_trip_seconds",
         (F.col("sum_trip_seconds") / F.col("num_trips")).cast("double").alias("avg_trip_seconds"),
         "max_trip_seconds", "min_trip_distance",
-        round_half_up(F.col("sum_trip_distance") / F.col("n_distance"), 2).alias("avg_trip_distance"),
+        mean_hundredths(F.col("sum_distance_hundredths"), F.col("n_distance")).alias("avg_trip_distance"),
         "max_trip_distance")
 
 
