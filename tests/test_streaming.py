@@ -80,7 +80,7 @@ LIVE = [(L.live_route_stats_job, RS.ROUTE_STATS_SQL),
 
 @pytest.mark.parametrize("job,sql", LIVE, ids=[j.__name__ for j, _ in LIVE])
 def test_live_view_final_equals_batch(spark, root, job, sql):
-    assert_matches_sql(job(spark, root), root, sql, rel=1e-9, abs_tol=0.011)
+    assert_matches_sql(job(spark, root), root, sql)
 
 
 def test_live_slowest_equals_batch(spark, root):
@@ -132,7 +132,7 @@ def test_live_views_after_every_batch(spark, split_root, tmp_path):
     assert routes.batch_ids() == latest.batch_ids() == busy.batch_ids() == [0, 1, 2, 3]
     for i in range(4):
         trips = _prefix(spark, split_root, i)
-        assert_same_rows(spark_rows(L.route_view(routes, i)), spark_rows(R.route_stats(trips, zones)), abs_tol=0.011)
+        assert_same_rows(spark_rows(L.route_view(routes, i)), spark_rows(R.route_stats(trips, zones)))
         assert spark_rows(latest.read(i)) == spark_rows(R.latest_dropoff_zones(trips, zones))
         assert spark_rows(busy.read(i)) == spark_rows(R.busiest_recent_zones(trips, zones))
         top = [tuple(r)[1:] for r in slow.read(i).collect()]
@@ -283,8 +283,7 @@ def test_live_route_stats_survive_restart(spark, split_root, tmp_path):
     again = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
     L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, again, checkpoint)
     assert again.batch_ids() == [0, 1, 2, 3]
-    assert_same_rows(spark_rows(L.route_view(again)), spark_rows(R.route_stats(_prefix(spark, split_root, 3), zones)),
-                     abs_tol=0.011)
+    assert_same_rows(spark_rows(L.route_view(again)), spark_rows(R.route_stats(_prefix(spark, split_root, 3), zones)))
 
 
 def test_live_latest_ignores_replayed_batch(spark, split_root, tmp_path):
