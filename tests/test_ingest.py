@@ -109,3 +109,13 @@ def test_publish_table_in_other_format(spark):
     again = catalog.publish_table(spark, df.where("id = 1"), "published_orc", fmt="orc")
     assert again.count() == 1
     assert spark.sql("DESCRIBE TABLE EXTENDED tripflow.published_orc").where("col_name = 'Provider'").first()[1] == "orc"
+
+
+def test_derby_stores_non_finite_as_null(spark):
+    from tripflow.sources.jdbc import embedded_url, jdbc_read, jdbc_write
+    # Made-up values: NaN and infinity cannot be stored in Derby's DOUBLE.
+    df = spark.createDataFrame([(1, float("nan")), (2, float("inf")), (3, 1.5)], "id int, x double")
+    url = embedded_url("nan_check")
+    jdbc_write(df, url, "T.NANS")
+    back = sorted((r.id, r.x) for r in jdbc_read(spark, url, table="T.NANS").collect())
+    assert back == [(1, None), (2, None), (3, 1.5)]
