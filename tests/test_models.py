@@ -88,3 +88,13 @@ def test_check_suite_severity(spark, severity, expect_raise):
             run_check_suite(checks)
     else:
         assert run_check_suite(checks).collect()[0].status == "warn"
+
+
+def test_build_fails_only_on_error_severity(spark):
+    from pyspark.sql import Row
+    from tripflow.operators.quality import CheckFailed
+    warn = Row(kind="test", model="m", column_name="c", test="unique", materialized="warn", rows=3, status="warn")
+    W.report_tests(spark, [warn])
+    error = Row(kind="test", model="m", column_name="c", test="not_null", materialized="error", rows=1, status="error")
+    with pytest.raises(CheckFailed):
+        W.report_tests(spark, [warn, error])

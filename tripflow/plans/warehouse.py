@@ -143,13 +143,33 @@ def build_warehouse(spark: SparkSession, root: str, db: str = "tripflow",
     mart = store_table(spark, M.monthly_zone_revenue(facts), "monthly_zone_revenue", db)
     built += [("dim_zones", "table", dim), ("fact_trips", "table", facts),
               ("fact_fhv_trips", "table", fhv_facts), ("monthly_zone_revenue", "table", mart)]
-    run_check_suite(model_checks(g, y, zones, mart), raise_on_error=True)
-    report = None
+    # Row counts and data tests run as one query, so Spark computes each staging view once for both.
+    counts = None
     for name, kind, df in built:
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("model"), F.lit(kind).alias("materialized"), "rows")
-        report = one if report is None else report.unionByName(one)
-    return report
+        counts = one if counts is None else counts.unionByName(one)
+    tests = run_check_suite(model_checks(g, y, zones, mart), raise_on_error=False)
+    both = counts.select(F.lit("count").alias("kind"), "model", F.lit(None).cast("string").alias("column_name"),
+                         F.lit(None).cast("string").alias("test"), "materialized", "rows",
+                         F.lit(None).cast("string").alias("status")).unionByName(
+        tests.select(F.lit("test").alias("kind"), "model", "column_name", "test",
+                     F.col("severity").alias("materialized"), F.col("failures").alias("rows"), "status"))
+    rows = both.collect()
+    report_tests(spark, [r for r in rows if r.kind == "test"])
+    return spark.createDataFrame([(r.model, r.materialized, r.rows) for r in rows if r.kind == "count"],
+                                 "model string, materialized string, rows bigint")
+
+
+def report_tests(spark: SparkSession, rows: list) -> None:
+    """Log every data test result, then fail if a test of severity 'error' failed."""
+    from tripflow.operators.quality import CheckFailed, log
+    for r in rows:
+        log.warning("data test %s.%s %s (%s): %d failures, %s", r.model, r.column_name, r.test, r.materialized,
+                    r.rows, r.status)
+    errors = [f"{r.model}.{r.column_name} {r.test}" for r in rows if r.status == "error"]
+    if errors:
+        raise CheckFailed(f"error-severity data tests failed: {', '.join(errors)}")
 
 
 def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
