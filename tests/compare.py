@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result, ignoring row order."""
+"""Comparing a Spark result with the result of DuckDB SQL over the same tables, ignoring row order."""
 
 from __future__ import annotations
 

@@ -80,7 +80,7 @@ def load_merge_people(spark: SparkSession, people: DataFrame, table: str = PEOPL
 
 def load_merge_people_batchwise(spark: SparkSession, people: DataFrame, table: str = PEOPLE_TABLE,
                                 order_by: Sequence[str] = MERGE_ORDER) -> DataFrame:
-    """Reference form: one merge per batch, in order (a rewrite per batch)."""
+    """Batch-by-batch form: one merge per batch, in order (a rewrite per batch)."""
     cols = batch_columns(people)
     spark.sql(f"DROP TABLE IF EXISTS {catalog.qualified(spark, table)}")
     out = None
