@@ -223,7 +223,8 @@ def distinct_vendors_job(spark: SparkSession, root: str,
 def trip_surrogate_ids_job(spark: SparkSession, root: str) -> DataFrame:
     """Every green trip with its trip id (nulls written as '_null_')."""
     green = _t(spark, root, "green_trips")
-    return green.select("VendorID", "lpep_pickup_datetime", S.trip_id("VendorID", "lpep_pickup_datetime").alias("tripid"))
+    tripid = S.trip_id("VendorID", "lpep_pickup_datetime").alias("tripid")
+    return green.select("VendorID", "lpep_pickup_datetime", tripid)
 
 
 def snake_case_frame(df: DataFrame) -> DataFrame:
