@@ -23,6 +23,9 @@ from tripflow.sources.topics import FileTopic, KafkaTopic, publish, read_topic,
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, start
 from tripflow.streaming.sinks import AppendLog, ChangelogTable, VersionedTable, changelog_sink, drain, replace_sink
 
+# Versions a long-running job keeps of each result table (the newest, and the one before it).
+KEEP_VERSIONS = 2
+
 
 def decoded_rides(messages: DataFrame) -> DataFrame:
     """Delimited ride messages (batch or stream) decoded into typed rides."""
@@ -50,7 +53,7 @@ def run_vendor_counts(spark: SparkSession, transport: FileTopic | KafkaTopic, ta
 
 def stream_vendor_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Running ride counts per vendor from the delimited ride topic."""
-    table = VersionedTable(spark, fresh_path(spark, "vendor-counts"))
+    table = VersionedTable(spark, fresh_path(spark, "vendor-counts"), keep=KEEP_VERSIONS)
     run_vendor_counts(spark, stored_topic(root), table, new_checkpoint(spark, "vendor-counts"))
     return table.read()
 
@@ -178,7 +181,7 @@ def stream_tumbling_expiring_counts_job(spark: SparkSession, root: str, length:
 
 def stream_popular_destinations_job(spark: SparkSession, root: str, length: str = "5 minutes") -> DataFrame:
     """Green rides per dropoff zone in processing-time windows, largest first (complete mode)."""
-    table = VersionedTable(spark, fresh_path(spark, "destinations"))
+    table = VersionedTable(spark, fresh_path(spark, "destinations"), keep=KEEP_VERSIONS)
     rides = decode_green_json(read_topic_stream(spark, stored_topic(root), "green_json"))
     stamped = rides.withColumn("processed_at", F.current_timestamp())
     counts = (stamped.groupBy(F.window("processed_at", length).alias("w"), "DOLocationID")

@@ -27,6 +27,9 @@ from tripflow.streaming.sinks import ChangelogTable, VersionedTable, changelog_s
 
 ROUTE_KEYS = ["pickup_zone", "dropoff_zone"]
 
+# Versions a long-running job keeps of each result table (the newest, and the one before it).
+KEEP_VERSIONS = 2
+
 
 def run_live_route_stats(trips: DataFrame, zones: DataFrame, table: ChangelogTable, checkpoint: str):
     """Per-route partial statistics; each micro-batch records the routes it changed."""
@@ -68,7 +71,7 @@ def run_live_slowest_route(trips: DataFrame, zones: DataFrame, view: VersionedTa
 def live_slowest_route_job(spark: SparkSession, root: str, k: int = 1,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream yellow trips and keep the top routes by average trip time current."""
-    view = VersionedTable(spark, fresh_path(spark, "live-slowest"))
+    view = VersionedTable(spark, fresh_path(spark, "live-slowest"), keep=KEEP_VERSIONS)
     run_live_slowest_route(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                            read_table(spark, root, "zone_lookup"), view, new_checkpoint(spark, "live-slowest"), k)
     return view.read()
@@ -99,8 +102,8 @@ def run_live_latest_dropoff(trips: DataFrame, zones: DataFrame, state: Versioned
 
 def live_latest_dropoff_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream yellow trips and keep the zones at the latest dropoff time current."""
-    state = VersionedTable(spark, fresh_path(spark, "live-latest-state"))
-    view = VersionedTable(spark, fresh_path(spark, "live-latest"))
+    state = VersionedTable(spark, fresh_path(spark, "live-latest-state"), keep=KEEP_VERSIONS)
+    view = VersionedTable(spark, fresh_path(spark, "live-latest"), keep=KEEP_VERSIONS)
     run_live_latest_dropoff(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                             read_table(spark, root, "zone_lookup"), state, view, new_checkpoint(spark, "live-latest"))
     return view.read()
@@ -138,8 +141,8 @@ def run_live_busiest_zones(trips: DataFrame, zones: DataFrame, state: VersionedT
 def live_busiest_zones_job(spark: SparkSession, root: str, interval: str = "17 hours", k: int = 3,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream yellow trips and keep the busiest recent pickup zones current."""
-    state = VersionedTable(spark, fresh_path(spark, "live-busiest-state"))
-    view = VersionedTable(spark, fresh_path(spark, "live-busiest"))
+    state = VersionedTable(spark, fresh_path(spark, "live-busiest-state"), keep=KEEP_VERSIONS)
+    view = VersionedTable(spark, fresh_path(spark, "live-busiest"), keep=KEEP_VERSIONS)
     run_live_busiest_zones(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                            read_table(spark, root, "zone_lookup"), state, view,
                            new_checkpoint(spark, "live-busiest"), interval, k)
