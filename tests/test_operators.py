@@ -77,3 +77,20 @@ def test_scalar_functions_on_odd_values(spark):
     keys = spark.createDataFrame([("1", None), ("1", None), ("1", "x")], "a string, b string")
     ids = [r[0] for r in keys.select(surrogate_key([F.col("a"), F.col("b")])).collect()]
     assert ids[0] == ids[1] != ids[2]
+
+
+def test_quality_checks_on_odd_values(spark):
+    from tripflow.operators.quality import (check_accepted_values, check_expectations, check_not_null,
+                                            check_relationship, check_unique)
+    df = spark.createDataFrame([(1, 1.0), (1, float("nan")), (None, None), (None, 2.0), (7, 3.0)], "k int, x double")
+    assert [tuple(r) for r in check_unique(df, "k").collect()] == [(1, 2)]
+    nulls = {r.column_name: r.null_rows for r in check_not_null(df, ["k", "x"], "t").collect()}
+    assert nulls == {"k": 2, "x": 1}
+    parent = spark.createDataFrame([(1,), (2,)], "id int")
+    assert [r.k for r in check_relationship(df, "k", parent, "id").collect()] == [7]
+    assert [tuple(r) for r in check_accepted_values(df, "k", [1, 2]).collect()] == [(7, 1)]
+    failing = check_expectations(df, ["k"], {"k_pos": F.col("k") > 1, "x_pos": F.col("x") > 0})
+    got = sorted((r.k, r.failed) for r in failing.collect() if r.k is not None)
+    # Spark orders NaN above every number, so NaN > 0 holds and only k_pos fails on that row.
+    assert got == [(1, "k_pos"), (1, "k_pos")]
+    assert failing.where(F.col("k").isNull()).count() == 2
