@@ -102,3 +102,20 @@ def test_hashed_identifier_ignores_case_and_outer_space(spark):
     links = [r.l for r in df.select(hashed_identifier("n", "_", "x/{hash}").alias("l")).collect()]
     expected = "x/" + hashlib.sha1("ana li_".encode()).hexdigest()
     assert links == [expected, expected, expected, None]
+
+
+def test_route_median_by_hour_rank_bound(spark, root):
+    got = Q.route_median_time_by_hour_job(spark, root).collect()
+    times = duckdb_frame(root, """
+        SELECT PULocationID, DOLocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER),
+          list(CAST(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime)) AS BIGINT))
+        FROM yellow_trips WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2, 3""")
+    groups = {(a, b, h): sorted(v) for a, b, h, v in times}
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.pu_location_id, r.do_location_id, r.pickup_hour)]
+        n = len(values)
+        assert r.trips == n and r.median_seconds in values
+        lo = sum(1 for v in values if v < r.median_seconds) + 1
+        hi = sum(1 for v in values if v <= r.median_seconds)
+        assert min(abs(x - n / 2) for x in range(lo, hi + 1)) <= 0.01 * n + 1

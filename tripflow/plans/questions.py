@@ -309,6 +309,21 @@ def approx_route_median_time_job(spark: SparkSession, root: str, accuracy: int =
                               accuracy, count_alias="trips")
 
 
+def route_median_time_by_hour_job(spark: SparkSession, root: str, accuracy: int = 500) -> DataFrame:
+    """Approximate median trip seconds per directed zone-id pair and UTC pickup hour of day.
+
+    Shows how trip times on a route move through the day. Rank error is at
+    most n / accuracy per group, with exact trip counts.
+    """
+    yellow = _t(spark, root, "yellow_trips").where(
+        F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    keyed = yellow.select(F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"),
+                          F.hour("tpep_pickup_datetime").alias("pickup_hour"),
+                          S.seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime").alias("secs"))
+    return A.approx_median_by(keyed, ["pu_location_id", "do_location_id", "pickup_hour"], F.col("secs"),
+                              "median_seconds", accuracy, count_alias="trips")
+
+
 # ---------------------------------------------------------------- both taxi services
 
 LONG_TRIP_SECONDS = 20 * 3600
