@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.quality import (Check, check_accepted_values, check_relationship,
-                                        check_unique, run_check_suite)
+                                        check_unique, report_results, run_check_suite)
 from tripflow.plans import models as M
 from tripflow.session import configure
 from tripflow.sources.catalog import store_table
@@ -163,13 +163,7 @@ def build_warehouse(spark: SparkSession, root: str, db: str = "tripflow",
 
 def report_tests(spark: SparkSession, rows: list) -> None:
     """Log every data test result, then fail if a test of severity 'error' failed."""
-    from tripflow.operators.quality import CheckFailed, log
-    for r in rows:
-        log.warning("data test %s.%s %s (%s): %d failures, %s", r.model, r.column_name, r.test, r.materialized,
-                    r.rows, r.status)
-    errors = [f"{r.model}.{r.column_name} {r.test}" for r in rows if r.status == "error"]
-    if errors:
-        raise CheckFailed(f"error-severity data tests failed: {', '.join(errors)}")
+    report_results([(r.model, r.column_name, r.test, r.materialized, r.rows, r.status) for r in rows])
 
 
 def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
