@@ -17,10 +17,16 @@ BREAKS = "\t\n\x0b\x0c\r"
 _ROW_BITS = 33
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """The session with the library's settings, and Arrow batches small enough for rows of long texts."""
+    configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table of the folder, with the session prepared for corpus jobs."""
-    configure(spark)
-    return read_table(spark, tables, name)
+    return read_table(prepare(spark), tables, name)
 
 
 def words(text: Column) -> Column:

@@ -34,11 +34,12 @@ def _projection() -> np.ndarray:
 
 def text_point(text: str | None, signs: np.ndarray) -> np.ndarray:
     """A text's coordinates, 0 to 2**BITS - 1; texts under four bytes lie in the middle."""
-    b = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
+    b = (text or "").encode("utf-8", "surrogatepass")
     middle = 1 << (BITS - 1)
     if len(b) < 4:
         return np.full(DIMENSIONS, middle, np.int64)
-    grams = (b[:-3] | b[1:-2] << 8 | b[2:-1] << 16 | b[3:] << 24) * np.uint32(2654435761) >> np.uint32(22)
+    grams = np.ndarray(len(b) - 3, "<u4", b, strides=(1,)) * np.uint32(2654435761)
+    grams >>= np.uint32(22)
     counts = np.bincount(grams, minlength=FEATURES)
     at = counts @ signs / np.linalg.norm(counts)
     # projections of unit vectors spread around 0 by about 1

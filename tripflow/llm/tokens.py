@@ -22,7 +22,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: A word with the blank before it, or white space up to there.
 PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: A worker keeps the ids of so many pieces (about 200 bytes each); further ones are tokenised each time.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 1_500_000
 
 
 class PieceIds(dict):
@@ -32,10 +32,12 @@ class PieceIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        first, later = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " a"))
+        self.drops_blanks = first == later
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 2 and piece[-1] in ",." and piece[-2].isalpha():
-            # letters and punctuation never merge
+        if len(piece) > 2 and piece[-1] in ",." and piece[-2].lower().isalpha():
+            # letters never merge with punctuation (lower-casing turns some into a letter and a mark)
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
@@ -45,7 +47,11 @@ class PieceIds(dict):
 
     def text_ids(self, text: str | None) -> bytes:
         """Ids of a whole text (null: none). Special tokens' strings are ordinary text."""
-        return b"".join(map(self.__getitem__, PIECES.findall(text or "")))
+        text = text or ""
+        # str.split also cuts at four control characters that tokenizers take for symbols
+        if self.drops_blanks and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
 @cache
