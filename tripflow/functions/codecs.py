@@ -77,6 +77,13 @@ def decode_delimited(value: Column | str, fields: Sequence[tuple[str, T.DataType
 _NON_NUMERIC = r"([:\[,]\s*)(NaN|-?Infinity)(\s*[,}\]])"
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object: put before a last item it makes an array of two."""
+    items = F.concat(F.lit("["), F.regexp_replace(text, _NON_NUMERIC, "$1 0$3"), F.lit(',"end"]'))
+    return F.ltrim(text).startswith("{") & (F.json_array_length(items) == 2) & (
+        F.get_json_object(items, "$[1]") == "end")
+
+
 def json_object(value: Column | str) -> Column:
     """The value as a map of field name to field text; null unless it is exactly one JSON object.
 
@@ -85,29 +92,23 @@ def json_object(value: Column | str) -> Column:
     numbers.
     """
     text = _col(value).cast("string")
-    whole = F.json_array_length(F.concat(F.lit("["), F.regexp_replace(text, _NON_NUMERIC, "$1 0$3"), F.lit("]")))
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.when(whole == 1, parsed)
+    return F.when(is_json_object(text), F.from_json(text, T.MapType(T.StringType(), T.StringType())))
 
 
 def json_field(obj: Column, name: str) -> Column:
-    """Text of one field of a ``json_object`` map (JSON string quotes removed)."""
-    return F.regexp_replace(F.element_at(obj, F.lit(name)), r'^"(.*)"$', "$1")
+    """Text of one field of a ``json_object`` map."""
+    return F.element_at(obj, F.lit(name))
 
 
-def decode_json_fields(obj: Column, fields: Sequence[tuple[str, T.DataType]],
-                       ts_format: str = TIMESTAMP_TEXT) -> list[Column]:
-    """Typed columns from a ``json_object`` map.
+def typed_json(value: Column | str, fields: Sequence[tuple[str, T.DataType]]) -> Column:
+    """The value as a struct of typed fields; null unless it is exactly one JSON object.
 
-    Missing fields, JSON null and values that do not convert give null
-    (objects, arrays and booleans in number fields, fractions in integer
-    fields). A number sent as a JSON string ("134") is read as that number.
+    Missing fields, JSON null and values of another type are null: a number
+    sent as text ("50.5") is no number, and a fraction no integer. Text fields
+    keep their text as sent.
     """
-    out = []
-    for name, data_type in fields:
-        text = json_field(obj, name)
-        out.append(lenient(text, data_type, ts_format).alias(name))
-    return out
+    text = _col(value).cast("string")
+    return F.when(is_json_object(text), F.from_json(text, T.StructType([T.StructField(n, t) for n, t in fields])))
 
 
 def first_item_or_text(text: Column) -> Column:

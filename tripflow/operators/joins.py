@@ -93,8 +93,7 @@ def latest_value(df: DataFrame, ts_col: str, alias: str = "__latest") -> DataFra
 
 def rows_at_latest(df: DataFrame, ts_col: str) -> DataFrame:
     """Rows whose ``ts_col`` equals its maximum over the whole frame; ties kept."""
-    latest = latest_value(df, ts_col)
-    return df.join(F.broadcast(latest), F.col(ts_col) == F.col("__latest"), "left_semi")
+    return df.where(F.col(ts_col) == latest_value(df, ts_col).scalar())
 
 
 def rows_in_trailing_interval(df: DataFrame, ts_col: str, interval: Column | str) -> DataFrame:
@@ -103,5 +102,4 @@ def rows_in_trailing_interval(df: DataFrame, ts_col: str, interval: Column | str
     ``interval`` is a Column or text such as '17 hours'.
     """
     span = F.expr(f"INTERVAL {interval}") if isinstance(interval, str) else interval
-    latest = latest_value(df, ts_col)
-    return df.join(F.broadcast(latest), F.col(ts_col) >= F.col("__latest") - span, "left_semi")
+    return df.where(F.col(ts_col) >= latest_value(df, ts_col).scalar() - span)

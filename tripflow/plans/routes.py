@@ -26,7 +26,12 @@ def name_route_ends(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def route_partials(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Mergeable per-route partial statistics (counts, sums, extremes)."""
+    """Mergeable per-route partial statistics (counts, sums, extremes).
+
+    Distances are summed as decimals, so the order of merging doesn't matter;
+    NaN and infinite ones have no part in the mean.
+    """
+    distance = F.col("trip_distance").try_cast("decimal(24,9)")
     secs = seconds_between(PICKUP, DROPOFF)
     named = name_route_ends(trips.select(PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance"), zones)
     return named.groupBy("pickup_zone", "dropoff_zone").agg(
@@ -34,23 +39,16 @@ def route_partials(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum(secs).alias("sum_trip_seconds"),
         F.min(secs).alias("min_trip_seconds"),
         F.max(secs).alias("max_trip_seconds"),
-        F.count("trip_distance").alias("n_distance"),
-        F.sum(F.round(F.col("trip_distance") * 100).cast("long")).alias("sum_distance_hundredths"),
+        F.count(distance).alias("n_distance"),
+        F.sum(distance).alias("sum_distance"),
         F.min("trip_distance").alias("min_trip_distance"),
         F.max("trip_distance").alias("max_trip_distance"),
     )
 
 
-def mean_hundredths(total: Column, n: Column) -> Column:
-    """Mean of values given as a sum of hundredths, rounded half away from zero to 2 places.
-
-    ``round(|total| / n)`` is computed as ``floor((2|total| + n) / 2n)``, which
-    is exact while the operands stay below 2^52, so the result does not depend
-    on how partial sums were merged and a mean of exactly x.xx5 always rounds
-    up (distances carry 2 decimals).
-    """
-    rounded = F.floor((F.abs(total) * 2 + n) / (n * 2))
-    return F.when(n > 0, F.signum(total) * rounded / F.lit(100.0))
+def rounded_mean(total: Column, n: Column) -> Column:
+    """Mean of ``n`` exact decimals with sum ``total``, rounded once, half away from zero, to 2 places."""
+    return F.when(n > 0, F.round(total / n, 2).cast("double"))
 
 
 def finish_route_stats(partials: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def finish_route_stats(partials: DataFrame) -> DataFrame:
         "pickup_zone", "dropoff_zone", "num_trips", "min_trip_seconds",
         (F.col("sum_trip_seconds") / F.col("num_trips")).cast("double").alias("avg_trip_seconds"),
         "max_trip_seconds", "min_trip_distance",
-        mean_hundredths(F.col("sum_distance_hundredths"), F.col("n_distance")).alias("avg_trip_distance"),
+        rounded_mean(F.col("sum_distance"), F.col("n_distance")).alias("avg_trip_distance"),
         "max_trip_distance")
 
 

@@ -11,8 +11,8 @@ ROUTE_STATS_SQL = f"""
 SELECT pickup_zone, dropoff_zone, COUNT(*) AS num_trips, MIN(secs) AS min_trip_seconds,
   AVG(secs) AS avg_trip_seconds, MAX(secs) AS max_trip_seconds,
   MIN(trip_distance) AS min_trip_distance,
-  sign(SUM(CAST(round(trip_distance * 100) AS BIGINT)))
-    * ((2 * abs(SUM(CAST(round(trip_distance * 100) AS BIGINT))) + COUNT(trip_distance)) // (2 * COUNT(trip_distance)))
+  sign(SUM(CAST(round(trip_distance * 1000000000) AS HUGEINT)))
+    * ((2 * abs(SUM(CAST(round(trip_distance * 1000000000) AS HUGEINT))) + 10000000 * COUNT(trip_distance)) // (20000000 * COUNT(trip_distance)))
     / 100.0 AS avg_trip_distance,
   MAX(trip_distance) AS max_trip_distance
 FROM ({_NAMED}) GROUP BY 1, 2"""

@@ -72,12 +72,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for materialised data.
 
     Read from ``spark.checkpoint.dir``; only when it is unset is a local
-    folder created and registered, which is what tests and local runs do.
+    folder created and registered, which is what tests and local runs do; on a
+    cluster that is an error.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -41,18 +41,13 @@ def new_version_path(spark: SparkSession, name: str, db: str = "tripflow") -> st
     return work_path(spark, "warehouse", f"{db}.db", _check_name(name), f"v-{uuid.uuid4().hex[:16]}")
 
 
-FILES_PER_PARTITION = 8
+def spread_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder together, in as many tasks as their size asks for.
 
-
-def spread_by(df: DataFrame, partition_by: Sequence[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
-    """Shuffle rows so each output folder is written by up to ``files_per_partition`` tasks.
-
-    Rows of one partition value are spread by a deterministic hash of the
-    whole row, so a large or hot folder never lands on a single task and a
-    retried task receives exactly the same rows.
+    Spark splits a large folder and joins small ones, by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], spread)
+    return df.hint("rebalance", *partition_by)
 
 
 def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool, fmt: str = "parquet",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tripflow.sources.catalog import FILES_PER_PARTITION, spread_by
+from tripflow.sources.catalog import spread_by
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", n_files: int | None = None) -> None:
@@ -19,7 +19,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", n_files: in
     out.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, root: str, partition_cols: Sequence[str], mode: str = "overwrite",
-                      files_per_partition: int = FILES_PER_PARTITION) -> None:
-    """Write one folder per value of ``partition_cols`` (``col=value``), each by several tasks."""
-    spread_by(df, partition_cols, files_per_partition).write.mode(mode).partitionBy(*partition_cols).parquet(root)
+def write_partitioned(df: DataFrame, root: str, partition_cols: Sequence[str], mode: str = "overwrite") -> None:
+    """Write one folder per value of ``partition_cols`` (``col=value``), a large one by several tasks."""
+    spread_by(df, partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(root)

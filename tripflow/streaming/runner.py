@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
 from tripflow.session import configure, fresh_path
+from tripflow.sources import fs
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
