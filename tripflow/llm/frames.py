@@ -18,9 +18,10 @@ _ROW_BITS = 33
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """The session with the library's settings, and Arrow batches small enough for rows of long texts."""
+    """The session with the library's settings, and Arrow batches bounded by bytes: texts are long, word pairs short."""
     configure(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     return spark
 
 

@@ -58,13 +58,10 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: np.ndarray):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.known = dict(zip(vocabulary.view(np.uint64).tolist(), range(len(vocabulary))))
 
     def __missing__(self, word: bytes) -> int:
-        key = np.int64(np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64))
-        at = int(np.searchsorted(self.vocabulary, key))
-        known = at < len(self.vocabulary) and self.vocabulary[at] == key
-        number = at if known else len(self.vocabulary)
+        number = self.known.get(xxhash.xxh3_64_intdigest(word), len(self.known))
         if len(self) < _FLUSH:
             self[word] = number
         return number
