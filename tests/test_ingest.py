@@ -23,6 +23,7 @@ CASES = [
     (I.month_zones_pruned_job, S.MONTH_ZONES_PRUNED_SQL),
     (I.trips_table_create_and_insert_job, S.TRIPS_TABLE_CREATE_AND_INSERT_SQL),
     (I.trips_database_round_trip_job, S.TRIPS_DATABASE_ROUND_TRIP_SQL),
+    (I.yellow_trips_export_job, S.YELLOW_TRIPS_EXPORT_SQL),
 ]
 
 

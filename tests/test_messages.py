@@ -265,7 +265,11 @@ def test_publish_assigns_partitions_and_offsets(spark, small_root, tmp_path):
         by_part.setdefault(r.partition, []).append(r.offset)
         key_parts.setdefault(r.key, set()).add(r.partition)
     for offsets in by_part.values():
-        assert sorted(offsets) == list(range(len(offsets)))
+        assert len(set(offsets)) == len(offsets)
+    # the second run's messages come after all of the first's
+    times = sorted({r.timestamp for r in back})
+    assert len(times) == 2
+    assert max(r.offset for r in back if r.timestamp == times[0]) < min(r.offset for r in back if r.timestamp == times[1])
     assert all(len(p) == 1 for p in key_parts.values())
 
 

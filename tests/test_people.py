@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, spark_rows
 from tripflow.plans import people as P
@@ -49,3 +50,12 @@ def test_append_adds_new_column_null_on_old_rows(spark):
     out = catalog.load_append_evolve(spark, spark.createDataFrame([("x", 2, "b")], "Job string, ID long, Name string"),
                                      "evolve")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", None), (2, "b", "x")]
+
+
+def test_failed_merge_leaves_the_table_readable(spark, small_root):
+    people = read_table(spark, small_root, "people_batches")
+    before = P.load_merge_people(spark, people, "merge_kept").count()
+    broken = people.withColumn("Age", F.when(F.col("Age") >= 0, F.raise_error(F.lit("made up for the test")).cast("long")))
+    with pytest.raises(Exception, match="made up for the test"):
+        P.load_merge_people(spark, broken, "merge_kept")
+    assert spark.table("tripflow.merge_kept").count() == before > 0

@@ -71,16 +71,13 @@ def test_scoring_uses_arrow_batches(spark, small_root):
     assert "MapInArrow" in plan_of(messages.decode_avro_rides_job(spark, small_root))
 
 
-def test_large_dimension_is_not_broadcast(spark, small_root):
-    from tripflow.operators.joins import fits_broadcast, join_dimension
+def test_dimension_broadcast_follows_its_size(spark, small_root):
+    from tripflow.operators.joins import join_dimension
     zones = read_table(spark, small_root, "zone_lookup")
-    assert fits_broadcast(zones)
-    assert not fits_broadcast(zones, max_rows=100)
-    assert not fits_broadcast(zones, max_bytes=10)
     trips = read_table(spark, small_root, "yellow_trips")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in plan_of(join_dimension(trips, zones, "PULocationID", "LocationID"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        plan = plan_of(join_dimension(trips, zones, "PULocationID", "LocationID", max_rows=100))
-        assert "BroadcastHashJoin" not in plan
+        assert "BroadcastHashJoin" not in plan_of(join_dimension(trips, zones, "PULocationID", "LocationID"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -173,16 +173,22 @@ def test_stream_to_file_topic_once_per_batch(spark, small_root, tmp_path):
     assert read_topic(spark, out, "counts").count() == first > 0
 
 
-def test_console_sink_runs(spark, small_root, tmp_path):
-    from tripflow.streaming.runner import console
-    source = FileTopic(str(tmp_path / "in"))
-    read_topic(spark, stored_topic(small_root), "trips_text").limit(5).write.parquet(source.folder)
-    query = console(J.ride_stream(spark, source), processing_time="1 second")
-    try:
-        query.processAllAvailable()
-        assert query.lastProgress is not None
-    finally:
-        query.stop()
+def test_preview_prints_whole_tables(spark, small_root, capsys):
+    shown = J.stream_console_preview_job(spark, small_root, "1 second").collect()
+    printed = capsys.readouterr().out
+    assert shown and all(str(r["count"]) in printed for r in shown)
+
+
+def test_keyed_counter_counts_on_after_restart(spark, small_root, tmp_path):
+    from tripflow.streaming.sinks import ChangelogTable
+    messages = read_topic(spark, stored_topic(small_root), "trips_short")
+    source, checkpoint = FileTopic(str(tmp_path / "in")), str(tmp_path / "ck")
+    for part in range(2):
+        messages.where(F.col("offset") % 2 == part).write.mode("append").parquet(source.folder)
+        table = ChangelogTable(spark, str(tmp_path / "counts"), ["vendorId"])
+        J.run_keyed_vendor_counter(spark, source, table, checkpoint)
+    want = J.stream_keyed_vendor_counter_job(spark, small_root)
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, want.collect()))
 
 
 def test_changelog_compaction_keeps_results(spark, tmp_path):
@@ -194,6 +200,7 @@ def test_changelog_compaction_keeps_results(spark, tmp_path):
         return sorted(((r.k, r.v) for r in df.collect()), key=lambda t: (t[0] is None, t[0] or 0))
     assert rows(table.read()) == [(0, 4), (1, 3), (None, 4)]
     assert rows(table.read(3)) == [(0, 2), (1, 3), (None, 3)]
+    assert rows(table.read(2)) == [(0, 2), (1, 1), (None, 2)]
     table.write_changes(4, spark.createDataFrame([(7, 7)], "k int, v int"))
     assert table.read().count() == 3
 
@@ -239,6 +246,7 @@ def test_versioned_table_keeps_newest(spark, tmp_path):
 def _stream_sql_cases():
     from tripflow.streaming import streams_sql as SS
     return [(J.stream_vendor_counts_job, SS.STREAM_VENDOR_COUNTS_SQL),
+            (J.stream_console_preview_job, SS.STREAM_CONSOLE_PREVIEW_SQL),
             (J.stream_distinct_vendors_job, SS.STREAM_DISTINCT_VENDORS_SQL),
             (J.topic_read_earliest_job, SS.TOPIC_READ_EARLIEST_SQL),
             (J.stream_sliding_vendor_counts_job, SS.STREAM_SLIDING_VENDOR_COUNTS_SQL),
@@ -251,7 +259,7 @@ def _stream_sql_cases():
             (Msg.decode_ride_json_job, Msg.DECODE_RIDE_JSON_SQL)]
 
 
-@pytest.mark.parametrize("case", range(11))
+@pytest.mark.parametrize("case", range(12))
 def test_stream_results_match_sql(spark, root, case):
     job, sql = _stream_sql_cases()[case]
     assert_matches_sql(job(spark, root), root, sql, rel=1e-6)

@@ -1,9 +1,10 @@
 """Joins against dimensions and dynamic filters.
 
-A dimension is broadcast only after its size has been checked against a
-bound; a larger one falls back to an ordinary shuffled join, so a growing
-dimension can never blow up executor memory. Dynamic filters against a
-table's own maximum join to a one-row aggregate, whose size is fixed.
+Whether a dimension is broadcast is left to Spark's own threshold
+(``spark.sql.autoBroadcastJoinThreshold``), which looks at the size of its
+files; a larger one is joined by a shuffle. A computed dimension should be
+stored first, so that its true size is known. Dynamic filters compare with a
+table's own maximum, a single value.
 """
 
 from __future__ import annotations
@@ -13,36 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task: at most this many rows and this many estimated bytes.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and statistics; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``dim`` is small enough to broadcast.
-
-    The size estimate must be under ``max_bytes`` and an actual count,
-    which reads at most max_rows + 1 rows, must show at most ``max_rows``.
-    """
-    if dim.isStreaming or estimated_bytes(dim) > max_bytes:
-        return False
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its checked size allows, else unchanged (a shuffled join)."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str, how: str = "inner",
-                   columns: dict[str, str] | None = None,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   columns: dict[str, str] | None = None) -> DataFrame:
     """Equi-join ``fact.fk = dim.pk`` and add the dimension's columns.
 
     ``columns`` maps dimension columns to output names (all but ``pk`` when
@@ -51,20 +24,18 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str, how: str =
     names = columns or {c: c for c in dim.columns if c != pk}
     key = "__dim_key"
     side = dim.select(F.col(pk).alias(key), *[F.col(c).alias(n) for c, n in names.items()])
-    side = sized_broadcast(side, max_rows)
     joined = fact.join(side, fact[fk] == side[key], how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(key)
 
 
 def join_dimension_roles(fact: DataFrame, dim: DataFrame, roles: dict[str, str], pk: str,
-                         columns: dict[str, str], how: str = "inner",
-                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                         columns: dict[str, str], how: str = "inner") -> DataFrame:
     """Join one dimension once per role (e.g. pickup and dropoff zone).
 
     ``roles`` maps a role prefix to the fact's key column; ``columns`` maps
     dimension columns to a suffix, giving output columns ``<role>_<suffix>``.
     """
-    side = sized_broadcast(dim.select(pk, *columns), max_rows)
+    side = dim.select(pk, *columns)
     out = fact
     for role, fk in roles.items():
         key = f"__{role}_key"

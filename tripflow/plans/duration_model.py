@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.scalar import seconds_between
 from tripflow.operators.filters import filter_time_range
-from tripflow.operators.joins import sized_broadcast
 from tripflow.session import fresh_path, shared_root
 from tripflow.sources.tables import read_table
 
@@ -61,11 +60,18 @@ def encodings(train: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _stored(encoding: DataFrame, name: str) -> DataFrame:
+    """The encoding from files: Spark then knows its true size, whatever that of the trips, and can broadcast it."""
+    path = fresh_path(encoding.sparkSession, name)
+    encoding.write.parquet(path)
+    return encoding.sparkSession.read.schema(encoding.schema).parquet(path)
+
+
 def with_features(trips: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
     """Add the model features; unseen routes and zones fall back to the overall medians."""
-    joined = (trips.join(sized_broadcast(enc["route"]), ["PULocationID", "DOLocationID"], "left")
-              .join(sized_broadcast(enc["pu"]), "PULocationID", "left")
-              .join(sized_broadcast(enc["do"]), "DOLocationID", "left")
+    joined = (trips.join(enc["route"], ["PULocationID", "DOLocationID"], "left")
+              .join(enc["pu"], "PULocationID", "left")
+              .join(enc["do"], "DOLocationID", "left")
               .crossJoin(F.broadcast(enc["all"])))
     out = joined.select(
         *trips.columns,
@@ -104,7 +110,7 @@ def train_and_predict(spark: SparkSession, yellow: DataFrame, train_start: str =
     usable = usable_trips(yellow)
     train = filter_time_range(usable, PICKUP, train_start, train_end)
     test = filter_time_range(usable, PICKUP, test_start, test_end)
-    enc = {k: v.checkpoint(eager=True) for k, v in encodings(train).items()}
+    enc = {k: _stored(v, f"encoding-{k}") for k, v in encodings(train).items()}
     model = fit(with_features(train, enc))
     path = model_path or fresh_path(spark, "duration-model")
     model.write().overwrite().save(path)
@@ -117,7 +123,7 @@ def baseline(yellow: DataFrame, test_scored: DataFrame, train_start: str = "2023
     """Per-route training median (overall median for unseen routes) beside each scored test trip."""
     train = filter_time_range(usable_trips(yellow), PICKUP, train_start, train_end)
     enc = encodings(train)
-    return (test_scored.join(sized_broadcast(enc["route"].select("PULocationID", "DOLocationID", "route_median")),
+    return (test_scored.join(enc["route"].select("PULocationID", "DOLocationID", "route_median"),
                              ["PULocationID", "DOLocationID"], "left")
             .crossJoin(F.broadcast(enc["all"]))
             .withColumn("baseline_seconds", F.coalesce("route_median", "overall_median")))

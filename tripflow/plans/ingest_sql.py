@@ -36,3 +36,6 @@ SELECT {_GREEN_COLUMNS} FROM green_trips WHERE year(lpep_pickup_datetime) IN (20
 
 TRIPS_DATABASE_ROUND_TRIP_SQL = f"""
 SELECT {_GREEN_COLUMNS} FROM green_trips UNION ALL SELECT {_GREEN_COLUMNS} FROM green_trips"""
+
+YELLOW_TRIPS_EXPORT_SQL = """
+SELECT 'TRIPS.YELLOW_EXPORT' AS table_name, COUNT(*) AS rows_sent, COUNT(*) AS rows_stored FROM yellow_trips"""

@@ -72,20 +72,16 @@ def load_merge_people(spark: SparkSession, people: DataFrame, table: str = PEOPL
     lowered = catalog.lower_case_columns(people)
     order = [c.lower() for c in order_by]
     incoming = latest_versions(lowered, "id", order)
-    full = catalog.qualified(spark, table)
-    if start_empty:
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-    return catalog.load_merge(spark, incoming, table, "id")
+    return catalog.load_merge(spark, incoming, table, "id", start_empty=start_empty)
 
 
 def load_merge_people_batchwise(spark: SparkSession, people: DataFrame, table: str = PEOPLE_TABLE,
                                 order_by: Sequence[str] = MERGE_ORDER) -> DataFrame:
     """Batch-by-batch form: one merge per batch, in order (a rewrite per batch)."""
     cols = batch_columns(people)
-    spark.sql(f"DROP TABLE IF EXISTS {catalog.qualified(spark, table)}")
     out = None
     for b in sorted(cols):
-        out = catalog.load_merge(spark, batch(people, b, cols[b]), table, "ID", order_by=order_by)
+        out = catalog.load_merge(spark, batch(people, b, cols[b]), table, "ID", order_by=order_by, start_empty=out is None)
     return out
 
 

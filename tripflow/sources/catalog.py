@@ -61,10 +61,18 @@ def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool, f
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=path, source=fmt, **opts)
+    _replace_entry(spark, full, path, fmt, opts, partitioned)
+
+
+def _replace_entry(spark: SparkSession, full: str, path: str, fmt: str, options: dict[str, str],
+                   partitioned: bool = False) -> None:
+    """Give ``full`` a new catalog entry; the old one goes only once the new one is complete."""
+    new = f"{full}_{uuid.uuid4().hex[:8]}"
+    spark.catalog.createTable(new, path=path, source=fmt, **options)
     if partitioned:
-        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {new} RECOVER PARTITIONS")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripflow",
@@ -115,8 +123,7 @@ def external_table(spark: SparkSession, name: str, fmt: str, path: str,
     """
     configure(spark)
     full = qualified(spark, name, db)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=path, source=fmt, **dict(options or {}))
+    _replace_entry(spark, full, path, fmt, dict(options or {}))
     return spark.table(full)
 
 
@@ -193,12 +200,6 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def drop_all_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Drop columns that are null on every row (one aggregate pass)."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
-    return df.select(*[c for c in df.columns if c in keep or counts[c] > 0])
-
-
 def load_replace(spark: SparkSession, df: DataFrame, name: str, db: str = "tripflow") -> DataFrame:
     """Replace ``db.name`` with a batch whose column names are lower-cased."""
     return store_table(spark, lower_case_columns(df), name, db)
@@ -228,7 +229,7 @@ def load_append_evolve(spark: SparkSession, df: DataFrame, name: str, db: str =
 
 
 def load_merge(spark: SparkSession, df: DataFrame, name: str, primary_key: str,
-               order_by: Sequence[str] | None = None, db: str = "tripflow") -> DataFrame:
+               order_by: Sequence[str] | None = None, db: str = "tripflow", start_empty: bool = False) -> DataFrame:
     """Upsert a batch on ``primary_key``: incoming rows replace whole stored rows.
 
     Stored rows whose key arrives are dropped (anti-join) and the batch is
@@ -236,6 +237,7 @@ def load_merge(spark: SparkSession, df: DataFrame, name: str, primary_key: str,
     batch needs ``order_by`` (the greatest row wins, nulls lowest); without
     it the load fails rather than pick one. The merged table is written as a
     new version and then repointed, so readers see the old or the new table.
+    ``start_empty`` leaves out what is stored, as if the table were empty.
     """
     from tripflow.operators.dedupe import dedupe_by_key
 
@@ -249,7 +251,7 @@ def load_merge(spark: SparkSession, df: DataFrame, name: str, primary_key: str,
     else:
         desc = [F.col(c.lower()).desc_nulls_last() for c in order_by if c.lower() in batch.columns]
         batch = dedupe_by_key(batch, [key], sort_exprs=desc)
-    if not table_exists(spark, full):
+    if start_empty or not table_exists(spark, full):
         return store_table(spark, batch, name, db)
     stored = spark.table(full)
     kept = stored.join(batch.select(key), key, "left_anti")

@@ -10,12 +10,9 @@ timestamp, timestampType):
   the Kafka connector on the classpath and a reachable broker.
 
 Publishing assigns each message a partition from its key (equal keys land
-in one partition) and offsets that increase within a partition and
-continue after what the topic already holds. Offsets are computed
-distributedly: each partition's messages are split into hash blocks, the
-small table of block sizes gives each block its first offset, and the task
-holding a block numbers its rows. A hot key therefore does not force its
-partition into one task.
+in one partition) and an offset from its place in the frame, after all that
+the topic already holds. Offsets increase within a partition but have gaps, so
+they need no shuffle and a hot key doesn't hold up the write.
 """
 
 from __future__ import annotations
@@ -23,11 +20,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +104,8 @@ def _offsets_path(transport: FileTopic) -> str:
     return f"{transport.folder.rstrip('/')}/{OFFSETS_DIR}"
 
 
-def _next_offsets(spark: SparkSession, transport: FileTopic, topic: str) -> dict[int, int]:
-    """Next free offset per partition: from the topic's high-water file, else one scan of the topic.
+def _next_offset(spark: SparkSession, transport: FileTopic, topic: str) -> int:
+    """The topic's next free offset: from its high-water file, else one scan of the topic.
 
     Names starting with '_' are invisible to Spark's file listing, so the
     high-water files never appear as messages.
@@ -119,84 +113,38 @@ def _next_offsets(spark: SparkSession, transport: FileTopic, topic: str) -> dict
     marks = _offsets_path(transport)
     files = sorted(f for f in fs.list_names(spark, marks) if f.startswith(f"{topic}-") and f.endswith(".json"))
     if files:
-        return {int(k): v for k, v in json.loads(fs.read_text(spark, f"{marks}/{files[-1]}")).items()}
+        return json.loads(fs.read_text(spark, f"{marks}/{files[-1]}"))["next_offset"]
     if not any(n.endswith(".parquet") for n in fs.list_names(spark, transport.folder)):
-        return {}
-    existing = read_topic(spark, transport, topic).groupBy("partition").agg(F.max("offset").alias("m")).collect()
-    return {r.partition: r.m + 1 for r in existing}
-
-
-def _save_next_offsets(spark: SparkSession, transport: FileTopic, topic: str, nxt: dict[int, int],
-                       stamp: str) -> None:
-    payload = json.dumps({str(k): int(v) for k, v in nxt.items()})
-    fs.write_text(spark, f"{_offsets_path(transport)}/{topic}-{stamp}.json", payload)
-
-
-def block_starts(counts: dict[tuple[int, int], int], start: dict[int, int]) -> tuple[dict, dict[int, int]]:
-    """First offset of each (partition, block), blocks taken in order; and the next free offsets."""
-    firsts: dict[tuple[int, int], int] = {}
-    nxt = dict(start)
-    for p, b in sorted(counts):
-        base = nxt.get(p, 0)
-        firsts[(p, b)] = base
-        nxt[p] = base + counts[(p, b)]
-    return firsts, nxt
+        return 0
+    last = read_topic(spark, transport, topic).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic: str, transport: FileTopic | KafkaTopic,
-            partitions: int = 4, blocks: int = 16) -> dict[str, float]:
-    """Publish (key, value) messages to ``topic``; a re-run appends.
-
-    Rows of a partition are split into ``blocks`` blocks by a hash of the
-    whole message, so a hot key's partition is numbered by many tasks; the
-    offsets table sent to the driver has at most partitions x blocks rows.
-    One publisher per topic at a time.
+            partitions: int = 4) -> dict[str, float]:
+    """Publish (key, value) messages to ``topic``; a re-run appends. One publisher per topic at a time.
 
     Returns the number of messages and the rate in messages per second,
     measured from start until the data is durably written (flushed).
     """
     configure(spark)
     started = time.perf_counter()
+    rows = _as_bytes(messages)
     if isinstance(transport, KafkaTopic):
-        out = _as_bytes(messages).withColumn("topic", F.lit(topic))
-        (out.write.format("kafka").option("kafka.bootstrap.servers", transport.bootstrap_servers)
-         .options(**transport.options).save())
-        n = out.count()
+        (rows.withColumn("topic", F.lit(topic)).write.format("kafka")
+         .option("kafka.bootstrap.servers", transport.bootstrap_servers).options(**transport.options).save())
+        n = rows.count()
     else:
-        staged_path = fresh_path(spark, "publish-staging")
-        keyed = (_as_bytes(messages)
-                 .withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
-                 .withColumn("block", F.pmod(F.xxhash64("key", "value"), F.lit(blocks)).cast("int")))
-        keyed.write.parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        counted = staged.groupBy("partition", "block").count().collect()
-        counts = {(r.partition, r.block): r["count"] for r in counted}
-        firsts, nxt = block_starts(counts, _next_offsets(spark, transport, topic))
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            running: dict[tuple[int, int], int] = {}
-            for rb in batches:
-                part = rb.column("partition").to_numpy(zero_copy_only=False).astype(np.int64)
-                block = rb.column("block").to_numpy(zero_copy_only=False).astype(np.int64)
-                offsets = np.zeros(len(part), dtype=np.int64)
-                for p, b in set(zip(part.tolist(), block.tolist())):
-                    sel = (part == p) & (block == b)
-                    done = running.get((p, b), 0)
-                    offsets[sel] = firsts[(p, b)] + done + np.arange(sel.sum())
-                    running[(p, b)] = done + int(sel.sum())
-                yield pa.RecordBatch.from_arrays([rb.column("key"), rb.column("value"), rb.column("partition"),
-                                                  pa.array(offsets)], names=["key", "value", "partition", "offset"])
-
-        # Each (partition, block) goes to exactly one task, which numbers its rows from the block's start.
-        grouped = staged.repartition(max(1, min(partitions * blocks, 2000)), "partition", "block")
-        numbered = grouped.mapInArrow(assign, "key binary, value binary, partition int, offset bigint")
-        out = numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-                              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+        first = _next_offset(spark, transport, topic)
         batch_dir = fresh_path(spark, "publish-batch")
-        out.write.parquet(batch_dir)
+        rows.select("key", "value", F.lit(topic).alias("topic"),
+                    F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
+                    (F.lit(first) + F.monotonically_increasing_id()).alias("offset"),
+                    F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).write.parquet(batch_dir)
+        n, last = spark.read.schema(ENVELOPE).parquet(batch_dir).agg(F.count(F.lit(1)), F.max("offset")).first()
         stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         fs.move_files(spark, batch_dir, transport.folder, stamp)
-        _save_next_offsets(spark, transport, topic, nxt, stamp)
-        n = sum(counts.values())
+        fs.write_text(spark, f"{_offsets_path(transport)}/{topic}-{stamp}.json",
+                      json.dumps({"next_offset": first if last is None else last + 1}))
     elapsed = time.perf_counter() - started
     return {"messages": float(n), "seconds": elapsed, "messages_per_second": n / elapsed if elapsed else 0.0}

@@ -161,21 +161,37 @@ def short_ride_stream(spark: SparkSession, transport: FileTopic | KafkaTopic, to
     return decode_short_json(messages, keep=("partition", "offset", "timestamp"))
 
 
+def run_keyed_vendor_counter(spark: SparkSession, transport: FileTopic | KafkaTopic, table: ChangelogTable,
+                             checkpoint: str, max_files_per_trigger: int | None = None):
+    """Counter per vendorId; each batch emits only changed counters.
+
+    Started again with the same table and checkpoint, it counts on from where it stopped.
+    """
+    rides = short_ride_stream(spark, transport, max_files_per_trigger=max_files_per_trigger)
+    counts = rides.groupBy("vendorId").agg(F.count(F.lit(1)).alias("rides"))
+    return run_until_drained(counts, "update", checkpoint, changelog_sink(table))
+
+
 def stream_keyed_vendor_counter_job(spark: SparkSession, root: str) -> DataFrame:
-    """Counter per vendorId, re-keyed by vendor; each batch emits only changed counters."""
+    """Ride counter per vendorId over the short JSON topic."""
     table = ChangelogTable(spark, fresh_path(spark, "keyed-counter"), ["vendorId"])
-    counts = short_ride_stream(spark, stored_topic(root)).groupBy("vendorId").agg(F.count(F.lit(1)).alias("rides"))
-    run_until_drained(counts, "update", new_checkpoint(spark, "keyed-counter"), changelog_sink(table))
+    run_keyed_vendor_counter(spark, stored_topic(root), table, new_checkpoint(spark, "keyed-counter"))
     return table.read()
 
 
-def stream_tumbling_expiring_counts_job(spark: SparkSession, root: str, length: str = "1 minute",
-                                        expires: str = "1 hour") -> DataFrame:
+def run_tumbling_expiring_counts(spark: SparkSession, transport: FileTopic | KafkaTopic, table: ChangelogTable,
+                                 checkpoint: str, length: str = "1 minute", expires: str = "1 hour",
+                                 max_files_per_trigger: int | None = None):
+    """Rides per vendorId in windows of message time whose state expires; can be restarted."""
+    rides = short_ride_stream(spark, transport, max_files_per_trigger=max_files_per_trigger)
+    counts = windowed_counts(rides, "timestamp", "vendorId", length, watermark=expires)
+    return run_until_drained(counts, "update", checkpoint, changelog_sink(table))
+
+
+def stream_tumbling_expiring_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rides per vendorId in one-minute windows of message time; window state expires after an hour."""
     table = ChangelogTable(spark, fresh_path(spark, "tumbling"), [*WINDOW_KEYS, "vendorId"])
-    counts = windowed_counts(short_ride_stream(spark, stored_topic(root)), "timestamp", "vendorId", length,
-                             watermark=expires)
-    run_until_drained(counts, "update", new_checkpoint(spark, "tumbling"), changelog_sink(table))
+    run_tumbling_expiring_counts(spark, stored_topic(root), table, new_checkpoint(spark, "tumbling"))
     return table.read()
 
 
@@ -206,12 +222,11 @@ def branch_by_amount(messages: DataFrame, high: str, low: str, threshold: float
     return kept.select("key", "value", route.alias("out_topic"), "partition", "offset")
 
 
-def stream_branch_by_amount_job(spark: SparkSession, root: str, high: str = "rides_high",
-                                low: str = "rides_low") -> DataFrame:
-    """Forward trips_short messages to two topics from one query; returns the routing log."""
-    out = FileTopic(fresh_path(spark, "topic-branches"))
-    log = AppendLog(spark, fresh_path(spark, "branch-log"))
-    routed = branch_by_amount(read_topic_stream(spark, stored_topic(root), "trips_short"), high, low)
+def run_branch_by_amount(spark: SparkSession, source: FileTopic | KafkaTopic, out: FileTopic | KafkaTopic,
+                         log: AppendLog, checkpoint: str, high: str = "rides_high", low: str = "rides_low",
+                         max_files_per_trigger: int | None = None):
+    """Forward trips_short messages to two topics from one query, logging where each went; can be restarted."""
+    routed = branch_by_amount(read_topic_stream(spark, source, "trips_short", max_files_per_trigger), high, low)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -225,7 +240,14 @@ def stream_branch_by_amount_job(spark: SparkSession, root: str, high: str = "rid
         finally:
             batch.unpersist()
 
-    run_until_drained(routed, "append", new_checkpoint(spark, "branch"), sink)
+    return run_until_drained(routed, "append", checkpoint, sink)
+
+
+def stream_branch_by_amount_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forward trips_short messages to two topics by amount; returns the routing log."""
+    log = AppendLog(spark, fresh_path(spark, "branch-log"))
+    run_branch_by_amount(spark, stored_topic(root), FileTopic(fresh_path(spark, "topic-branches")), log,
+                         new_checkpoint(spark, "branch"))
     return log.read()
 
 
@@ -253,6 +275,30 @@ def peek_one(batch: DataFrame, batch_id: int) -> DataFrame:
                                         *[c for c in first.columns])
 
 
+def printing_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+    """Print each micro-batch whole, with full values; ``table`` keeps what was printed last.
+
+    Meant for results that a person can read: every row passes through the driver.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if table.committed(batch_id):
+            drain(batch)
+            return
+        table.write(batch_id, batch)
+        printed = table.read(batch_id)
+        printed.show(max(1, printed.count()), truncate=False)
+    return run
+
+
+def stream_console_preview_job(spark: SparkSession, root: str, processing_time: str = "5 seconds") -> DataFrame:
+    """Print the running ride counts per vendor at a fixed interval; returns the last table printed."""
+    table = VersionedTable(spark, fresh_path(spark, "preview"), keep=KEEP_VERSIONS)
+    counts = vendor_counts(ride_stream(spark, stored_topic(root))).withColumnRenamed("rides", "count")
+    run_until_drained(counts, "complete", new_checkpoint(spark, "preview"), printing_sink(table),
+                      processing_time=processing_time)
+    return table.read()
+
+
 def stream_batch_peek_job(spark: SparkSession, root: str,
                           fn: Callable[[DataFrame, int], DataFrame] = peek_one) -> DataFrame:
     """Call ``fn`` on every micro-batch of decoded rides; its outputs are collected in a table."""
@@ -281,8 +327,3 @@ def topic_read_earliest_job(spark: SparkSession, root: str, topic: str = "trips_
     query = start(stream, "append", new_checkpoint(spark, "topic-copy"), fmt="parquet", path=out)
     query.awaitTermination()
     return spark.read.parquet(out)
-
-
-def count_topic(spark: SparkSession, transport: FileTopic, topic: str) -> int:
-    return read_topic(spark, transport, topic).count()
-

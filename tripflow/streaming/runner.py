@@ -46,9 +46,11 @@ def start(df: DataFrame, output_mode: str, checkpoint: str, sink: Callable[[Data
 
 def run_until_drained(df: DataFrame, output_mode: str, checkpoint: str,
                       sink: Callable[[DataFrame, int], None] | None = None, state_partitions: int | None = None,
-                      **kwargs) -> StreamingQuery:
+                      processing_time: str | None = None, **kwargs) -> StreamingQuery:
     """Run ``df`` over everything available now, in as many micro-batches as it takes, then stop.
 
+    With ``processing_time`` the micro-batches start at that interval.
+
     ``state_partitions`` sizes the state of a new stateful query (default:
     the cluster's default parallelism, one state partition per core). A
     query restarted from a checkpoint keeps the number it started with.
@@ -58,7 +60,11 @@ def run_until_drained(df: DataFrame, output_mode: str, checkpoint: str,
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
-        query = start(df, output_mode, checkpoint, sink, available_now=True, **kwargs)
+        query = start(df, output_mode, checkpoint, sink, available_now=processing_time is None,
+                      processing_time=processing_time, **kwargs)
+        if processing_time:
+            query.processAllAvailable()
+            query.stop()
         query.awaitTermination()
     finally:
         spark.conf.set(key, previous)
@@ -69,13 +75,3 @@ def run_until_drained(df: DataFrame, output_mode: str, checkpoint: str,
 
 def new_checkpoint(spark: SparkSession, name: str) -> str:
     return fresh_path(spark, f"checkpoint-{name}")
-
-
-def console(df: DataFrame, output_mode: str = "append", processing_time: str = "5 seconds",
-            checkpoint: str | None = None) -> StreamingQuery:
-    """Print a stream's results untruncated on a fixed processing-time trigger (for watching a job)."""
-    writer = (df.writeStream.outputMode(output_mode).format("console").option("truncate", "false")
-              .trigger(processingTime=processing_time))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()

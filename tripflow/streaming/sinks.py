@@ -12,8 +12,6 @@ commit their state.
   (update mode); only the changes are written, readers take the newest row
   per key, and periodic snapshots keep reads short.
 * ``AppendLog``: rows appended per batch (append mode logs).
-* ``merge_sink``: update mode for small results, rewriting the merged table
-  as a new version per batch.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,10 +80,6 @@ class VersionedTable:
         earlier = [b for b in self._versions() if b < batch_id]
         return self.read(max(earlier)) if earlier else None
 
-    def read_or_empty(self, schema: T.StructType) -> DataFrame:
-        got = self.read()
-        return got if got is not None else self.spark.createDataFrame([], schema)
-
     def write(self, batch_id: int, df: DataFrame) -> None:
         """Write ``df`` as the version of ``batch_id`` (unless already committed)."""
         if self.committed(batch_id):
@@ -119,25 +112,6 @@ def replace_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     return run
 
 
-def null_safe_anti(prev: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``prev`` whose key is not in ``changed`` (null keys compare equal)."""
-    renamed = changed.select(*[changed[k].alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
-    cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(renamed[f"__k{i}"]) for i, k in enumerate(keys)])
-    return prev.join(renamed, cond, "left_anti")
-
-
-def merge_sink(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: changed rows replace same-key rows of the previous version."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            drain(batch)
-            return
-        prev = table.read_before(batch_id)
-        merged = batch if prev is None else null_safe_anti(prev, batch, keys).unionByName(batch)
-        table.write(batch_id, merged)
-    return run
-
-
 class ChangelogTable:
     """An update-mode result kept as per-batch changes plus periodic snapshots.
 
@@ -182,9 +156,9 @@ class ChangelogTable:
         changes = self._entries("c")
         if batch_id is not None:
             changes = {b: p for b, p in changes.items() if b <= batch_id}
-        if not changes:
+        snaps = {b: p for b, p in self._entries("s").items() if batch_id is None or b <= batch_id}
+        if not changes and not snaps:
             return None
-        snaps = {b: p for b, p in self._entries("s").items() if b in changes}
         base = max(snaps) if snaps else -1
         paths = ([snaps[base]] if snaps else []) + [p for b, p in sorted(changes.items()) if b > base]
         rows = self.spark.read.parquet(*paths)
@@ -204,7 +178,8 @@ class ChangelogTable:
     def _compact(self, batch_id: int) -> None:
         """Write the resolved table at ``batch_id``; drop this run's folders it makes unnecessary.
 
-        Reads as of a batch stay possible for the last ``compact_every`` batches.
+        The snapshot before this one stays, so reads as of a batch are possible
+        for the last ``compact_every`` batches and running readers keep their files.
         """
         resolved = self.read(batch_id)
         path = f"{self.folder}/s-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
@@ -212,9 +187,8 @@ class ChangelogTable:
         for old in list(self._written):
             name = old.rsplit("/", 1)[-1]
             written_at = int(name[2:22])
-            stale = (name.startswith("s-") and written_at < batch_id) or \
-                (name.startswith("c-") and written_at <= batch_id - self.compact_every)
-            if stale:
+            oldest = batch_id - self.compact_every
+            if written_at < oldest or (name.startswith("c-") and written_at == oldest):
                 self._fs.delete(self._Path(old), True)
                 self._written.remove(old)
         self._written.append(path)

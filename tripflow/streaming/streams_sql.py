@@ -31,6 +31,9 @@ FROM ride_messages WHERE topic = 'trips_text' AND value IS NOT NULL"""
 STREAM_VENDOR_COUNTS_SQL = f"""
 SELECT vendor_id, COUNT(*) AS rides FROM ({DECODE_DELIMITED_RIDES_SQL}) GROUP BY 1"""
 
+STREAM_CONSOLE_PREVIEW_SQL = f"""
+SELECT vendor_id, COUNT(*) AS count FROM ({DECODE_DELIMITED_RIDES_SQL}) GROUP BY 1"""
+
 STREAM_DISTINCT_VENDORS_SQL = f"""
 SELECT DISTINCT vendor_id FROM ({DECODE_DELIMITED_RIDES_SQL})"""
 
