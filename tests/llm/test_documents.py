@@ -5,9 +5,11 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -199,3 +201,18 @@ def test_language_model_prefers_common_wording(spark, empty):
     got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(got) == 7 and got[0].score > got[9].score and got[10].score is None and got[10].n_words == 0
     assert language_model.score_documents(empty).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [1, 50, 20_000])
+def test_language_model_matches_a_plain_count(docs, rows, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", frequent)
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")) for r in rows]
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    total = sum(words.values())
+    def plain(text):
+        own = Counter(zip([None, *text], text))
+        return sum(n * math.log(pairs[p] / words.get(p[0], total) if pairs[p] > n else 0.4 * words[p[1]] / total) for p, n in own.items())
+    got = language_model.score_documents(docs).collect()
+    assert sorted(r.n_words for r in got) == sorted(map(len, texts))
+    assert sorted(r.log_score for r in got) == pytest.approx(sorted(map(plain, texts)))

@@ -6,6 +6,9 @@ pairs, dealt out by the pair's hash, joined there with the pair's count over
 all documents, and summed for each document. Each pair of a document crosses
 the network once.
 
+Some pairs stand in a large part of all documents. Their counts are found
+first and sent to all workers, so their rows needn't meet in one task.
+
 A pair only counts if another document has it too; otherwise the score backs
 off to the word alone, so a document does not vouch for itself.
 """
@@ -26,8 +29,11 @@ from tripflow.llm.frames import corpus_table, stored
 
 #: Most words that the model tells apart: about 5 MB on each worker.
 VOCABULARY = 250_000
+#: A pair is frequent if it makes at least one in so many pairs, so there are never more frequent pairs than this.
+FREQUENT_PAIRS = 20_000
 BACKOFF = 0.4
 _ID_BITS = 20
+_WORD = (1 << _ID_BITS) - 1
 _FLUSH = 1_000_000
 
 
@@ -68,8 +74,10 @@ class WordIds(dict):
 
 
 def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The vocabulary (sorted hashes), its counts followed by that of all other words, and the number of all words.
+    """The vocabulary (sorted hashes), its counts and the number of all words.
 
+    Behind the vocabulary's counts stand those of all other words together and
+    of the start mark, which is taken to be as frequent as all words.
     Takes all words from the lowest count on that leaves at most ``most``.
     """
     by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn(
@@ -79,27 +87,52 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     kept = counts.where(F.col("n") >= least).toArrow() if least is not None else counts.limit(0).toArrow()
     words, n = kept.column("word").to_numpy(), kept.column("n").to_numpy()
     order = np.argsort(words)
-    return words[order], np.append(n[order], total - n.sum()), total
+    return words[order], np.append(n[order], [total - n.sum(), total]), total
+
+
+def text_pairs(text: str | None, ids: WordIds) -> np.ndarray:
+    """A number for each word of a text and the one before it; the first word follows a start mark."""
+    words = text_words(text)
+    row = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+    return np.append(len(ids.known) + 1, row[:-1]) << _ID_BITS | row if len(row) else row
+
 
+def frequent_pairs(docs: DataFrame, model: Broadcast, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs, sorted, that make at least one in ``most`` of all pairs, and their counts.
 
-def word_pairs(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """(doc_key, pair, n): each document's distinct word pairs; the first word follows a start mark."""
+    Only pairs of two words that are as frequent themselves need counting.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, counts, total = model.value
+        ids, often = WordIds(vocabulary), counts >= total / most
+        for batch in batches:
+            found = np.concatenate([np.empty(0, np.int64), *(text_pairs(t.as_py(), ids) for t in batch.column("text"))])
+            pairs, n = np.unique(found[often[found >> _ID_BITS] & often[found & _WORD]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
+    sums = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = sums.where(F.col("n") >= model.value[2] / most).toArrow()
+    pairs, n = found.column("pair").to_numpy(), found.column("n").to_numpy()
+    order = np.argsort(pairs)
+    return pairs[order], n[order]
+
+
+def word_pairs(docs: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
+    """(doc_key, pair, n, known): each document's distinct word pairs; ``known`` is a frequent pair's count, else 0."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = model.value[0]
-        ids, start = WordIds(vocabulary), len(vocabulary) + 1
+        ids = WordIds(model.value[0])
+        often, counts = (np.append(x, -1) for x in frequent.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                batch, found = whole.slice(at, 500), []
-                for text in batch.column("text"):
-                    words = text_words(text.as_py())
-                    row = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-                    found.append(np.unique(np.append(start, row[:-1]) << _ID_BITS | row if len(row) else row, return_counts=True))
+                batch = whole.slice(at, 500)
+                found = [np.unique(text_pairs(t.as_py(), ids), return_counts=True) for t in batch.column("text")]
                 sizes = [len(p) for p, _ in found]
+                pair, n = (np.concatenate(x) for x in zip(*found))
+                place = np.searchsorted(often[:-1], pair)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_key").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                     pa.array(np.concatenate([p for p, _ in found])), pa.array(np.concatenate([n for _, n in found]), pa.int32())],
-                    ["doc_key", "pair", "n"])
-    return docs.select("doc_key", "text").mapInArrow(pairs, "doc_key long, pair long, n int")
+                    [batch.column("doc_key").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(pair),
+                     pa.array(n, pa.int32()), pa.array(np.where(often[place] == pair, counts[place], 0), pa.int64())],
+                    ["doc_key", "pair", "n", "known"])
+    return docs.select("doc_key", "text").mapInArrow(pairs, "doc_key long, pair long, n int, known long")
 
 
 def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
@@ -113,17 +146,17 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: floa
         raise ValueError("the vocabulary is too large")
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     model = docs.sparkSession.sparkContext.broadcast(frequent_words(stored(word_counts(docs), "words"), vocabulary))
-    counted = word_pairs(docs, model).withColumn("total", F.sum("n").over(Window.partitionBy("pair")))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, model, FREQUENT_PAIRS))
+    # rows of a frequent pair are spread by document
+    same = Window.partitionBy("pair", F.when(F.col("known") > 0, F.col("doc_key")).otherwise(0))
+    counted = word_pairs(docs, model, frequent).withColumn("total", F.greatest("known", F.sum("n").over(same)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts, total = model.value
-        # behind the unknown word stands the start mark, whose count is not needed exactly: every pair with it has its own
         logs = np.log(np.maximum(counts, 1))
         for batch in batches:
             doc, pair, n, seen = (batch.column(c).to_numpy() for c in ("doc_key", "pair", "n", "total"))
-            before, word = pair >> _ID_BITS, pair & (1 << _ID_BITS) - 1
-            context = np.where(before < len(logs), logs[np.minimum(before, len(logs) - 1)], np.log(max(total, 1)))
-            each = np.where(seen > n, np.log(seen) - context, np.log(backoff) + logs[word] - np.log(max(total, 1)))
+            each = np.where(seen > n, np.log(seen) - logs[pair >> _ID_BITS], np.log(backoff) + logs[pair & _WORD] - np.log(max(total, 1)))
             docs, row = np.unique(doc, return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.bincount(row, n * each, len(docs))),
                                               pa.array(np.bincount(row, n, len(docs)).astype(np.int64))], ["doc_key", "log_score", "n_words"])
