@@ -147,9 +147,10 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: floa
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     model = docs.sparkSession.sparkContext.broadcast(frequent_words(stored(word_counts(docs), "words"), vocabulary))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, model, FREQUENT_PAIRS))
-    # rows of a frequent pair are spread by document
-    same = Window.partitionBy("pair", F.when(F.col("known") > 0, F.col("doc_key")).otherwise(0))
-    counted = word_pairs(docs, model, frequent).withColumn("total", F.greatest("known", F.sum("n").over(same)))
+    # rows of frequent pairs are spread by document, below all pairs; one number as the key sorts fastest
+    is_known = F.col("known") > 0
+    same = Window.partitionBy(F.when(is_known, F.col("doc_key").bitwiseOR(F.lit(-1 << 63))).otherwise(F.col("pair")))
+    counted = word_pairs(docs, model, frequent).withColumn("total", F.when(is_known, F.col("known")).otherwise(F.sum("n").over(same)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts, total = model.value
