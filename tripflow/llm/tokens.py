@@ -21,12 +21,14 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A word with the blank before it, or white space up to there.
 PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: What byte-level vocabularies write for the blank before a word.
+BLANK = "\u0120"
 #: A worker keeps the ids of so many pieces (about 200 bytes each); further ones are tokenised each time.
 KEPT_PIECES = 1_500_000
 
 
 class PieceIds(dict):
-    """piece -> its ids as little-endian unsigned 32-bit integers."""
+    """piece -> its ids as little-endian unsigned 32-bit integers, by a byte-level BPE tokenizer."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -34,11 +36,18 @@ class PieceIds(dict):
         self.tokenizer.encode_special_tokens = True
         first, later = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " a"))
         self.drops_blanks = first == later
+        self.lowers = first == self.tokenizer.encode("A", add_special_tokens=False).ids
+        self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
         if len(piece) > 2 and piece[-1] in ",." and piece[-2].lower().isalpha():
             # letters never merge with punctuation (lower-casing turns some into a letter and a mark)
             ids = self[piece[:-1]] + self[piece[-1]]
+        elif piece.isascii() and (word := piece.removeprefix(" ")).isalpha():
+            # plain letters are one word to every tokenizer, so its merges alone decide: a third of a full call's cost
+            mark = "" if self.drops_blanks or word == piece else BLANK
+            found = self.model.tokenize(mark + (word.lower() if self.lowers else word))
+            ids = np.array([t.id for t in found], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < KEPT_PIECES:
