@@ -104,8 +104,8 @@ def _records(files: DataFrame, read, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 for record in read(path.as_py(), content.as_py()):
-                    rows.append(record)
-                    size += len(record["payload"]) + 1000
+                    rows.append({k: record[k] for k in columns})
+                    size += len(record["payload"]) * ("payload" in columns) + 1000
                     if size > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
@@ -113,15 +113,19 @@ def _records(files: DataFrame, read, columns: dict[str, str]) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, ", ".join(f"{k} {v}" for k, v in columns.items()))
 
 
-def read_arc(files: DataFrame) -> DataFrame:
-    """Records of ARC files given as (path, content), as Spark's ``binaryFile`` source returns them."""
-    return _records(files, arc_records, _RECORD)
+def read_arc(files: DataFrame, payloads: bool = True) -> DataFrame:
+    """Records of ARC files given as (path, content), as Spark's ``binaryFile`` source returns them.
+
+    Without ``payloads`` only their sizes and digests leave the workers.
+    """
+    return _records(files, arc_records, {k: v for k, v in _RECORD.items() if payloads or k != "payload"})
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the WARC files in a folder."""
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """Records of the WARC files in a folder, with or without their payloads."""
     columns = {k: _RECORD.get(k, "string") for k in
-               ("record_id", "type", "refers_to", "header", "payload", "payload_bytes", "payload_digest")}
+               ("record_id", "type", "refers_to", "header", "payload", "payload_bytes", "payload_digest")
+               if payloads or k != "payload"}
     return _records(spark.read.format("binaryFile").load(path), warc_records, columns)
 
 
@@ -161,8 +165,9 @@ def convert_archives(files: DataFrame, path: str, prefer: Column, min_revisit: i
     """
     records = read_arc(files)
     large = (F.col("type") == "response") & (F.col("payload_bytes") >= min_revisit)
+    described = read_arc(files, payloads=False)
     original = F.max(F.struct(prefer.alias("rank"), "record_id", "url", "date")).alias("original")
-    repeated = (records.where(large).groupBy("payload_digest").agg(original, F.count("*").alias("n"))
+    repeated = (described.where(large).groupBy("payload_digest").agg(original, F.count("*").alias("n"))
                 .where("n > 1").select(F.col("payload_digest").alias("digest"), "original"))
     joined = records.join(repeated, large & (F.col("payload_digest") == F.col("digest")), "left")
     marked = joined.withColumn("original", F.when(F.col("original.record_id") != F.col("record_id"), F.col("original")))
