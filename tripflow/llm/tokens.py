@@ -24,7 +24,7 @@ PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: What byte-level vocabularies write for the blank before a word.
 BLANK = "\u0120"
 #: A worker keeps the ids of so many pieces (about 200 bytes each); further ones are tokenised each time.
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 300_000
 
 
 class PieceIds(dict):
