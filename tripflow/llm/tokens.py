@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -21,10 +22,12 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A word with the blank before it, or white space up to there.
 PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: What byte-level vocabularies write for the blank before a word.
-BLANK = "\u0120"
+#: Behind the last letter of the Latin blocks.
+LATIN_END = "\u0250"
+#: Byte-level vocabularies spell bytes that are no visible Latin-1 characters with the code points from 256 on.
+BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 #: A worker keeps the ids of so many pieces (about 200 bytes each); further ones are tokenised each time.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 
 
 class PieceIds(dict):
@@ -43,11 +46,11 @@ class PieceIds(dict):
         if len(piece) > 2 and piece[-1] in ",." and piece[-2].lower().isalpha():
             # letters never merge with punctuation (lower-casing turns some into a letter and a mark)
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and (word := piece.removeprefix(" ")).isalpha():
-            # plain letters are one word to every tokenizer, so its merges alone decide: a third of a full call's cost
-            mark = "" if self.drops_blanks or word == piece else BLANK
-            found = self.model.tokenize(mark + (word.lower() if self.lowers else word))
-            ids = np.array([t.id for t in found], "<u4").tobytes()
+        elif (word := piece.removeprefix(" ").lower() if self.lowers else piece.removeprefix(" ")).isalpha() and max(word) < LATIN_END:
+            # Latin letters are one word to every tokenizer, so its merges alone decide: a third of a full call's cost
+            blank = " " if len(piece) > len(word) and not self.drops_blanks else ""
+            spelt = (blank + word).encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < KEPT_PIECES:
