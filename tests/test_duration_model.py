@@ -27,5 +27,12 @@ def test_model_beats_route_median_baseline(spark, tmp_path):
 
 def test_training_uses_only_earlier_months(spark, small_root):
     yellow = read_table(spark, small_root, "yellow_trips")
-    train = filter_time_range(D.usable_trips(yellow), D.PICKUP, "2023-10-01", "2024-02-29")
-    assert train.where(F.col(D.PICKUP) >= F.lit("2024-03-01").cast("timestamp")).count() == 0
+    # made up for the test: trips of the scored month take ten minutes longer, which the model can't know
+    later = F.col(D.PICKUP) >= F.lit("2024-03-01").cast("timestamp")
+    slower = yellow.withColumn(D.DROPOFF, F.when(later, F.col(D.DROPOFF) + F.expr("interval 10 minutes")).otherwise(F.col(D.DROPOFF)))
+    before, after = ({(r[D.PICKUP], r.PULocationID, r.DOLocationID, r.trip_distance): r for r in
+                      D.train_and_predict(spark, y).collect()} for y in (yellow, slower))
+    both = before.keys() & after.keys()
+    assert len(both) > 100
+    assert any(before[k].actual_seconds != after[k].actual_seconds for k in both)
+    assert all(abs(before[k].predicted_seconds - after[k].predicted_seconds) < 1e-6 for k in both)

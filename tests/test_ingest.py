@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, spark_rows
 from tripflow.plans import ingest as I
@@ -85,11 +84,13 @@ def test_rename_absent_column_leaves_table(spark):
     assert spark.table("tripflow.renames").columns == ["x", "y"]
 
 
-def test_clean_export_refuses_bad_rows(spark, small_root, tmp_path):
-    green = read_table(spark, small_root, "green_trips").withColumn("passenger_count", F.lit(None).cast("int"))
+def test_clean_export_writes_nothing_without_a_required_column(spark, small_root, tmp_path):
+    from tripflow.operators.quality import CheckFailed
     from tripflow.sources.jdbc import embedded_url
-    written, report = I.clean_and_export(spark, green, [(2023, 10)], embedded_url("t"), "T.X", str(tmp_path / "p"))
-    assert report["rows_kept"] == 0
+    green = read_table(spark, small_root, "green_trips").drop("VendorID")
+    with pytest.raises(CheckFailed, match="vendor_id"):
+        I.clean_and_export(spark, green, [(2023, 10)], embedded_url("t"), "T.X", str(tmp_path / "p"))
+    assert not os.path.exists(tmp_path / "p")
 
 
 def test_clean_export_database_matches_files(spark, small_root, tmp_path):

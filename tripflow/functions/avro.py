@@ -72,14 +72,14 @@ def decode_records(values: pa.Array, kinds: Sequence[str], schema_id: int) -> tu
     n = len(values)
     width = 5 + sum(_MAX_VARINT if k == "int" else 4 for k in kinds)
     padded = np.zeros((n, width + 1), dtype=np.uint8)
-    lengths = np.zeros(n, dtype=np.int64)
-    valid = np.ones(n, dtype=bool)
-    for i, v in enumerate(values.to_pylist()):
-        if v is None or len(v) > width:
-            valid[i] = False
-            continue
-        lengths[i] = len(v)
-        padded[i, :len(v)] = np.frombuffer(v, dtype=np.uint8)
+    _, ends, data = values.cast(pa.binary()).buffers()
+    edges = np.frombuffer(ends or b"", dtype=np.int32)[values.offset:values.offset + n + 1].astype(np.int64)
+    sizes = edges[1:] - edges[:-1]
+    valid = values.is_valid().to_numpy(zero_copy_only=False) & (sizes <= width)
+    lengths = np.where(valid, sizes, 0)
+    place = np.arange(width + 1)[None, :]
+    inside = place < lengths[:, None]
+    padded[inside] = np.frombuffer(data or b"", dtype=np.uint8)[(edges[:n, None] + place)[inside]]
     head = np.frombuffer(b"\x00" + int(schema_id).to_bytes(4, "big"), dtype=np.uint8)
     valid &= lengths >= 5
     valid &= (padded[:, :5] == head[None, :]).all(axis=1)

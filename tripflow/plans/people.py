@@ -1,9 +1,9 @@
 """Loading person records in batches: replace, append with schema growth, merge.
 
 A batch is the rows sharing one ``batch_id`` (not stored). A column null on
-every row of a batch is absent from that batch. Which columns each batch
-carries is found in one aggregate over all batches (one small row per
-batch), not by scanning batch after batch.
+every row of a batch is absent from that batch. Which batch first brings a
+column is found in one aggregate over all batches, not by scanning batch
+after batch.
 """
 
 from __future__ import annotations
@@ -31,21 +31,34 @@ def batch(people: DataFrame, batch_id: int, columns: Sequence[str], batch_col: s
     return people.where(F.col(batch_col) == batch_id).select(*columns)
 
 
+def columns_by_arrival(people: DataFrame, batch_col: str = "batch_id") -> tuple[int, dict[str, int]]:
+    """The first batch id, and the batch in which each column first has a value, in that order.
+
+    One aggregate with one row, whatever the number of batches. Columns that
+    are null throughout are left out.
+    """
+    data_cols = [c for c in people.columns if c != batch_col]
+    seen = people.agg(F.min(batch_col).alias("first"), F.struct(
+        *[F.min(F.when(F.col(c).isNotNull(), F.col(batch_col))).alias(c) for c in data_cols]).alias("seen")).first()
+    arrived = {c: seen.seen[c] for c in data_cols if seen.seen[c] is not None}
+    return seen.first, dict(sorted(arrived.items(), key=lambda x: x[1]))
+
+
 def load_replace_people(spark: SparkSession, people: DataFrame, table: str = PEOPLE_TABLE) -> DataFrame:
     """Replace ``table`` with the first batch, column names lower-cased."""
-    cols = batch_columns(people)
-    first = min(cols)
-    return catalog.load_replace(spark, batch(people, first, cols[first]), table)
+    first, arrived = columns_by_arrival(people)
+    return catalog.load_replace(spark, batch(people, first, [c for c, b in arrived.items() if b == first]), table)
 
 
 def load_append_evolve_people(spark: SparkSession, people: DataFrame, table: str = PEOPLE_TABLE) -> DataFrame:
-    """Replace with the first batch, then append the rest in order, growing the schema."""
-    cols = batch_columns(people)
-    ids = sorted(cols)
-    out = catalog.load_replace(spark, batch(people, ids[0], cols[ids[0]]), table)
-    for b in ids[1:]:
-        out = catalog.load_append_evolve(spark, batch(people, b, cols[b]), table)
-    return out
+    """Replace with the first batch, then append all later ones in one pass.
+
+    Columns are added in the order in which batches bring them, as if the
+    batches had been appended one by one.
+    """
+    first, arrived = columns_by_arrival(people)
+    load_replace_people(spark, people, table)
+    return catalog.load_append_evolve(spark, people.where(F.col("batch_id") > first).select(*arrived), table)
 
 
 def latest_versions(people: DataFrame, key: str, order_by: Sequence[str], batch_col: str = "batch_id") -> DataFrame:
