@@ -62,6 +62,20 @@ def test_partitioned_table_sorted_within_dates(spark, small_root):
     assert table.count() == read_table(spark, small_root, "green_trips").count()
 
 
+def test_partitioned_table_is_only_stored_anew_for_changed_files(spark, small_root, tmp_path):
+    root, name = str(tmp_path), "green_by_day_once"
+    green = read_table(spark, small_root, "green_trips")
+    green.write.parquet(os.path.join(root, "green_trips.parquet"))
+    zones = I.month_zones_pruned_job(spark, root, name=name).count()
+    first = catalog.path_of(spark, f"tripflow.{name}")
+    assert I.partition_row_counts_job(spark, root, name).agg({"total_rows": "sum"}).first()[0] == green.count()
+    assert I.month_zones_pruned_job(spark, root, name=name).count() == zones > 0
+    assert catalog.path_of(spark, f"tripflow.{name}") == first
+    green.limit(5).write.mode("append").parquet(os.path.join(root, "green_trips.parquet"))
+    assert I.partition_row_counts_job(spark, root, name).agg({"total_rows": "sum"}).first()[0] == green.count() + 5
+    assert catalog.path_of(spark, f"tripflow.{name}") != first
+
+
 def test_external_table_leaves_files_and_replaces(spark, small_root):
     I.external_trip_table_job(spark, small_root)
     catalog.external_table(spark, "green_trips_external", "parquet", os.path.join(small_root, "green_trips.parquet"))

@@ -175,6 +175,21 @@ def partition_stats(spark: SparkSession, name: str, partition_col: str, fmt: str
             .orderBy(F.desc("total_rows"), "partition_id"))
 
 
+def set_property(spark: SparkSession, name: str, key: str, value: str, db: str = "tripflow") -> DataFrame:
+    """Note ``value`` with the table ``db.name``, until it is next stored; returns the table."""
+    full = qualified(spark, name, db)
+    spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{key}' = '{value}')")
+    return spark.table(full)
+
+
+def get_property(spark: SparkSession, name: str, key: str, db: str = "tripflow") -> str | None:
+    """What :func:`set_property` noted; None without such a note or table."""
+    full = qualified(spark, name, db)
+    if not table_exists(spark, full):
+        return None
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}.get(key)
+
+
 def rename_columns(spark: SparkSession, name: str, mapping: dict[str, str], db: str = "tripflow") -> DataFrame:
     """Rename stored columns of ``db.name`` in one rewrite, all or nothing.
 

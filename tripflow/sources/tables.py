@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.session import configure
 
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at or under ``path`` is added, removed or rewritten.
+
+    Spark lists the files; their content isn't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+    return f"{state.n}:{state.x}"
+
+
 def parquet_scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Read Parquet through wildcards (``.../yellow/*/*``) on any Hadoop URI."""
     configure(spark)
