@@ -38,14 +38,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(blanks, " "), "")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 
     Later steps then start from files that outlive any executor instead of
     recomputing ``df``.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
