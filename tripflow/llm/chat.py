@@ -63,10 +63,12 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while (still := at.where("up is not null").count()) and still != open_before:
         hops.append(at.select("node", "up"))
         far = at.select(F.col("node").alias("up"), *[F.col(c).alias(f"_{c}") for c in ("up", "root", "total", "depth")])
-        at = stored(at.join(far, "up", "left").select(
+        # messages that know their root already take no part in the join
+        climbed = at.where("up is not null").join(far, "up", "left").select(
             "node", F.col("_up").alias("up"), F.coalesce("root", "_root").alias("root"),
             (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "replies")
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"))
+        at = stored(at.where("up is null").select(*climbed.columns).union(climbed), "replies")
         open_before = still
     rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("total"), F.desc("depth"), "node"))
     path = (at.where("root is not null").join(leaves, "node", "left_semi").withColumn("rank", rank)
