@@ -1,10 +1,13 @@
 """Score documents by a stupid-backoff word model of the whole corpus.
 
-Word counts come first. The most frequent words are the model's vocabulary;
-all others count as one unknown word. Documents are then exploded into word
-pairs, dealt out by the pair's hash, joined there with the pair's count over
-all documents, and summed for each document. Each pair of a document crosses
-the network once.
+Word counts come first, over all words. Documents are then exploded into word
+pairs, dealt out by the pair, joined there with the pair's count over all
+documents, and summed for each document. Each pair of a document crosses the
+network once.
+
+The counts of the most frequent words are sent to all workers, where a word is
+a short number. All other words go by their hash; where a score needs the
+count of one, it is joined from the table of all words.
 
 Some pairs stand in a large part of all documents. Their counts are found
 first and sent to all workers, so their rows needn't meet in one task.
@@ -27,14 +30,20 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.frames import corpus_table, stored
 
-#: Most words that the model tells apart: about 5 MB on each worker.
+#: Most words whose counts are sent to all workers: about 5 MB on each. Scores don't depend on it.
 VOCABULARY = 250_000
 #: A pair is frequent if it makes at least one in so many pairs, so there are never more frequent pairs than this.
 FREQUENT_PAIRS = 20_000
 BACKOFF = 0.4
 _ID_BITS = 20
 _WORD = (1 << _ID_BITS) - 1
+#: The side of a frequent pair.
+FREQUENT = 1
 _FLUSH = 1_000_000
+#: Set in each word's hash, which makes it negative as a signed number; the numbers of frequent words are not.
+_HASHED = 1 << 63
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -46,8 +55,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word, by its hash, occurs in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted():
-            words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(found.values(), pa.int64())], ["word", "n"])
+            words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)) | np.uint64(_HASHED)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(found.values(), pa.int64())], ["word", "n"])
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column("text"):
@@ -60,14 +69,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class WordIds(dict):
-    """word -> its number in the sorted vocabulary; unknown words share the number behind the last."""
+    """word -> its number in the sorted vocabulary, or its (negative) hash if it isn't there."""
 
     def __init__(self, vocabulary: np.ndarray):
         super().__init__()
-        self.known = dict(zip(vocabulary.view(np.uint64).tolist(), range(len(vocabulary))))
+        self.known = dict(zip(vocabulary.tolist(), range(len(vocabulary))))
 
     def __missing__(self, word: bytes) -> int:
-        number = self.known.get(xxhash.xxh3_64_intdigest(word), len(self.known))
+        hashed = (xxhash.xxh3_64_intdigest(word) | _HASHED) - (1 << 64)
+        number = self.known.get(hashed, hashed)
         if len(self) < _FLUSH:
             self[word] = number
         return number
@@ -76,8 +86,8 @@ class WordIds(dict):
 def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The vocabulary (sorted hashes), its counts and the number of all words.
 
-    Behind the vocabulary's counts stand those of all other words together and
-    of the start mark, which is taken to be as frequent as all words.
+    Behind the vocabulary's counts stands that of the start mark, which is
+    taken to be as frequent as all words.
     Takes all words from the lowest count on that leaves at most ``most``.
     """
     by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn(
@@ -87,14 +97,39 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     kept = counts.where(F.col("n") >= least).toArrow() if least is not None else counts.limit(0).toArrow()
     words, n = kept.column("word").to_numpy(), kept.column("n").to_numpy()
     order = np.argsort(words)
-    return words[order], np.append(n[order], [total - n.sum(), total]), total
+    return words[order], np.append(n[order], total), total
+
 
+def text_pairs(text: str | None, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """(pair, side) for each word of a text and the one before it; the first word follows a start mark.
 
-def text_pairs(text: str | None, ids: WordIds) -> np.ndarray:
-    """A number for each word of a text and the one before it; the first word follows a start mark."""
+    A pair of two words of the vocabulary is made of their numbers and has side
+    0. Any other is a hash of both words; from it and its side, which takes few
+    bits if one word is in the vocabulary, :func:`split_pairs` finds the words.
+    """
     words = text_words(text)
-    row = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    return np.append(len(ids.known) + 1, row[:-1]) << _ID_BITS | row if len(row) else row
+    word = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+    before = np.append(len(ids.known), word)[:-1]
+    pair, side = before << _ID_BITS | word, np.zeros(len(word), np.int64)
+    rare = np.flatnonzero((before | word) < 0)
+    if len(rare):
+        before, word = before[rare], word[rare]
+        pair[rare] = (before.view(np.uint64) * _FACTOR + word.view(np.uint64)).view(np.int64)
+        side[rare] = np.where(before >= 0, before * 2 + 2, np.where(word >= 0, word * 2 + 3, before))
+    return pair, side
+
+
+def split_pairs(pair: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second words of pairs, as numbers of the vocabulary or (negative) hashes."""
+    before, word = pair >> _ID_BITS, pair & _WORD
+    rare = np.flatnonzero((side < 0) | (side > FREQUENT))
+    hashed, side = pair[rare].view(np.uint64), side[rare]
+    by_word = (side > 0) & (side & 1 == 1)
+    second = (side >> 1) - 1
+    first = np.where(side < 0, side, second)
+    before[rare] = np.where(by_word, ((hashed - second.view(np.uint64)) * _INVERSE).view(np.int64), first)
+    word[rare] = np.where(by_word, second, (hashed - first.view(np.uint64) * _FACTOR).view(np.int64))
+    return before, word
 
 
 def frequent_pairs(docs: DataFrame, model: Broadcast, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +141,8 @@ def frequent_pairs(docs: DataFrame, model: Broadcast, most: int) -> tuple[np.nda
         vocabulary, counts, total = model.value
         ids, often = WordIds(vocabulary), counts >= total / most
         for batch in batches:
-            found = np.concatenate([np.empty(0, np.int64), *(text_pairs(t.as_py(), ids) for t in batch.column("text"))])
+            texts = (text_pairs(t.as_py(), ids) for t in batch.column("text"))
+            found = np.concatenate([np.empty(0, np.int64), *(pair[side == 0] for pair, side in texts)])
             pairs, n = np.unique(found[often[found >> _ID_BITS] & often[found & _WORD]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
     sums = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -117,22 +153,25 @@ def frequent_pairs(docs: DataFrame, model: Broadcast, most: int) -> tuple[np.nda
 
 
 def word_pairs(docs: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
-    """(doc_key, pair, n, known): each document's distinct word pairs; ``known`` is a frequent pair's count, else 0."""
+    """(doc_key, pair, n, side): each document's distinct word pairs; frequent ones have the side FREQUENT."""
+    def distinct(pair, side):
+        pair, at, n = np.unique(pair, return_index=True, return_counts=True)
+        return pair, n, side[at]
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(model.value[0])
-        often, counts = (np.append(x, -1) for x in frequent.value)
+        often = np.append(frequent.value[0], -1)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                found = [np.unique(text_pairs(t.as_py(), ids), return_counts=True) for t in batch.column("text")]
-                sizes = [len(p) for p, _ in found]
-                pair, n = (np.concatenate(x) for x in zip(*found))
-                place = np.searchsorted(often[:-1], pair)
+                found = [distinct(*text_pairs(t.as_py(), ids)) for t in batch.column("text")]
+                sizes = [len(p) for p, *_ in found]
+                pair, n, side = (np.concatenate(x) for x in zip(*found))
+                side[(side == 0) & (often[np.searchsorted(often[:-1], pair)] == pair)] = FREQUENT
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_key").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(pair),
-                     pa.array(n, pa.int32()), pa.array(np.where(often[place] == pair, counts[place], 0), pa.int64())],
-                    ["doc_key", "pair", "n", "known"])
-    return docs.select("doc_key", "text").mapInArrow(pairs, "doc_key long, pair long, n int, known long")
+                     pa.array(n, pa.int32()), pa.array(side)], ["doc_key", "pair", "n", "side"])
+    return docs.select("doc_key", "text").mapInArrow(pairs, "doc_key long, pair long, n int, side long")
 
 
 def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
@@ -145,24 +184,41 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: floa
     if vocabulary > (1 << _ID_BITS) - 2:
         raise ValueError("the vocabulary is too large")
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    model = docs.sparkSession.sparkContext.broadcast(frequent_words(stored(word_counts(docs), "words"), vocabulary))
+    words = stored(word_counts(docs), "words")
+    model = docs.sparkSession.sparkContext.broadcast(frequent_words(words, vocabulary))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, model, FREQUENT_PAIRS))
-    # rows of frequent pairs are spread by document, below all pairs; one number as the key sorts fastest
-    is_known = F.col("known") > 0
-    same = Window.partitionBy(F.when(is_known, F.col("doc_key").bitwiseOR(F.lit(-1 << 63))).otherwise(F.col("pair")))
-    counted = word_pairs(docs, model, frequent).withColumn("total", F.when(is_known, F.col("known")).otherwise(F.sum("n").over(same)))
+    # rows of frequent pairs are spread by document; one number as the key sorts fastest
+    same = Window.partitionBy(F.when(F.col("side") == FREQUENT, F.col("doc_key").bitwiseOR(F.lit(-1 << 63))).otherwise(F.col("pair")))
+    counted = word_pairs(docs, model, frequent).withColumn("total", F.sum("n").over(same))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts, total = model.value
-        logs = np.log(np.maximum(counts, 1))
+        logs, (often, often_n) = np.log(np.maximum(counts, 1)), frequent.value
         for batch in batches:
-            doc, pair, n, seen = (batch.column(c).to_numpy() for c in ("doc_key", "pair", "n", "total"))
-            each = np.where(seen > n, np.log(seen) - logs[pair >> _ID_BITS], np.log(backoff) + logs[pair & _WORD] - np.log(max(total, 1)))
+            doc, pair, n, side, seen = (batch.column(c).to_numpy() for c in ("doc_key", "pair", "n", "side", "total"))
+            known = side == FREQUENT
+            seen = seen.copy()
+            seen[known] = often_n[np.searchsorted(often, pair[known])]
+            shared = seen > n
+            # each pair needs the count of one word: the first if others have the pair, else the second
+            needed = np.where(shared, *split_pairs(pair, side))
+            times, rare = np.where(shared, -n, n), needed < 0
+            each = (n * np.where(shared, np.log(seen), np.log(backoff) - np.log(max(total, 1)))
+                    + np.where(rare, 0, times * logs[np.where(rare, 0, needed)]))
             docs, row = np.unique(doc, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.bincount(row, n * each, len(docs))),
-                                              pa.array(np.bincount(row, n, len(docs)).astype(np.int64))], ["doc_key", "log_score", "n_words"])
-    sums = (counted.mapInArrow(score, "doc_key long, log_score double, n_words long")
-            .groupBy("doc_key").agg(F.sum("log_score").alias("log_score"), F.sum("n_words").alias("n_words")))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs), pa.nulls(len(docs), pa.int64()), pa.array(np.bincount(row, each, len(docs))),
+                 pa.array(np.bincount(row, n, len(docs)).astype(np.int64))], ["doc_key", "word", "value", "n_words"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[rare]), pa.array(needed[rare]), pa.array(times[rare], pa.float64()),
+                 pa.array(np.zeros(int(rare.sum()), np.int64))], ["doc_key", "word", "value", "n_words"])
+    # value: how often the logarithm of the word's count is added, or without a word the sum of all else
+    needs = (counted.mapInArrow(score, "doc_key long, word long, value double, n_words long")
+             .groupBy("doc_key", "word").agg(F.sum("value").alias("value"), F.sum("n_words").alias("n_words")))
+    # rows without a word are spread by document; words are negative, so those rows find none
+    key = F.coalesce("word", F.col("doc_key").bitwiseAND(F.lit((1 << 63) - 1)))
+    sums = (needs.withColumn("word", key).join(words.withColumnRenamed("n", "count"), "word", "left").groupBy("doc_key")
+            .agg(F.sum(F.col("value") * F.coalesce(F.log("count"), F.lit(1.0))).alias("log_score"), F.sum("n_words").alias("n_words")))
     rows = docs.groupBy("doc_id", "doc_key").agg(F.count("*").alias("copies"))
     scored = rows.join(sums, "doc_key", "left").select(
         "doc_id", F.coalesce(F.col("n_words") / F.col("copies"), F.lit(0)).cast("long").alias("n_words"),
