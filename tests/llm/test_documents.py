@@ -128,6 +128,32 @@ def test_repeated_passages(spark, docs, empty):
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    rng = random.Random(4)
+    passage = " ".join(sentence(rng, n) for n in (4, 6, 3, 9, 5, 7, 2, 8, 9, 6))
+    texts = [f"{sentence(rng, 30)} {passage} {sentence(rng, 5)}", f"{sentence(rng, 8)} {sentence(rng, 3)} {passage} {sentence(rng, 40)}"]
+    df = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA)
+    rest = {r.doc_id: r.text for r in passages.remove_repeats(df).collect()}
+    assert rest[0] == texts[0] and rest[1].split() == texts[1].replace(passage, "").split()
+
+
+def test_repeated_passages_reach_into_changed_and_partial_sentences(spark):
+    rng = random.Random(6)
+    whole, changed, part = sentence(rng, 20), sentence(rng, 15).split(), sentence(rng, 12)[:-1]
+    other = [*changed[:7], "changed", *changed[8:]]
+    texts = [f"{sentence(rng, 5)[:-1]} {part} {' '.join(changed)} {whole} {sentence(rng, 12)}",
+             f"{sentence(rng, 30)[:-1]} {part} {' '.join(other)} {whole} {sentence(rng, 9)}"]
+    df = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA)
+    rest = {r.doc_id: r.text for r in passages.remove_repeats(df).collect()}
+    assert rest[0] == texts[0] and rest[1].split() == texts[1].split()[:30] + texts[1].split()[-9:]
+
+
+def test_text_that_repeats_itself_keeps_its_first_passage(spark):
+    text = " ".join(["One two three."] * 12)
+    rest = passages.remove_repeats(spark.createDataFrame([(1, text, None, None)], SCHEMA)).first().text
+    assert rest == " ".join(["One two three."] * 4)
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs, empty, rows):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     long = " ".join(rows[7][1].split()[2:20])
