@@ -19,7 +19,7 @@ from tripflow.sources.topics import FileTopic, read_topic, stored_topic
 from tripflow.streaming import jobs as J
 from tripflow.streaming import live as L
 from tripflow.streaming.runner import table_stream
-from tripflow.streaming.sinks import VersionedTable
+from tripflow.streaming.sinks import BATCH, AppendLog, VersionedTable, append_sink, newest_rows
 
 
 def _batch(spark, root, topic):
@@ -116,8 +116,7 @@ def _prefix(spark, root, i):
 
 def test_live_views_after_every_batch(spark, split_root, tmp_path):
     zones = read_table(spark, split_root, "zone_lookup")
-    from tripflow.streaming.sinks import ChangelogTable
-    routes = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
+    routes = AppendLog(spark, str(tmp_path / "routes"))
     L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, routes, str(tmp_path / "c1"))
     latest_state = VersionedTable(spark, str(tmp_path / "ls"))
     latest = VersionedTable(spark, str(tmp_path / "lv"))
@@ -132,7 +131,7 @@ def test_live_views_after_every_batch(spark, split_root, tmp_path):
     assert routes.batch_ids() == latest.batch_ids() == busy.batch_ids() == [0, 1, 2, 3]
     for i in range(4):
         trips = _prefix(spark, split_root, i)
-        assert_same_rows(spark_rows(L.route_view(routes, i)), spark_rows(R.route_stats(trips, zones)))
+        assert_same_rows(spark_rows(L.route_view(routes.read().where(F.col(BATCH) <= i))), spark_rows(R.route_stats(trips, zones)))
         assert spark_rows(latest.read(i)) == spark_rows(R.latest_dropoff_zones(trips, zones))
         assert spark_rows(busy.read(i)) == spark_rows(R.busiest_recent_zones(trips, zones))
         top = [tuple(r)[1:] for r in slow.read(i).collect()]
@@ -180,29 +179,23 @@ def test_preview_prints_whole_tables(spark, small_root, capsys):
 
 
 def test_keyed_counter_counts_on_after_restart(spark, small_root, tmp_path):
-    from tripflow.streaming.sinks import ChangelogTable
     messages = read_topic(spark, stored_topic(small_root), "trips_short")
     source, checkpoint = FileTopic(str(tmp_path / "in")), str(tmp_path / "ck")
     for part in range(2):
         messages.where(F.col("offset") % 2 == part).write.mode("append").parquet(source.folder)
-        table = ChangelogTable(spark, str(tmp_path / "counts"), ["vendorId"])
+        table = AppendLog(spark, str(tmp_path / "counts"))
         J.run_keyed_vendor_counter(spark, source, table, checkpoint)
     want = J.stream_keyed_vendor_counter_job(spark, small_root)
-    assert sorted(map(str, table.read().collect())) == sorted(map(str, want.collect()))
+    assert spark_rows(newest_rows(table.read(), ["vendorId"])) == spark_rows(want)
 
 
-def test_changelog_compaction_keeps_results(spark, tmp_path):
-    from tripflow.streaming.sinks import ChangelogTable
-    table = ChangelogTable(spark, str(tmp_path / "log"), ["k"], compact_every=2)
+def test_newest_rows_of_changed_keys(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path / "log"))
+    keep = append_sink(log)
     for b in range(5):
-        table.write_changes(b, spark.createDataFrame([(b % 2, b), (None, b)], "k int, v int"))
-    def rows(df):
-        return sorted(((r.k, r.v) for r in df.collect()), key=lambda t: (t[0] is None, t[0] or 0))
-    assert rows(table.read()) == [(0, 4), (1, 3), (None, 4)]
-    assert rows(table.read(3)) == [(0, 2), (1, 3), (None, 3)]
-    assert rows(table.read(2)) == [(0, 2), (1, 1), (None, 2)]
-    table.write_changes(4, spark.createDataFrame([(7, 7)], "k int, v int"))
-    assert table.read().count() == 3
+        keep(spark.createDataFrame([(b % 2, b), (None, b)], "k int, v int"), b)
+    keep(spark.createDataFrame([(7, 7)], "k int, v int"), 4)  # a replay
+    assert {(r.k, r.v) for r in newest_rows(log.read(), ["k"]).collect()} == {(0, 4), (1, 3), (None, 4)}
 
 
 def test_expiry_keeps_rows_of_open_windows(spark, tmp_path):
@@ -224,12 +217,11 @@ def test_expiry_keeps_rows_of_open_windows(spark, tmp_path):
         os.utime(folder / f"part-{i}.parquet", (time.time() + i, time.time() + i))
     stream = (spark.readStream.schema("timestamp timestamp, vendorId string").option("maxFilesPerTrigger", 1)
               .parquet(str(folder)))
-    from tripflow.streaming.sinks import ChangelogTable, changelog_sink
     from tripflow.streaming.runner import run_until_drained
-    table = ChangelogTable(spark, str(tmp_path / "out"), ["window_start", "window_end", "vendorId"])
+    table = AppendLog(spark, str(tmp_path / "out"))
     counts = J.windowed_counts(stream, "timestamp", "vendorId", "1 minute", watermark="1 hour")
-    run_until_drained(counts, "update", str(tmp_path / "ck"), changelog_sink(table))
-    got = {(r.window_start, r.vendorId): r.rides for r in table.read().collect()}
+    run_until_drained(counts, "update", str(tmp_path / "ck"), append_sink(table))
+    got = {(r.window_start, r.vendorId): r.rides for r in newest_rows(table.read(), [*J.WINDOW_KEYS, "vendorId"]).collect()}
     assert got[(_dt.datetime(2024, 1, 1, 13, 0), "1")] == 2
     assert got[(_dt.datetime(2024, 1, 1, 14, 0), "1")] == 1
     assert got[(_dt.datetime(2024, 1, 1, 12, 0), "1")] == 1
@@ -275,23 +267,22 @@ def _remove_last_commit(checkpoint):
 
 def test_live_route_stats_survive_restart(spark, split_root, tmp_path):
     """Two files arrive, the query stops, two more arrive, it restarts from its checkpoint."""
-    from tripflow.streaming.sinks import ChangelogTable
     zones = read_table(spark, split_root, "zone_lookup")
     folder = os.path.join(split_root, "yellow_trips.parquet")
     held = tmp_path / "held"
     held.mkdir()
     for i in (2, 3):
         shutil.move(os.path.join(folder, f"part-{i}.parquet"), held / f"part-{i}.parquet")
-    table = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
+    table = AppendLog(spark, str(tmp_path / "routes"))
     checkpoint = str(tmp_path / "ck")
     L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, table, checkpoint)
     for i in (2, 3):
         shutil.move(held / f"part-{i}.parquet", os.path.join(folder, f"part-{i}.parquet"))
         os.utime(os.path.join(folder, f"part-{i}.parquet"), (time.time() + 10 + i, time.time() + 10 + i))
-    again = ChangelogTable(spark, str(tmp_path / "routes"), L.ROUTE_KEYS)
+    again = AppendLog(spark, str(tmp_path / "routes"))
     L.run_live_route_stats(table_stream(spark, split_root, "yellow_trips", 1), zones, again, checkpoint)
     assert again.batch_ids() == [0, 1, 2, 3]
-    assert_same_rows(spark_rows(L.route_view(again)), spark_rows(R.route_stats(_prefix(spark, split_root, 3), zones)))
+    assert_same_rows(spark_rows(L.route_view(again.read())), spark_rows(R.route_stats(_prefix(spark, split_root, 3), zones)))
 
 
 def test_live_latest_ignores_replayed_batch(spark, split_root, tmp_path):
@@ -307,9 +298,8 @@ def test_live_latest_ignores_replayed_batch(spark, split_root, tmp_path):
 
 
 def test_pipeline_and_router_write_topics(spark, small_root, tmp_path):
-    from tripflow.streaming.sinks import ChangelogTable
     out = FileTopic(str(tmp_path / "out"))
-    table = ChangelogTable(spark, str(tmp_path / "counts"), [*J.WINDOW_KEYS, "vendor_id"])
+    table = AppendLog(spark, str(tmp_path / "counts"))
     J.ride_stream_vendor_counts(spark, stored_topic(small_root), out, "vendor_counts", table, str(tmp_path / "ck"))
     published = read_topic(spark, out, "vendor_counts").collect()
     assert len(published) == table.read().count() > 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.sources import catalog
@@ -61,6 +61,14 @@ def load_append_evolve_people(spark: SparkSession, people: DataFrame, table: str
     return catalog.load_append_evolve(spark, people.where(F.col("batch_id") > first).select(*arrived), table)
 
 
+PERSON_COLUMNS = {"id": "bigint", "name": "string", "age": "bigint", "city": "string", "occupation": "string"}
+
+
+def person_columns(df: DataFrame) -> DataFrame:
+    """The columns of a person record; those that no batch has brought yet are null."""
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in PERSON_COLUMNS.items()])
+
+
 def latest_versions(people: DataFrame, key: str, order_by: Sequence[str], batch_col: str = "batch_id") -> DataFrame:
     """For each key, the row that a sequence of per-batch merges would leave.
 
@@ -98,6 +106,37 @@ def load_merge_people_batchwise(spark: SparkSession, people: DataFrame, table: s
     return out
 
 
+def person_history(people: DataFrame, order_by: Sequence[str] = MERGE_ORDER, batch_col: str = "batch_id") -> DataFrame:
+    """Every version of each person record, with the batches from which and up to which it was valid.
+
+    ``valid_from`` is the batch that brought the values and ``valid_to`` the one
+    that brought the next different ones (null: still valid). Within a batch the
+    same row wins as in :func:`latest_versions`. A batch that repeats the values
+    starts no new version; nulls count as equal.
+    """
+    lowered = catalog.lower_case_columns(people)
+    order = [c.lower() for c in order_by]
+    rest = [c for c in lowered.columns if c not in ("id", batch_col, *order)]
+    stored = lowered.groupBy("id", batch_col).agg(F.max(F.struct(*order, *rest)).alias("row"))
+    in_order = Window.partitionBy("id").orderBy(batch_col)
+    changed = stored.withColumn("before", F.lag("row").over(in_order)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changed.select("id", *[F.col(f"row.{c}").alias(c) for c in lowered.columns if c not in ("id", batch_col)],
+                          F.col(batch_col).alias("valid_from"), F.lead(batch_col).over(in_order).alias("valid_to"))
+
+
+def people_as_of(history: DataFrame, batch_id: int) -> DataFrame:
+    """The person table as it was after a batch, from its history."""
+    valid = (F.col("valid_from") <= batch_id) & (F.col("valid_to").isNull() | (F.col("valid_to") > batch_id))
+    return history.where(valid).drop("valid_from", "valid_to")
+
+
+def person_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store all versions of all person records with the batches they were valid for."""
+    history = person_history(read_table(spark, root, "people_batches"))
+    return catalog.store_table(spark, history, "person_history").select(
+        "id", "name", "age", "city", "occupation", "valid_from", "valid_to")
+
+
 def load_replace_people_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace the people table with the first batch, names lower-cased."""
     return load_replace_people(spark, read_table(spark, root, "people_batches"), "people_replaced")
@@ -106,7 +145,7 @@ def load_replace_people_job(spark: SparkSession, root: str) -> DataFrame:
 def load_append_evolve_people_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace with the first person batch, then append the rest, growing the schema."""
     out = load_append_evolve_people(spark, read_table(spark, root, "people_batches"), "people_appended")
-    return out.select("id", "name", "age", "city", "occupation")
+    return person_columns(out)
 
 
 def load_merge_people_job(spark: SparkSession, root: str) -> DataFrame:

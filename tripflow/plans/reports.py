@@ -141,6 +141,26 @@ def predict_trip_duration_job(spark: SparkSession, root: str, model=distance_tim
     return batch_predict(read_table(spark, root, "green_trips"), PREDICT_COLUMNS, model)
 
 
+def revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and exact revenue per pickup borough, service and month, with every subtotal over them.
+
+    ``all_*`` tells a subtotal from trips without a borough, as both have a null
+    there. Trips are summed per group first, so only groups take part in the cube.
+    """
+    groups = trips.groupBy("PULocationID", "service_type", F.trunc("pickup_datetime", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast("decimal(38,9)")).alias("total_amount"))
+    named = join_dimension(groups, zones, "PULocationID", "LocationID", "left", {"Borough": "borough"})
+    return (named.withColumnRenamed("service_type", "service").cube("borough", "service", "month")
+            .agg(*[(F.grouping(c) == 1).alias(f"all_{c}s") for c in ("borough", "service", "month")],
+                 F.sum("trips").alias("trips"), F.sum("total_amount").cast("decimal(38,9)").alias("total_amount")))
+
+
+def revenue_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue by borough, service and month, with every subtotal."""
+    trips = green_yellow_common_union(read_table(spark, root, "green_trips"), read_table(spark, root, "yellow_trips"))
+    return revenue_cube(trips, read_table(spark, root, "zone_lookup"))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Monthly revenue report over green and yellow trips")
     parser.add_argument("--green", required=True, help="green trips Parquet (file, folder or glob)")

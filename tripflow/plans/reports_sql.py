@@ -42,3 +42,11 @@ FROM j JOIN zone_lookup z ON j.zone = z.LocationID"""
 PREDICT_TRIP_DURATION_SQL = """
 SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID, trip_distance, trip_distance * 5 AS predicted_duration
 FROM green_trips"""
+
+REVENUE_CUBE_SQL = f"""
+SELECT Borough AS borough, service_type AS service, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+  grouping(Borough) = 1 AS all_boroughs, grouping(service_type) = 1 AS all_services,
+  grouping(CAST(date_trunc('month', pickup_datetime) AS DATE)) = 1 AS all_months,
+  COUNT(*) AS trips, SUM(CAST(total_amount AS DECIMAL(38,9))) AS total_amount
+FROM ({GREEN_YELLOW_COMMON_UNION_SQL}) LEFT JOIN zone_lookup ON PULocationID = LocationID
+GROUP BY CUBE (Borough, service_type, CAST(date_trunc('month', pickup_datetime) AS DATE))"""

@@ -159,6 +159,24 @@ def table_partitioned(spark: SparkSession, name: str, df: DataFrame, ts_col: str
     return store_table(spark, dated, name, db, partition_by=[date_col], sort_within=cluster_by)
 
 
+def replace_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: str,
+                      db: str = "tripflow") -> DataFrame:
+    """Make the rows of ``df`` the whole partition ``column = value`` of ``db.name``.
+
+    The rows are written to a folder of their own, and then the partition is
+    pointed there. Readers see the old rows or the new ones, and no file of
+    another partition is touched.
+    """
+    full = qualified(spark, name, db)
+    path = new_version_path(spark, name, db)
+    df.select(*[c for c in spark.table(full).columns if c != column]).write.parquet(path)
+    partition = f"PARTITION ({column} = '{value}')"
+    spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {full} {partition} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {full}")
+    return spark.table(full)
+
+
 def partition_stats(spark: SparkSession, name: str, partition_col: str, fmt: str = "yyyyMMdd",
                     db: str = "tripflow") -> DataFrame:
     """Rows per partition: table_name, partition_id, total_rows, largest first.

@@ -21,7 +21,7 @@ from tripflow.plans.messages import decode_green_json, decode_short_json
 from tripflow.session import configure, fresh_path
 from tripflow.sources.topics import FileTopic, KafkaTopic, publish, read_topic, read_topic_stream, stored_topic
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, start
-from tripflow.streaming.sinks import AppendLog, ChangelogTable, VersionedTable, changelog_sink, drain, replace_sink
+from tripflow.streaming.sinks import AppendLog, VersionedTable, append_sink, drain, newest_rows, replace_sink
 
 # Versions a long-running job keeps of each result table (the newest, and the one before it).
 KEEP_VERSIONS = 2
@@ -82,10 +82,10 @@ def sliding_vendor_counts(rides: DataFrame, length: str = "10 minutes", slide: s
 def stream_sliding_vendor_counts_job(spark: SparkSession, root: str, length: str = "10 minutes",
                                      slide: str = "5 minutes") -> DataFrame:
     """Rides per vendor in sliding pickup-time windows; no watermark, so nothing is dropped as late."""
-    table = ChangelogTable(spark, fresh_path(spark, "sliding-counts"), [*WINDOW_KEYS, "vendor_id"])
+    table = AppendLog(spark, fresh_path(spark, "sliding-counts"))
     counts = sliding_vendor_counts(ride_stream(spark, stored_topic(root)), length, slide)
-    run_until_drained(counts, "update", new_checkpoint(spark, "sliding"), changelog_sink(table))
-    return table.read()
+    run_until_drained(counts, "update", new_checkpoint(spark, "sliding"), append_sink(table))
+    return newest_rows(table.read(), [*WINDOW_KEYS, "vendor_id"])
 
 
 def count_messages(counts: DataFrame, with_window: bool = True) -> DataFrame:
@@ -125,11 +125,11 @@ def write_stream_to_topic(df: DataFrame, topic: str, transport: FileTopic | Kafk
 
 
 def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopic, out: FileTopic,
-                              out_topic: str, table: ChangelogTable, checkpoint: str,
+                              out_topic: str, table: AppendLog, checkpoint: str,
                               max_files_per_trigger: int | None = None):
     """Topic in, decode, sliding vendor counts, encode, topic out (changed counts per batch)."""
     counts = sliding_vendor_counts(ride_stream(spark, source, "trips_text", max_files_per_trigger))
-    keep = changelog_sink(table)
+    keep = append_sink(table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
@@ -147,11 +147,11 @@ def ride_stream_vendor_counts(spark: SparkSession, source: FileTopic | KafkaTopi
 
 def ride_stream_vendor_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Topic in, decode, sliding vendor counts, topic out; returns the final counts."""
-    table = ChangelogTable(spark, fresh_path(spark, "ride-counts"), [*WINDOW_KEYS, "vendor_id"])
+    table = AppendLog(spark, fresh_path(spark, "ride-counts"))
     out = FileTopic(fresh_path(spark, "topic-vendor-counts"))
     ride_stream_vendor_counts(spark, stored_topic(root), out, "vendor_counts", table,
                               new_checkpoint(spark, "ride-counts"))
-    return table.read()
+    return newest_rows(table.read(), [*WINDOW_KEYS, "vendor_id"])
 
 
 def short_ride_stream(spark: SparkSession, transport: FileTopic | KafkaTopic, topic: str = "trips_short",
@@ -161,7 +161,7 @@ def short_ride_stream(spark: SparkSession, transport: FileTopic | KafkaTopic, to
     return decode_short_json(messages, keep=("partition", "offset", "timestamp"))
 
 
-def run_keyed_vendor_counter(spark: SparkSession, transport: FileTopic | KafkaTopic, table: ChangelogTable,
+def run_keyed_vendor_counter(spark: SparkSession, transport: FileTopic | KafkaTopic, table: AppendLog,
                              checkpoint: str, max_files_per_trigger: int | None = None):
     """Counter per vendorId; each batch emits only changed counters.
 
@@ -169,30 +169,30 @@ def run_keyed_vendor_counter(spark: SparkSession, transport: FileTopic | KafkaTo
     """
     rides = short_ride_stream(spark, transport, max_files_per_trigger=max_files_per_trigger)
     counts = rides.groupBy("vendorId").agg(F.count(F.lit(1)).alias("rides"))
-    return run_until_drained(counts, "update", checkpoint, changelog_sink(table))
+    return run_until_drained(counts, "update", checkpoint, append_sink(table))
 
 
 def stream_keyed_vendor_counter_job(spark: SparkSession, root: str) -> DataFrame:
     """Ride counter per vendorId over the short JSON topic."""
-    table = ChangelogTable(spark, fresh_path(spark, "keyed-counter"), ["vendorId"])
+    table = AppendLog(spark, fresh_path(spark, "keyed-counter"))
     run_keyed_vendor_counter(spark, stored_topic(root), table, new_checkpoint(spark, "keyed-counter"))
-    return table.read()
+    return newest_rows(table.read(), ["vendorId"])
 
 
-def run_tumbling_expiring_counts(spark: SparkSession, transport: FileTopic | KafkaTopic, table: ChangelogTable,
+def run_tumbling_expiring_counts(spark: SparkSession, transport: FileTopic | KafkaTopic, table: AppendLog,
                                  checkpoint: str, length: str = "1 minute", expires: str = "1 hour",
                                  max_files_per_trigger: int | None = None):
     """Rides per vendorId in windows of message time whose state expires; can be restarted."""
     rides = short_ride_stream(spark, transport, max_files_per_trigger=max_files_per_trigger)
     counts = windowed_counts(rides, "timestamp", "vendorId", length, watermark=expires)
-    return run_until_drained(counts, "update", checkpoint, changelog_sink(table))
+    return run_until_drained(counts, "update", checkpoint, append_sink(table))
 
 
 def stream_tumbling_expiring_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rides per vendorId in one-minute windows of message time; window state expires after an hour."""
-    table = ChangelogTable(spark, fresh_path(spark, "tumbling"), [*WINDOW_KEYS, "vendorId"])
+    table = AppendLog(spark, fresh_path(spark, "tumbling"))
     run_tumbling_expiring_counts(spark, stored_topic(root), table, new_checkpoint(spark, "tumbling"))
-    return table.read()
+    return newest_rows(table.read(), [*WINDOW_KEYS, "vendorId"])
 
 
 def stream_popular_destinations_job(spark: SparkSession, root: str, length: str = "5 minutes") -> DataFrame:

@@ -23,7 +23,7 @@ from tripflow.plans.routes import DROPOFF, PICKUP, finish_route_stats, route_par
 from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
 from tripflow.streaming.runner import new_checkpoint, run_until_drained, table_stream
-from tripflow.streaming.sinks import ChangelogTable, VersionedTable, changelog_sink, drain
+from tripflow.streaming.sinks import AppendLog, VersionedTable, append_sink, drain, newest_rows
 
 ROUTE_KEYS = ["pickup_zone", "dropoff_zone"]
 
@@ -31,22 +31,22 @@ ROUTE_KEYS = ["pickup_zone", "dropoff_zone"]
 KEEP_VERSIONS = 2
 
 
-def run_live_route_stats(trips: DataFrame, zones: DataFrame, table: ChangelogTable, checkpoint: str):
+def run_live_route_stats(trips: DataFrame, zones: DataFrame, table: AppendLog, checkpoint: str):
     """Per-route partial statistics; each micro-batch records the routes it changed."""
-    return run_until_drained(route_partials(trips, zones), "update", checkpoint, changelog_sink(table))
+    return run_until_drained(route_partials(trips, zones), "update", checkpoint, append_sink(table))
 
 
-def route_view(table: ChangelogTable, batch_id: int | None = None) -> DataFrame:
-    """The route statistics as of a micro-batch (default: the latest)."""
-    return finish_route_stats(table.read(batch_id))
+def route_view(changes: DataFrame) -> DataFrame:
+    """The route statistics that the stored changes amount to."""
+    return finish_route_stats(newest_rows(changes, ROUTE_KEYS))
 
 
 def live_route_stats_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream yellow trips and keep per-route time and distance statistics current."""
-    table = ChangelogTable(spark, fresh_path(spark, "live-routes"), ROUTE_KEYS)
+    table = AppendLog(spark, fresh_path(spark, "live-routes"))
     run_live_route_stats(table_stream(spark, root, "yellow_trips", max_files_per_trigger),
                          read_table(spark, root, "zone_lookup"), table, new_checkpoint(spark, "live-routes"))
-    return route_view(table)
+    return route_view(table.read())
 
 
 def slowest_order() -> list:

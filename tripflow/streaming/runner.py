@@ -16,7 +16,7 @@ from tripflow.sources import fs
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored trip table (``<root>/<name>.parquet``, a file or a folder of files) read as a stream."""
     configure(spark)
-    schema = {"yellow_trips": schemas.YELLOW, "green_trips": schemas.GREEN}[name]
+    schema = schemas.SERVICE_SCHEMAS[name.removesuffix("_trips")]
     path = os.path.join(root, f"{name}.parquet")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

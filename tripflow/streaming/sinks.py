@@ -8,10 +8,9 @@ commit their state.
 
 * ``VersionedTable`` + ``replace_sink``: each batch is the whole result
   (complete mode); one version folder per batch, readers see the newest.
-* ``ChangelogTable`` + ``changelog_sink``: each batch holds changed rows
-  (update mode); only the changes are written, readers take the newest row
-  per key, and periodic snapshots keep reads short.
-* ``AppendLog``: rows appended per batch (append mode logs).
+* ``AppendLog`` + ``append_sink``: the rows of each batch are added to those of
+  earlier ones. Where they are changed rows (update mode), ``newest_rows`` gives
+  the current table.
 """
 
 from __future__ import annotations
@@ -20,10 +19,13 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The column that tells which micro-batch a row of an appended table came with.
+BATCH = "_batch"
+
 _VERSION = re.compile(r"^v-(\d{20})-[0-9a-f]+$")
 
 
@@ -112,98 +114,6 @@ def replace_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     return run
 
 
-class ChangelogTable:
-    """An update-mode result kept as per-batch changes plus periodic snapshots.
-
-    Each micro-batch appends only its changed rows (folder ``c-<batch>``), so
-    a batch costs in proportion to what changed, not to the whole table.
-    Readers take the newest row per key across the latest snapshot and the
-    changes after it. Every ``compact_every`` batches the resolved table is
-    written as a snapshot (``s-<batch>``); folders it supersedes that this
-    object wrote itself are then removed. Batch ids already committed are
-    skipped, so replays change nothing.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 20):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        root = self._Path(self.folder)
-        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._fs.mkdirs(root)
-        self._written: list[str] = []
-
-    def _entries(self, kind: str) -> dict[int, str]:
-        out: dict[int, str] = {}
-        pattern = re.compile(rf"^{kind}-(\d{{20}})-[0-9a-f]+$")
-        for status in self._fs.listStatus(self._Path(self.folder)):
-            m = pattern.match(status.getPath().getName())
-            if m and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                out[int(m.group(1))] = f"{self.folder}/{status.getPath().getName()}"
-        return out
-
-    def committed(self, batch_id: int) -> bool:
-        return batch_id in self._entries("c")
-
-    def batch_ids(self) -> list[int]:
-        return sorted(self._entries("c"))
-
-    def read(self, batch_id: int | None = None) -> DataFrame | None:
-        """The table as of ``batch_id`` (default: the latest committed batch)."""
-        changes = self._entries("c")
-        if batch_id is not None:
-            changes = {b: p for b, p in changes.items() if b <= batch_id}
-        snaps = {b: p for b, p in self._entries("s").items() if batch_id is None or b <= batch_id}
-        if not changes and not snaps:
-            return None
-        base = max(snaps) if snaps else -1
-        paths = ([snaps[base]] if snaps else []) + [p for b, p in sorted(changes.items()) if b > base]
-        rows = self.spark.read.parquet(*paths)
-        w = Window.partitionBy(*self.keys).orderBy(F.col("__batch").desc())
-        newest = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-        return newest.drop("__rn", "__batch")
-
-    def write_changes(self, batch_id: int, changed: DataFrame) -> None:
-        if self.committed(batch_id):
-            return
-        path = f"{self.folder}/c-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-        changed.withColumn("__batch", F.lit(batch_id).cast("long")).write.parquet(path)
-        self._written.append(path)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._compact(batch_id)
-
-    def _compact(self, batch_id: int) -> None:
-        """Write the resolved table at ``batch_id``; drop this run's folders it makes unnecessary.
-
-        The snapshot before this one stays, so reads as of a batch are possible
-        for the last ``compact_every`` batches and running readers keep their files.
-        """
-        resolved = self.read(batch_id)
-        path = f"{self.folder}/s-{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-        resolved.withColumn("__batch", F.lit(batch_id).cast("long")).write.parquet(path)
-        for old in list(self._written):
-            name = old.rsplit("/", 1)[-1]
-            written_at = int(name[2:22])
-            oldest = batch_id - self.compact_every
-            if written_at < oldest or (name.startswith("c-") and written_at == oldest):
-                self._fs.delete(self._Path(old), True)
-                self._written.remove(old)
-        self._written.append(path)
-
-
-def changelog_sink(table: ChangelogTable) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for update mode: append the batch's changed rows."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            drain(batch)
-            return
-        table.write_changes(batch_id, batch)
-    return run
-
-
 class AppendLog:
     """Rows appended per micro-batch, one folder per batch id (``a-<batch>``).
 
@@ -241,3 +151,19 @@ class AppendLog:
     def read(self) -> DataFrame | None:
         paths = [p for _, p in sorted(self._batches().items())]
         return self.spark.read.parquet(*paths) if paths else None
+
+
+def append_sink(log: AppendLog) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: add each batch's rows, with its id, to ``log``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            drain(batch)
+            return
+        log.append(batch_id, batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    return run
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key, from the changed rows that :func:`append_sink` has stored."""
+    rest = [c for c in rows.columns if c not in (BATCH, *keys)]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH).alias("_row")).select(*keys, "_row.*")

@@ -3,7 +3,7 @@
 A drained stream must equal these batch queries over the same messages.
 """
 
-from tripflow.plans.messages import DECODE_SHORT_JSON_SQL
+from tripflow.plans.messages import DECODE_GREEN_JSON_SQL, DECODE_RIDE_JSON_SQL, DECODE_SHORT_JSON_SQL
 from tripflow.plans.routes_sql import ROUTE_TIME_STATS_SQL
 
 _FIELDS = "string_split(CAST(value AS VARCHAR), ', ')"
@@ -71,3 +71,28 @@ FROM ({DECODE_SHORT_JSON_SQL}) d
 JOIN (SELECT DISTINCT key, value, partition, "offset" FROM ride_messages WHERE topic = 'trips_short') r
   ON d.partition = r.partition AND d."offset" = r."offset"
 WHERE d.total_amount IS NOT NULL"""
+
+#: One row for each message, without redelivered copies.
+_ONCE = 'QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1'
+
+RIDE_TOPICS_TO_TABLE_SQL = f"""
+SELECT 'trips_text' AS topic, partition, "offset", {_int_field(1)} AS vendor_id, {_ts_field(2)} AS pickup_datetime,
+  {_int_field(4)} AS passenger_count, CAST({_float_field(5)} AS DOUBLE) AS trip_distance, {_int_field(6)} AS payment_type,
+  CAST({_float_field(7)} AS DOUBLE) AS total_amount
+FROM ride_messages WHERE topic = 'trips_text' AND len({_FIELDS}) = 7 AND vendor_id IS NOT NULL AND total_amount IS NOT NULL {_ONCE}
+UNION ALL
+SELECT 'trips_json', partition, "offset", TRY_CAST(vendor_id AS INTEGER), tpep_pickup_datetime, passenger_count,
+  CAST(trip_distance AS DOUBLE), TRY_CAST(payment_type AS INTEGER), CAST(total_amount AS DOUBLE)
+FROM ({DECODE_RIDE_JSON_SQL}) WHERE TRY_CAST(vendor_id AS INTEGER) IS NOT NULL AND total_amount IS NOT NULL {_ONCE}
+UNION ALL
+SELECT 'trips_short', partition, "offset", TRY_CAST(vendorId AS INTEGER), NULL, passenger_count, trip_distance, payment_type, total_amount
+FROM ({DECODE_SHORT_JSON_SQL}) WHERE TRY_CAST(vendorId AS INTEGER) IS NOT NULL AND total_amount IS NOT NULL {_ONCE}"""
+
+STREAM_ONWARD_RIDES_SQL = f"""
+WITH green AS (
+  SELECT partition, "offset", DOLocationID AS zone, try_strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff
+  FROM ({DECODE_GREEN_JSON_SQL}) {_ONCE}),
+yellow AS (SELECT partition, "offset", pu_location_id AS zone, tpep_pickup_datetime AS pickup FROM ({DECODE_RIDE_JSON_SQL}) {_ONCE})
+SELECT g.partition AS green_partition, g."offset" AS green_offset, y.partition AS yellow_partition, y."offset" AS yellow_offset,
+  g.zone, dropoff AS dropoff_datetime, pickup AS pickup_datetime
+FROM green g JOIN yellow y ON g.zone = y.zone AND pickup >= dropoff AND pickup <= dropoff + INTERVAL 4 HOUR"""
