@@ -122,3 +122,47 @@ def test_gzip_csv_reads_like_plain(spark, fhv_tree, tmp_path):
     a = csv_scan_typed(spark, plain, schemas.FHV).collect()
     b = csv_scan_typed(spark, str(zipped), schemas.FHV).collect()
     assert sorted(map(str, a)) == sorted(map(str, b)) and len(a) == 3
+
+
+def test_csv_months_bind_by_each_files_header(spark, tmp_path):
+    import gzip
+    for month, text in (("01", "a,b,c\n1,x,2.5\n,NaN,NaN\n"), ("02", "c,a\n7,8\nno,1.5\n\n"), ("03", "b\nNA\n")):
+        (tmp_path / month).mkdir()
+        if month == "03":
+            (tmp_path / month / "f.csv.gz").write_bytes(gzip.compress(text.encode()))
+        else:
+            (tmp_path / month / "f.csv").write_text(text)
+    schema = spark.createDataFrame([], "a int, b string, c double").schema
+    got = csv_scan_months(spark, str(tmp_path) + "/{month:02d}/*.csv*", 2024, [1, 2, 3, 4], schema).collect()
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(map(tuple, got), key=key) == sorted(
+        [(1, "x", 2.5), (None, "NaN", None), (8, None, 7.0), (None, None, None), (None, "NA", None)], key=key)
+    assert csv_scan_months(spark, str(tmp_path) + "/{month:02d}/*.csv", 2024, [9], schema).columns == ["a", "b", "c"]
+
+
+def test_a_busy_day_and_zone_is_spread_over_tasks(spark):
+    from tripflow.sources.catalog import table_partitioned
+    busy = spark.range(20_000).selectExpr("161 as zone", "timestamp'2024-01-05' + make_interval(0,0,0,0,0,0,id) as at")
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "1k")  # so few rows would otherwise be put together again
+    try:
+        table_partitioned(spark, "busy_day", busy, "at", cluster_by=["zone"])
+    finally:
+        spark.conf.unset(size)
+    rows = spark.table("tripflow.busy_day").groupBy(F.input_file_name()).count().collect()
+    assert len(rows) == 4 and max(r["count"] for r in rows) < 10_000
+
+
+def test_a_failed_replacement_leaves_the_table(spark, monkeypatch):
+    from tripflow.sources import catalog
+    catalog.store_table(spark, spark.range(3), "kept_table")
+    run = type(spark).sql
+    def failing(self, query, *args, **kwargs):
+        if query.endswith("RENAME TO tripflow.kept_table") and "_old" not in query:
+            raise RuntimeError("made up for the test")
+        return run(self, query, *args, **kwargs)
+    monkeypatch.setattr(type(spark), "sql", failing)
+    with pytest.raises(RuntimeError, match="made up"):
+        catalog.rename_columns(spark, "kept_table", {"id": "n"})
+    monkeypatch.undo()
+    assert spark.table("tripflow.kept_table").columns == ["id"] and spark.table("tripflow.kept_table").count() == 3

@@ -92,11 +92,6 @@ def trip_id(vendor: ColumnOrName, pickup: ColumnOrName) -> Column:
     return surrogate_key([_col(vendor).cast("string"), F.date_format(_col(pickup), TIMESTAMP_TEXT)])
 
 
-def replace_text(c: ColumnOrName, old: str, new: str) -> Column:
-    """Replace every occurrence of a literal, case-sensitive substring."""
-    return F.replace(_col(c), F.lit(old), F.lit(new))
-
-
 # Outer white space of every kind: Java white space, Unicode separators and NEL.
 _OUTER_SPACE = r"^[\p{javaWhitespace}\p{Z}\x{85}]+|[\p{javaWhitespace}\p{Z}\x{85}]+$"
 
@@ -135,20 +130,6 @@ def duration_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     return seconds_between(start, end).cast("double") / F.lit(3600.0)
 
 
-def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
-    """Round half away from zero to ``digits`` places."""
-    return F.round(_col(c), digits)
-
-
-def round_half_even(c: ColumnOrName, digits: int = 2) -> Column:
-    """Banker's rounding to ``digits`` places."""
-    return F.bround(_col(c), digits)
-
-
-def square_root(c: ColumnOrName) -> Column:
-    return F.sqrt(_col(c))
-
-
 def base_id(c: ColumnOrName) -> Column:
     """Coded base id from a dispatching base number such as 'B02884'.
 

@@ -58,14 +58,6 @@ def filter_positive(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
-def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = F.col(c).isNotNull()
-        cond = term if cond is None else cond & term
-    return df.where(cond)
-
-
 def filter_on_day(df: DataFrame, ts_cols: Sequence[str], day: dt.date | str) -> DataFrame:
     """Rows whose timestamps all fall on ``day`` (UTC)."""
     start, end = day_bounds(day)
@@ -107,15 +99,3 @@ def filter_months(df: DataFrame, ts_col: str, months: Sequence[tuple[int, int]])
         term = in_range(ts_col, start, end)
         cond = term if cond is None else cond | term
     return df.where(cond)
-
-
-def reshape_columns(df: DataFrame, rename: dict[str, str] | None = None, drop: Sequence[str] = (),
-                    constants: dict[str, object] | None = None) -> DataFrame:
-    """Rename, drop and add constant columns in one projection."""
-    if rename:
-        df = df.withColumnsRenamed(rename)
-    if drop:
-        df = df.drop(*drop)
-    if constants:
-        df = df.withColumns({k: F.lit(v) for k, v in constants.items()})
-    return df

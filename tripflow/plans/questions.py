@@ -391,21 +391,23 @@ def check_not_null_columns_job(spark: SparkSession, root: str, tables: Sequence[
     return out
 
 
-ZONE_REFERENCES = (("green_trips", "PULocationID"), ("green_trips", "DOLocationID"),
-                   ("yellow_trips", "PULocationID"), ("yellow_trips", "DOLocationID"),
-                   ("fhv_trips", "PUlocationID"), ("fhv_trips", "DOlocationID"))
+ZONE_REFERENCES = {"green_trips": ["PULocationID", "DOLocationID"], "yellow_trips": ["PULocationID", "DOLocationID"],
+                   "fhv_trips": ["PUlocationID", "DOlocationID"]}
 
 
 def check_zone_relationship_job(spark: SparkSession, root: str) -> DataFrame:
-    """Non-null zone ids with no zone lookup row, per table and column, with row counts."""
-    zones = _t(spark, root, "zone_lookup")
-    out = None
-    for table, col in ZONE_REFERENCES:
-        orphans = Q.check_relationship(_t(spark, root, table).select(col), col, zones, "LocationID")
-        one = (orphans.groupBy(F.col(col).alias("orphan_id")).agg(F.count(F.lit(1)).alias("rows"))
-               .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "orphan_id", "rows"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    """Non-null zone ids with no zone lookup row, per table and column, with row counts.
+
+    Each table is read once: the ids of all its zone columns are counted
+    together, and the few distinct ones are then looked up.
+    """
+    counts = None
+    for table, columns in ZONE_REFERENCES.items():
+        ids = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("orphan_id")) for c in columns]))
+        one = _t(spark, root, table).select(F.lit(table).alias("table_name"), ids).groupBy("table_name", "column_name", "orphan_id").agg(
+            F.count(F.lit(1)).alias("rows"))
+        counts = one if counts is None else counts.unionByName(one)
+    return Q.check_relationship(counts, "orphan_id", _t(spark, root, "zone_lookup"), "LocationID")
 
 
 def check_accepted_payment_types_job(spark: SparkSession, root: str,

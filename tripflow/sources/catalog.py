@@ -66,23 +66,37 @@ def _point_table(spark: SparkSession, full: str, path: str, partitioned: bool, f
 
 def _replace_entry(spark: SparkSession, full: str, path: str, fmt: str, options: dict[str, str],
                    partitioned: bool = False) -> None:
-    """Give ``full`` a new catalog entry; the old one goes only once the new one is complete."""
+    """Give ``full`` a new catalog entry.
+
+    The old one steps aside under another name, comes back if the new one can't
+    take its place, and goes once it has.
+    """
     new = f"{full}_{uuid.uuid4().hex[:8]}"
     spark.catalog.createTable(new, path=path, source=fmt, **options)
     if partitioned:
         spark.sql(f"ALTER TABLE {new} RECOVER PARTITIONS")
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
+    old = f"{new}_old" if table_exists(spark, full) else None
+    if old:
+        spark.sql(f"ALTER TABLE {full} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
+    except Exception:
+        if old:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {full}")
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {old}")
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripflow",
                 partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
                 n_files: int | None = None, fmt: str = "parquet",
-                options: dict[str, str] | None = None) -> DataFrame:
+                options: dict[str, str] | None = None, spread: Sequence[str] = ()) -> DataFrame:
     """Create or replace ``db.name`` with the rows of ``df``; return it read back.
 
     ``partition_by`` gives one folder per value; ``sort_within`` orders rows
-    inside each partition (clustering, so row-group statistics skip data);
+    inside each partition (clustering, so row-group statistics skip data), and
+    ``spread`` names further columns by which rows that agree in those are dealt out;
     ``n_files`` fixes the number of files of an unpartitioned table.
     """
     configure(spark)
@@ -92,7 +106,7 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, db: str = "tripfl
     if partition_by and sort_within:
         # Range partitioning on (partition, cluster) columns splits a large date across many tasks
         # while keeping each date's files ordered by the cluster columns.
-        out = out.repartitionByRange(*[F.col(c) for c in [*partition_by, *sort_within]])
+        out = out.repartitionByRange(*[F.col(c) for c in [*partition_by, *sort_within, *spread]])
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     elif partition_by:
         out = spread_by(out, partition_by)
@@ -156,7 +170,7 @@ def table_partitioned(spark: SparkSession, name: str, df: DataFrame, ts_col: str
     will not derive that filter from a predicate on ``ts_col`` alone.
     """
     dated = df.withColumn(date_col, F.to_date(F.col(ts_col)))
-    return store_table(spark, dated, name, db, partition_by=[date_col], sort_within=cluster_by)
+    return store_table(spark, dated, name, db, partition_by=[date_col], sort_within=cluster_by, spread=[ts_col])
 
 
 def replace_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: str,

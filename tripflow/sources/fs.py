@@ -61,6 +61,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed; no more of it is read than a buffer."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files that a pattern with wildcards finds, in order; none if its folder doesn't exist."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isFile())
+
+
 def move_files(spark: SparkSession, src: str, dest: str, prefix: str, suffix: str = ".parquet") -> int:
     """Rename the ``suffix`` files directly inside ``src`` into ``dest`` as ``<prefix>-<name>``."""
     fs, s = _fs(spark, src)
