@@ -182,10 +182,10 @@ def test_cached_pieces_give_the_tokenizers_ids():
     rng = random.Random(3)
     parts = [*" \n\t\r\x1c\x85\xa0　'.,!sStTeAé́ÉßΣİ²3½_|<>日👍", "'s", "'re", "<|endoftext|>", "the", "  "]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        ids = PieceIds(tokenizer_path(name))
-        for _ in range(3000):
-            text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
-            assert np.frombuffer(ids.text_ids(text), "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids
+        ids, plain = PieceIds(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(6000)] + ["end <|endoftext|> of text", "a b\nc d", "a\x1cb c"]
+        for text in texts:
+            assert np.frombuffer(ids.text_ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
