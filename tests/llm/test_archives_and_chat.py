@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.llm import archives, chat
@@ -57,3 +58,11 @@ def test_control_strings_survive_formatting(spark):
     learnt = "".join(t or "" for t in texts[1::2])
     assert (digest.loss_chars, digest.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert chat.format_branches(chat.threads(turns.limit(0))).count() == 0
+
+
+def test_a_cut_off_record_is_an_error():
+    """An archive made up for the test."""
+    whole = b"http://x.org/ 1.2.3.4 20010101000000 text/plain 5\nhello\n"
+    assert [r["payload"] for r in archives.arc_records("a", whole)] == [b"hello"]
+    with pytest.raises(ValueError, match="declares 5 bytes"):
+        list(archives.arc_records("a", whole[:-4]))

@@ -242,3 +242,10 @@ def test_language_model_matches_a_plain_count(docs, rows, monkeypatch, frequent,
     got = language_model.score_documents(docs, vocabulary).collect()
     assert sorted(r.n_words for r in got) == sorted(map(len, texts))
     assert sorted(r.log_score for r in got) == pytest.approx(sorted(map(plain, texts)))
+
+
+def test_every_shard_of_a_crowded_ring_takes_documents(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELL_BITS", 1)
+    docs = spark.range(200).selectExpr("id as doc_id", "'x' as text")
+    sizes = sharding.shard_documents(docs, 50, virtual_nodes=1).groupBy("shard").count().collect()
+    assert len(sizes) == 50 and {r["count"] for r in sizes} == {4}

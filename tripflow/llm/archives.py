@@ -47,6 +47,14 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:cut], block[cut:]
 
 
+def read_block(file: io.BufferedIOBase, length: str | bytes, name: str) -> bytes:
+    """A record's block; fails if the file ends before the declared length."""
+    block = file.read(int(length))
+    if len(block) < int(length):
+        raise ValueError(f"{name}: a record declares {int(length)} bytes, but only {len(block)} are left")
+    return block
+
+
 def arc_records(name: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file, described as WARC needs them."""
     file, fields, number = opened(content), ARC_FIELDS[b"1"], 0
@@ -55,13 +63,13 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
             continue
         values = line.rstrip(b"\r\n").split(b" ")
         if number == 0 and line.startswith(b"filedesc:"):
-            block = file.read(int(values[-1]))
+            block = read_block(file, values[-1], name)
             fields = ARC_FIELDS.get(block[:1], fields)
             kind, header, payload = "warcinfo", b"", block
         else:
             # only the URL may hold blanks, so the other fields count from the end
             values = [b" ".join(values[:len(values) - len(fields) + 1]), *values[len(values) - len(fields) + 1:]]
-            block = file.read(int(values[-1]))
+            block = read_block(file, values[-1], name)
             header, payload = split_http(block)
             kind = "response" if header else "resource"
         if len(values) != len(fields) and kind != "warcinfo":
@@ -87,7 +95,7 @@ def warc_records(name: str, content: bytes) -> Iterator[dict]:
         while (line := file.readline()).strip():
             key, _, value = line.decode("utf-8").partition(":")
             fields[key.lower()] = value.strip()
-        header, payload = split_http(file.read(int(fields["content-length"])))
+        header, payload = split_http(read_block(file, fields["content-length"], name))
         revisit = fields["warc-type"] == "revisit"
         yield {"record_id": fields["warc-record-id"].strip("<>"), "type": fields["warc-type"],
                "refers_to": fields["warc-refers-to"].strip("<>") if revisit else None, "header": header, "payload": payload,

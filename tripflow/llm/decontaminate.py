@@ -103,10 +103,13 @@ def _search(known: Broadcast, window: int):
     spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     kind = pa.struct([("n_words", pa.int64()), ("passages", spans), ("items", pa.list_(pa.string()))])
 
+    built: list[ItemSearch] = []  # a task builds the tables once and keeps them
+
     @F.arrow_udf("struct<n_words: long, passages: array<struct<first: int, last: int>>, items: array<string>>")
     def search(texts: pa.Array) -> pa.Array:
-        find = ItemSearch(known.value, window)
-        found = [find.hits(t.as_py()) for t in texts]
+        if not built:
+            built.append(ItemSearch(known.value, window))
+        found = [built[0].hits(t.as_py()) for t in texts]
         return pa.array([{"n_words": n, "passages": [{"first": a, "last": b} for a, b in spans],
                           "items": sorted(i for i in ids if i is not None)} for n, spans, ids in found], kind)
     return search

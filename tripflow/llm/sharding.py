@@ -20,28 +20,34 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.frames import corpus_table, partition_starts, place_in_partition, small_frame, stored
 
-#: The ring is cut into this many cells; virtual nodes stand at cell borders.
+#: The ring is cut into two to the power of this many cells, or as many as there are virtual nodes; those stand at cell borders.
 CELL_BITS = 16
 VIRTUAL_NODES = 128
 
 
-def ring_arcs(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int, int]]:
+def ring_arcs(spark: SparkSession, shards: int, virtual_nodes: int, bits: int) -> list[tuple[int, int, int]]:
     """(first cell, last cell, shard) of the ring's arcs, clockwise.
 
     An arc's cells belong to the virtual node at its end; what lies behind the
     last virtual node belongs to the first. Where two nodes meet in one cell
-    the lower shard has it.
+    the lower shard has it; a shard that would be left without any gets the
+    next free cell, so each one owns an arc.
     """
     nodes = spark.range(shards * virtual_nodes).select(
         F.floor(F.col("id") / virtual_nodes).cast("int").alias("shard"), (F.col("id") % virtual_nodes).alias("node"))
-    nodes = nodes.withColumn("cell", F.shiftrightunsigned(F.xxhash64("shard", "node"), 64 - CELL_BITS).cast("int"))
+    nodes = nodes.withColumn("cell", F.shiftrightunsigned(F.xxhash64("shard", "node"), 64 - bits).cast("int"))
     owner = {r.cell: r.shard for r in nodes.groupBy("cell").agg(F.min("shard").alias("shard")).collect()}
+    for shard in sorted(set(range(shards)) - set(owner.values())):
+        cell = shard * (1 << bits) // shards
+        while cell in owner:
+            cell = (cell + 1) % (1 << bits)
+        owner[cell] = shard
     arcs, first = [], 0
     for cell in sorted(owner):
         arcs.append((first, cell, owner[cell]))
         first = cell + 1
-    if first < 1 << CELL_BITS:
-        arcs.append((first, (1 << CELL_BITS) - 1, arcs[0][2]))
+    if first < 1 << bits:
+        arcs.append((first, (1 << bits) - 1, arcs[0][2]))
     return arcs
 
 
@@ -87,18 +93,19 @@ def shard_documents(docs: DataFrame, shards: int, slack: float = 0.0,
     if shards < 1:
         raise ValueError("at least one shard is needed")
     spark = docs.sparkSession
+    bits = max(CELL_BITS, (shards * virtual_nodes).bit_length())
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64("doc_id").alias("place"), F.monotonically_increasing_id().alias("tie"))
-    rows = rows.withColumn("cell", F.shiftrightunsigned("place", 64 - CELL_BITS).cast("int"))
+    rows = rows.withColumn("cell", F.shiftrightunsigned("place", 64 - bits).cast("int"))
     # equal ids follow each other by text; the running number only lets identical rows lie in several partitions
     order = ["cell", "place", "doc_id", "text_crc32", "size", "tie"]
     part, row = place_in_partition()
     ring = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                   .select("doc_id", "size", "text_crc32", "cell", part.alias("part"), row.alias("row")), "ring")
 
-    arcs = ring_arcs(spark, shards, virtual_nodes)
+    arcs = ring_arcs(spark, shards, virtual_nodes, bits)
     cells = small_frame(spark, [{"arc": k, "a": a, "b": b} for k, (a, b, _) in enumerate(arcs)],
                         "arc int, a int, b int").select("arc", F.explode(F.sequence("a", "b")).alias("cell"))
     counted = ring.groupBy("cell").count().join(F.broadcast(cells), "cell").groupBy("arc").agg(F.sum("count").alias("n"))
@@ -114,7 +121,7 @@ def shard_documents(docs: DataFrame, shards: int, slack: float = 0.0,
             start += n
             filled[shard] += n
         pieces.append({"a": a, "b": b, "runs": runs})
-    # at most 2 ** CELL_BITS rows: small enough to broadcast whatever the input
+    # one row for each cell: small enough to broadcast whatever the input
     plan = small_frame(spark, pieces, "a int, b int, runs array<struct<start: long, shard: int, slot: long>>")
     plan = plan.select(F.explode(F.sequence("a", "b")).alias("cell"), "runs")
     number = F.col("part_start") + F.col("row")
