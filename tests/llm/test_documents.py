@@ -229,9 +229,9 @@ def test_language_model_prefers_common_wording(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
-@pytest.mark.parametrize(("frequent", "vocabulary"), [(1, 250_000), (50, 250_000), (20_000, 250_000), (50, 100), (20_000, 0)])
-def test_language_model_matches_a_plain_count(docs, rows, monkeypatch, frequent, vocabulary):
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", frequent)
+@pytest.mark.parametrize(("least", "block_bytes"), [(1, 1 << 20), (1, 20_000), (5, 1 << 20), (64, 1 << 20), (1, 100)])
+def test_language_model_matches_a_plain_count(docs, rows, monkeypatch, least, block_bytes):
+    monkeypatch.setattr(language_model, "LEAST_BLOCKS", least)
     texts = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")) for r in rows]
     words = Counter(w for t in texts for w in t)
     pairs = Counter(p for t in texts for p in zip([None, *t], t))
@@ -239,7 +239,7 @@ def test_language_model_matches_a_plain_count(docs, rows, monkeypatch, frequent,
     def plain(text):
         own = Counter(zip([None, *text], text))
         return sum(n * math.log(pairs[p] / words.get(p[0], total) if pairs[p] > n else 0.4 * words[p[1]] / total) for p, n in own.items())
-    got = language_model.score_documents(docs, vocabulary).collect()
+    got = language_model.score_documents(docs, block_bytes=block_bytes).collect()
     assert sorted(r.n_words for r in got) == sorted(map(len, texts))
     assert sorted(r.log_score for r in got) == pytest.approx(sorted(map(plain, texts)))
 

@@ -1,16 +1,14 @@
 """Score documents by a stupid-backoff word model of the whole corpus.
 
-Word counts come first, over all words. Documents are then exploded into word
-pairs, dealt out by the pair, joined there with the pair's count over all
-documents, and summed for each document. Each pair of a document crosses the
-network once.
+Documents are dealt into blocks of bounded size. Each block explodes its texts
+into words and word pairs, adds up equal ones and deals them out by their hash.
+Each part of the hash range so holds the count table of its n-grams: it adds up
+the counts of all blocks and joins the sums to the n-grams each block sent.
+Back in its block, every document sums its words' scores.
 
-The counts of the most frequent words are sent to all workers, where a word is
-a short number. All other words go by their hash; where a score needs the
-count of one, it is joined from the table of all words.
-
-Some pairs stand in a large part of all documents. Their counts are found
-first and sent to all workers, so their rows needn't meet in one task.
+An n-gram crosses the network once for each block that has it, however often it
+occurs there, so frequent ones gather nowhere. The rows between blocks and parts
+hold many n-grams each, and never outnumber them.
 
 A pair only counts if another document has it too; otherwise the score backs
 off to the word alone, so a document does not vouch for itself.
@@ -18,32 +16,22 @@ off to the word alone, so a document does not vouch for itself.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripflow.llm.frames import corpus_table, stored
+from tripflow.llm.frames import corpus_table
 
-#: Most words whose counts are sent to all workers: about 5 MB on each. Scores don't depend on it.
-VOCABULARY = 250_000
-#: A pair is frequent if it makes at least one in so many pairs, so there are never more frequent pairs than this.
-FREQUENT_PAIRS = 20_000
+#: Text bytes of a block, about; its n-grams take some fifteen times as much memory in a task.
+BLOCK_BYTES = 16 << 20
+#: Small corpora are dealt into so many blocks, to use all cores.
+LEAST_BLOCKS = 64
 BACKOFF = 0.4
-_ID_BITS = 20
-_WORD = (1 << _ID_BITS) - 1
-#: The side of a frequent pair.
-FREQUENT = 1
-_FLUSH = 1_000_000
-#: Set in each word's hash, which makes it negative as a signed number; the numbers of frequent words are not.
-_HASHED = 1 << 63
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -51,180 +39,108 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each word, by its hash, occurs in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted():
-            words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)) | np.uint64(_HASHED)
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(found.values(), pa.int64())], ["word", "n"])
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                found.update(text_words(text.as_py()))
-                if len(found) > _FLUSH:
-                    yield counted()
-                    found.clear()
-        yield counted()
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+class WordHashes(dict):
+    """word -> its 64-bit hash."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = hashed = xxhash.xxh3_64_intdigest(word)
+        return hashed
 
-class WordIds(dict):
-    """word -> its number in the sorted vocabulary, or its (negative) hash if it isn't there."""
 
-    def __init__(self, vocabulary: np.ndarray):
-        super().__init__()
-        self.known = dict(zip(vocabulary.tolist(), range(len(vocabulary))))
+def text_grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(grams, before, text) of the n words of some texts.
 
-    def __missing__(self, word: bytes) -> int:
-        hashed = (xxhash.xxh3_64_intdigest(word) | _HASHED) - (1 << 64)
-        number = self.known.get(hashed, hashed)
-        if len(self) < _FLUSH:
-            self[word] = number
-        return number
+    ``grams`` holds the hashes of the start mark (an empty word), the n words
+    and the n pairs of each word with the one before it. ``before`` is the place
+    in ``grams`` of the word before each, the start mark's for a text's first
+    word, and ``text`` the number of its text.
+    """
+    hashes = WordHashes()
+    words = [np.fromiter(map(hashes.__getitem__, text_words(t.as_py())), np.uint64) for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    word = np.concatenate([np.array([hashes[b""]], np.uint64), *words])
+    before = np.arange(len(word) - 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return np.concatenate([word, word[before] * _FACTOR + word[1:]]), before, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The vocabulary (sorted hashes), its counts and the number of all words.
+def count_grams(block: pa.Table, parts: int) -> pa.Table:
+    """(block, part, grams, counts): the distinct n-grams of a block in ascending order, cut by hash into parts.
 
-    Behind the vocabulary's counts stands that of the start mark, which is
-    taken to be as frequent as all words.
-    Takes all words from the lowest count on that leaves at most ``most``.
-    """
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn(
-        "from_here", F.sum("words").over(Window.orderBy(F.desc("n"))))
-    least = by_count.where(F.col("from_here") <= most).agg(F.min("n")).first()[0]
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= least).toArrow() if least is not None else counts.limit(0).toArrow()
-    words, n = kept.column("word").to_numpy(), kept.column("n").to_numpy()
-    order = np.argsort(words)
-    return words[order], np.append(n[order], total), total
-
-
-def text_pairs(text: str | None, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
-    """(pair, side) for each word of a text and the one before it; the first word follows a start mark.
-
-    A pair of two words of the vocabulary is made of their numbers and has side
-    0. Any other is a hash of both words; from it and its side, which takes few
-    bits if one word is in the vocabulary, :func:`split_pairs` finds the words.
-    """
-    words = text_words(text)
-    word = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    before = np.append(len(ids.known), word)[:-1]
-    pair, side = before << _ID_BITS | word, np.zeros(len(word), np.int64)
-    rare = np.flatnonzero((before | word) < 0)
-    if len(rare):
-        before, word = before[rare], word[rare]
-        pair[rare] = (before.view(np.uint64) * _FACTOR + word.view(np.uint64)).view(np.int64)
-        side[rare] = np.where(before >= 0, before * 2 + 2, np.where(word >= 0, word * 2 + 3, before))
-    return pair, side
-
-
-def split_pairs(pair: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and second words of pairs, as numbers of the vocabulary or (negative) hashes."""
-    before, word = pair >> _ID_BITS, pair & _WORD
-    rare = np.flatnonzero((side < 0) | (side > FREQUENT))
-    hashed, side = pair[rare].view(np.uint64), side[rare]
-    by_word = (side > 0) & (side & 1 == 1)
-    second = (side >> 1) - 1
-    first = np.where(side < 0, side, second)
-    before[rare] = np.where(by_word, ((hashed - second.view(np.uint64)) * _INVERSE).view(np.int64), first)
-    word[rare] = np.where(by_word, second, (hashed - first.view(np.uint64) * _FACTOR).view(np.int64))
-    return before, word
-
-
-def frequent_pairs(docs: DataFrame, model: Broadcast, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs, sorted, that make at least one in ``most`` of all pairs, and their counts.
-
-    Only pairs of two words that are as frequent themselves need counting.
+    The start mark counts as often as there are words, so its sum over all
+    blocks is the number of all words.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, counts, total = model.value
-        ids, often = WordIds(vocabulary), counts >= total / most
-        for batch in batches:
-            texts = (text_pairs(t.as_py(), ids) for t in batch.column("text"))
-            found = np.concatenate([np.empty(0, np.int64), *(pair[side == 0] for pair, side in texts)])
-            pairs, n = np.unique(found[often[found >> _ID_BITS] & often[found & _WORD]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
-    sums = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = sums.where(F.col("n") >= model.value[2] / most).toArrow()
-    pairs, n = found.column("pair").to_numpy(), found.column("n").to_numpy()
-    order = np.argsort(pairs)
-    return pairs[order], n[order]
-
-
-def word_pairs(docs: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
-    """(doc_key, pair, n, side): each document's distinct word pairs; frequent ones have the side FREQUENT."""
-    def distinct(pair, side):
-        pair, at, n = np.unique(pair, return_index=True, return_counts=True)
-        return pair, n, side[at]
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(model.value[0])
-        often = np.append(frequent.value[0], -1)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                found = [distinct(*text_pairs(t.as_py(), ids)) for t in batch.column("text")]
-                sizes = [len(p) for p, *_ in found]
-                pair, n, side = (np.concatenate(x) for x in zip(*found))
-                side[(side == 0) & (often[np.searchsorted(often[:-1], pair)] == pair)] = FREQUENT
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_key").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(pair),
-                     pa.array(n, pa.int32()), pa.array(side)], ["doc_key", "pair", "n", "side"])
-    return docs.select("doc_key", "text").mapInArrow(pairs, "doc_key long, pair long, n int, side long")
-
-
-def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
+    grams, before, _ = text_grams(block.column("text"))
+    start = grams[0]
+    grams, counts = np.unique(grams, return_counts=True)
+    counts[np.searchsorted(grams, start)] = len(before)
+    cuts = np.array([(part << 64) // parts for part in range(parts)], np.uint64)
+    starts = np.append(np.searchsorted(grams, cuts), len(grams))
+    some = np.flatnonzero(np.diff(starts))
+    ends = pa.array(np.append(starts[some], len(grams)), pa.int32())
+    return pa.table({
+        "block": pa.array(np.full(len(some), block.column("block")[0].as_py()), pa.int32()), "part": pa.array(some, pa.int32()),
+        "grams": pa.ListArray.from_arrays(ends, pa.array(grams.view(np.int64))),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(counts))})
+
+
+def list_values(lists: pa.ChunkedArray) -> np.ndarray:
+    """The items of all lists of a column in one array."""
+    return np.concatenate([np.empty(0, np.int64), *(chunk.flatten().to_numpy() for chunk in lists.chunks)])
+
+
+def add_counts(part: pa.Table) -> pa.Table:
+    """(block, part, totals): for each n-gram that a block sent, in the same order, its count over all blocks."""
+    _, place = np.unique(list_values(part.column("grams")), return_inverse=True)
+    totals = np.bincount(place, list_values(part.column("counts"))).astype(np.int64)[place]
+    ends = np.append(0, np.cumsum(pc.list_value_length(part.column("grams")).to_numpy()))
+    return pa.table({"block": part.column("block"), "part": part.column("part"),
+                     "totals": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals))})
+
+
+def score_block(block: pa.Table, totals: pa.Table, backoff: float) -> pa.Table:
+    """The scores of a block's documents, given the counts of its n-grams over all blocks."""
+    grams, before, text = text_grams(block.column("text"))
+    n = len(before)
+    distinct, place, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    total = list_values(totals.sort_by("part").column("totals"))
+    if len(total) != len(distinct):
+        raise ValueError(f"a block has {len(distinct)} n-grams but counts of {len(total)}: the documents changed meanwhile")
+    pair, word, start = place[n + 1:], place[1:n + 1], place[0]
+    # others have a pair if it occurs in another block, or in two texts of this one
+    first, last = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+    last[pair] = text
+    first[pair[::-1]] = text[::-1]
+    shared = ((total > counts) | (first != last))[pair]
+    logs = np.log(np.maximum(total, 1))
+    each = np.where(shared, logs[pair] - logs[place[before]], np.log(backoff) + logs[word] - logs[start])
+    n_words = np.bincount(text, minlength=block.num_rows)
+    log_score = np.bincount(text, each, block.num_rows)
+    mean = pa.array(log_score / np.maximum(n_words, 1), mask=n_words == 0)
+    return pa.table({"doc_id": block.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
+                     "log_score": pa.array(log_score, pa.float64()), "score": mean})
+
+
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """doc_id, n_words, log_score (the sum over all words) and score (their mean) for every row of ``docs``.
 
     Null, empty and blank texts have no words, log_score 0 and a null score.
     Repeated rows vouch for each other and get equal scores; other columns are
-    ignored.
+    ignored. Scores don't depend on ``block_bytes``.
     """
-    if vocabulary > (1 << _ID_BITS) - 2:
-        raise ValueError("the vocabulary is too large")
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    words = stored(word_counts(docs), "words")
-    model = docs.sparkSession.sparkContext.broadcast(frequent_words(words, vocabulary))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, model, FREQUENT_PAIRS))
-    # rows of frequent pairs are spread by document; one number as the key sorts fastest
-    same = Window.partitionBy(F.when(F.col("side") == FREQUENT, F.col("doc_key").bitwiseOR(F.lit(-1 << 63))).otherwise(F.col("pair")))
-    counted = word_pairs(docs, model, frequent).withColumn("total", F.sum("n").over(same))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts, total = model.value
-        logs, (often, often_n) = np.log(np.maximum(counts, 1)), frequent.value
-        for batch in batches:
-            doc, pair, n, side, seen = (batch.column(c).to_numpy() for c in ("doc_key", "pair", "n", "side", "total"))
-            known = side == FREQUENT
-            seen = seen.copy()
-            seen[known] = often_n[np.searchsorted(often, pair[known])]
-            shared = seen > n
-            # each pair needs the count of one word: the first if others have the pair, else the second
-            needed = np.where(shared, *split_pairs(pair, side))
-            times, rare = np.where(shared, -n, n), needed < 0
-            each = (n * np.where(shared, np.log(seen), np.log(backoff) - np.log(max(total, 1)))
-                    + np.where(rare, 0, times * logs[np.where(rare, 0, needed)]))
-            docs, row = np.unique(doc, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs), pa.nulls(len(docs), pa.int64()), pa.array(np.bincount(row, each, len(docs))),
-                 pa.array(np.bincount(row, n, len(docs)).astype(np.int64))], ["doc_key", "word", "value", "n_words"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[rare]), pa.array(needed[rare]), pa.array(times[rare], pa.float64()),
-                 pa.array(np.zeros(int(rare.sum()), np.int64))], ["doc_key", "word", "value", "n_words"])
-    # value: how often the logarithm of the word's count is added, or without a word the sum of all else
-    needs = (counted.mapInArrow(score, "doc_key long, word long, value double, n_words long")
-             .groupBy("doc_key", "word").agg(F.sum("value").alias("value"), F.sum("n_words").alias("n_words")))
-    # rows without a word are spread by document; words are negative, so those rows find none
-    key = F.coalesce("word", F.col("doc_key").bitwiseAND(F.lit((1 << 63) - 1)))
-    sums = (needs.withColumn("word", key).join(words.withColumnRenamed("n", "count"), "word", "left").groupBy("doc_key")
-            .agg(F.sum(F.col("value") * F.coalesce(F.log("count"), F.lit(1.0))).alias("log_score"), F.sum("n_words").alias("n_words")))
-    rows = docs.groupBy("doc_id", "doc_key").agg(F.count("*").alias("copies"))
-    scored = rows.join(sums, "doc_key", "left").select(
-        "doc_id", F.coalesce(F.col("n_words") / F.col("copies"), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(F.col("log_score") / F.col("copies"), F.lit(0.0)).alias("log_score"),
-        (F.col("log_score") / F.col("n_words")).alias("score"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return scored.drop("copy")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(LEAST_BLOCKS, -(-size // block_bytes))
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"), "doc_id", "text")
+
+    def count(block: pa.Table) -> pa.Table:
+        return count_grams(block, n_blocks)
+
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return score_block(block, totals, backoff)
+    grams = blocks.groupBy("block").applyInArrow(count, "block int, part int, grams array<bigint>, counts array<bigint>")
+    totals = grams.groupBy("part").applyInArrow(add_counts, "block int, part int, totals array<bigint>")
+    scores = StructType([docs.schema["doc_id"]]).add("n_words", "long").add("log_score", "double").add("score", "double")
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, scores)
 
 
 def document_scores_job(spark: SparkSession, tables: str) -> DataFrame:
