@@ -64,3 +64,31 @@ def peak_overlap(intervals: DataFrame, key: str, start: Column, end: Column) ->
         F.max(F.struct("n", (-F.unix_micros("at")).alias("early"))).alias("top"))
     return top.join(midnight.select(key, "day"), [key, "day"], "left_semi").select(
         key, "day", F.col("top.n").alias("peak"), F.timestamp_micros(-F.col("top.early")).alias("peak_time"))
+
+
+def trailing_totals(rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, span: str,
+                    totals: dict[str, Column], stretch: str = "day") -> DataFrame:
+    """Each row of ``rows`` with sums over the events of its keys from ``span`` before its time up to, not including, that time.
+
+    ``totals`` names each sum and gives its aggregate, one that can be added up
+    (a count or sum); without events it is 0. ``span`` is an interval such as
+    '28 days'. Rows without key or time get 0.
+
+    A sum over a span is what came before its end less what came before its
+    start, so events are never paired with rows. ``stretch`` is the unit of time
+    that one task handles for a key.
+    """
+    moments = events.groupBy(*keys, F.col(event_time).alias("_at")).agg(*[c.alias(n) for n, c in totals.items()])
+    asked = rows.select(*keys, F.col(row_time).alias("_time")).distinct().select(*keys, "_time", F.inline(F.array(
+        F.struct(F.col("_time").alias("_at"), F.lit(1).alias("_sign")),
+        F.struct((F.col("_time") - F.expr(f"interval {span}")).alias("_at"), F.lit(-1).alias("_sign")))))
+    both = moments.unionByName(asked, allowMissingColumns=True).withColumn("_stretch", F.date_trunc(stretch, "_at"))
+    # what is asked about a moment stands before the events of that moment
+    order = Window.partitionBy(*keys, "_stretch").orderBy("_at", F.col("_sign").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = both.select("*", *[F.sum(n).over(order).alias(f"_within_{n}") for n in totals]).where("_sign is not null")
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = both.groupBy(*keys, "_stretch").agg(*[F.sum(n).alias(n) for n in totals]).select(
+        *keys, "_stretch", *[F.sum(n).over(earlier).alias(f"_before_{n}") for n in totals])
+    found = within.join(before, [*keys, "_stretch"]).groupBy(*keys, F.col("_time").alias(row_time)).agg(*[
+        F.sum(F.col("_sign") * (F.coalesce(f"_within_{n}", F.lit(0)) + F.coalesce(f"_before_{n}", F.lit(0)))).alias(n) for n in totals])
+    return rows.join(found, [*keys, row_time], "left").select(*rows.columns, *[F.coalesce(n, F.lit(0)).alias(n) for n in totals])

@@ -191,6 +191,33 @@ def replace_partition(spark: SparkSession, df: DataFrame, name: str, column: str
     return spark.table(full)
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, column: str, values: Sequence[str],
+                       db: str = "tripflow") -> DataFrame:
+    """Make the rows of ``df`` all that ``db.name`` holds where ``column`` is one of ``values``; create the table if needed.
+
+    Doing it again changes nothing. Partitions of other values stay as they are.
+    """
+    full = qualified(spark, name, db)
+    if not table_exists(spark, full):
+        columns = ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+        spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{new_version_path(spark, name, db)}'")
+    rows = spread_by(df.select(*spark.table(full).columns), [column])
+    # inserts heed the session's setting only; without it, all other partitions would go
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.write.insertInto(full, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for value in sorted(set(values) - filled):
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({column} = '{text}')")
+    spark.sql(f"REFRESH TABLE {full}")
+    return spark.table(full)
+
+
 def partition_stats(spark: SparkSession, name: str, partition_col: str, fmt: str = "yyyyMMdd",
                     db: str = "tripflow") -> DataFrame:
     """Rows per partition: table_name, partition_id, total_rows, largest first.
