@@ -128,6 +128,17 @@ def test_repeated_passages(spark, docs, empty):
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
 
 
+def test_few_texts_are_linked_like_many(monkeypatch):
+    rng = random.Random(8)
+    texts = [sentence(rng, 30).split() for _ in range(4)]
+    for _ in range(30):
+        texts.append(list(rng.choice(texts)))
+        texts[-1][rng.randrange(len(texts[-1]))] = "changed"
+    few = passages.similar_texts(texts, 0.7)
+    monkeypatch.setattr(passages, "FEW", 0)
+    assert few.tolist() == passages.similar_texts(texts, 0.7).tolist() and 4 <= len(set(few)) < 34
+
+
 def test_repeated_passages_of_short_sentences(spark):
     rng = random.Random(4)
     passage = " ".join(sentence(rng, n) for n in (4, 6, 3, 9, 5, 7, 2, 8, 9, 6))
