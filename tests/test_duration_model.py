@@ -36,3 +36,12 @@ def test_training_uses_only_earlier_months(spark, small_root):
     assert len(both) > 100
     assert any(before[k].actual_seconds != after[k].actual_seconds for k in both)
     assert all(abs(before[k].predicted_seconds - after[k].predicted_seconds) < 1e-6 for k in both)
+
+
+def test_training_rows_are_dealt_over_bounded_tasks(spark, small_root, monkeypatch):
+    trips = D.usable_trips(read_table(spark, small_root, "yellow_trips")).coalesce(1)
+    features = D.with_features(trips, D.encodings(trips))
+    n_rows = trips.count()
+    monkeypatch.setattr(D, "TASK_ROWS", 200)
+    sizes = [r["count"] for r in D.training_rows(features, n_rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows > 400 and max(sizes) <= 210

@@ -16,6 +16,8 @@ its route, or the overall training median for unseen routes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +35,8 @@ OUTPUT = ["VendorID", PICKUP, "PULocationID", "DOLocationID", "trip_distance", "
 FEATURES = ["trip_distance", "hour", "weekday", "vendor", "route_median", "pu_median", "do_median",
             "route_speed", "route_trips", "expected_seconds"]
 ACCURACY = 1000
+#: Training keeps several copies of a task's rows and reads them for every tree, so tasks get about so many at most.
+TASK_ROWS = 500_000
 
 
 def usable_trips(yellow: DataFrame) -> DataFrame:
@@ -90,12 +94,18 @@ def with_features(trips: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
                           .otherwise(F.col("route_median")))
 
 
-def fit(train_features: DataFrame, seed: int = 7) -> PipelineModel:
+def training_rows(train_features: DataFrame, n_rows: int) -> DataFrame:
+    """The features and the label alone, with more than TASK_ROWS rows dealt evenly over tasks of about that size."""
+    rows = train_features.select(*FEATURES, F.col("actual_seconds").cast("double").alias("label"))
+    return rows.repartition(math.ceil(n_rows / TASK_ROWS)) if n_rows > TASK_ROWS else rows
+
+
+def fit(rows: DataFrame, seed: int = 7) -> PipelineModel:
+    """The pipeline fitted to :func:`training_rows`."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="predicted_seconds",
                        lossType="absolute", maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
-    labelled = train_features.withColumn("label", F.col("actual_seconds").cast("double"))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler, gbt]).fit(labelled)
     finally:
@@ -111,7 +121,8 @@ def train_and_predict(spark: SparkSession, yellow: DataFrame, train_start: str =
     train = filter_time_range(usable, PICKUP, train_start, train_end)
     test = filter_time_range(usable, PICKUP, test_start, test_end)
     enc = {k: _stored(v, f"encoding-{k}") for k, v in encodings(train).items()}
-    model = fit(with_features(train, enc))
+    n_rows = int(enc["route"].agg(F.sum("route_trips")).first()[0] or 0)
+    model = fit(training_rows(with_features(train, enc), n_rows))
     path = model_path or fresh_path(spark, "duration-model")
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(with_features(test, enc))
