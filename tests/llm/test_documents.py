@@ -260,3 +260,10 @@ def test_every_shard_of_a_crowded_ring_takes_documents(spark, monkeypatch):
     docs = spark.range(200).selectExpr("id as doc_id", "'x' as text")
     sizes = sharding.shard_documents(docs, 50, virtual_nodes=1).groupBy("shard").count().collect()
     assert len(sizes) == 50 and {r["count"] for r in sizes} == {4}
+
+
+def test_paragraphs_carry_their_words_once(spark):
+    text = "Ten made up words That stand here in one sentence."
+    df = spark.createDataFrame([(k, text, None, None) for k in range(3)], SCHEMA).coalesce(1)
+    rows = passages.sketch_paragraphs(df, 10).collect()
+    assert [r.words for r in rows] == [text.lower(), None, None] and len({r.paragraph for r in rows}) == 1
