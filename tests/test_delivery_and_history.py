@@ -68,6 +68,24 @@ def test_trailing_totals_match_a_plain_sum(spark):
     assert {r.id: (r.n, r.v) for r in got.collect()} == {i: plain(k, t) for k, t, i in rows}
 
 
+@pytest.mark.parametrize("stretch", ["hour", "day", "week"])
+def test_trailing_totals_do_not_depend_on_the_stretch(spark, stretch):
+    start = dt.datetime(2024, 1, 1)
+    # one event at the very start of the span and one at the very end, repeated rows, and values that are all null
+    events = [("a", start, 1), ("a", start + dt.timedelta(hours=72), 2), ("a", start + dt.timedelta(hours=30), None), ("b", start, None)]
+    rows = [("a", start + dt.timedelta(hours=h)) for h in (0, 1, 72, 72, 73, 500)] + [("b", start + dt.timedelta(hours=40)), ("c", start)]
+    got = trailing_totals(spark.createDataFrame(rows, "k string, t timestamp"), spark.createDataFrame(events, "k string, at timestamp, v int"),
+                          ["k"], "t", "at", "72 hours", {"n": F.count("*"), "v": F.sum("v")}, stretch)
+    assert got.columns == ["k", "t", "n", "v"]
+    found = sorted((r.k, int((r.t - start).total_seconds()) // 3600, r.n, r.v) for r in got.collect())
+    assert found == [("a", 0, 0, 0), ("a", 1, 1, 1), ("a", 72, 2, 1), ("a", 72, 2, 1), ("a", 73, 2, 2), ("a", 500, 0, 0), ("b", 40, 1, 0), ("c", 0, 0, 0)]
+
+
+def test_histories_are_added_without_joining_trips(spark, small_root):
+    plan = history.trip_history_features_job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_questions_read_only_the_months_asked_for(spark, small_root, tmp_path):
     yellow = read_table(spark, small_root, "yellow_trips")
     shares.store_months(yellow, "tpep_pickup_datetime", os.path.join(tmp_path, "yellow"))

trip_history_features: add histories without joining trips

Symptom: the query shuffled about 19 times the size of the trips it reads.
Evidence: 20 exchanges and 4 sort-merge joins; each trip was asked about twice, matched with its events, and joined back to its row, once for its route and once for its zone.
Fix: trailing_totals deals rows and events out alike and sums over both in one window, so rows aren't joined back. Days that lie wholly within the span come as one sum for each key.
Effect: at 1 GB of input CPU 913 -> 683 s, shuffle 6.17 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 3946 -> 2145 s, shuffle 34.89 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 9.00 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 810 -> 561 s, shuffle 5.91 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 604 -> 122 MB.

@@ -76,19 +76,33 @@ def trailing_totals(rows: DataFrame, events: DataFrame, keys: Sequence[str], row
 
     A sum over a span is what came before its end less what came before its
     start, so events are never paired with rows. ``stretch`` is the unit of time
-    that one task handles for a key.
+    that one task handles for a key. Events are looked at one by one only in the
+    stretches where they begin and cease to count; those between get their sums.
     """
-    moments = events.groupBy(*keys, F.col(event_time).alias("_at")).agg(*[c.alias(n) for n, c in totals.items()])
-    asked = rows.select(*keys, F.col(row_time).alias("_time")).distinct().select(*keys, "_time", F.inline(F.array(
-        F.struct(F.col("_time").alias("_at"), F.lit(1).alias("_sign")),
-        F.struct((F.col("_time") - F.expr(f"interval {span}")).alias("_at"), F.lit(-1).alias("_sign")))))
-    both = moments.unionByName(asked, allowMissingColumns=True).withColumn("_stretch", F.date_trunc(stretch, "_at"))
-    # what is asked about a moment stands before the events of that moment
-    order = Window.partitionBy(*keys, "_stretch").orderBy("_at", F.col("_sign").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = both.select("*", *[F.sum(n).over(order).alias(f"_within_{n}") for n in totals]).where("_sign is not null")
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    before = both.groupBy(*keys, "_stretch").agg(*[F.sum(n).alias(n) for n in totals]).select(
-        *keys, "_stretch", *[F.sum(n).over(earlier).alias(f"_before_{n}") for n in totals])
-    found = within.join(before, [*keys, "_stretch"]).groupBy(*keys, F.col("_time").alias(row_time)).agg(*[
-        F.sum(F.col("_sign") * (F.coalesce(f"_within_{n}", F.lit(0)) + F.coalesce(f"_before_{n}", F.lit(0)))).alias(n) for n in totals])
-    return rows.join(found, [*keys, row_time], "left").select(*rows.columns, *[F.coalesce(n, F.lit(0)).alias(n) for n in totals])
+    length, step, at = F.expr(f"interval {span}"), F.expr(f"interval 1 {stretch}"), F.col(event_time)
+    sums = [f"_sum_{n}" for n in totals]
+    added = [c.alias(s) for c, s in zip(totals.values(), sums)]
+    known = events.where(" AND ".join(f"`{k}` IS NOT NULL" for k in [*keys, event_time])).withColumn("_first", F.date_trunc(stretch, at))
+    # up to here, but not in it, all events of a stretch count throughout
+    until = F.date_trunc(stretch, F.col("_first") + length)
+    edges = F.array_union(F.array("_first"), F.sequence(until, F.date_trunc(stretch, at + length), step))
+    # rows and events are dealt out alike, so they meet without moving again; an event counts from
+    # the next microsecond on, which leaves it out at its own moment and keeps it at the end of its span
+    moments = known.withColumn("_stretch", F.explode(edges)).repartition(*keys, "_stretch").groupBy(
+        *keys, "_stretch", (at + F.expr("interval 1 microsecond")).alias("_at")).agg(*added)
+    asked = rows.withColumn("_stretch", F.date_trunc(stretch, row_time))
+
+    whole = known.where(until > F.col("_first") + step).groupBy(*keys, "_first").agg(*added).select(*keys, F.inline(F.array(
+        F.struct((F.col("_first") + step).alias("_stretch"), *sums), F.struct(until.alias("_stretch"), *[(-F.col(s)).alias(s) for s in sums]))))
+    stretches = asked.select(*keys, "_stretch", F.lit(True).alias("_asked")).distinct().unionByName(whole, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys).orderBy("_stretch")
+    between = stretches.select(*keys, "_stretch", "_asked", *[F.sum(s).over(so_far).alias(s) for s in sums]).where("_asked").drop("_asked")
+    between = between.where(" OR ".join(f"`{s}` <> 0" for s in sums)).withColumn("_at", F.col("_stretch")).repartition(*keys, "_stretch")
+
+    both = asked.repartition(*keys, "_stretch").select("*", F.col(row_time).alias("_at"), F.lit(True).alias("_asked"))
+    for part in (moments, between):
+        both = both.unionByName(part, allowMissingColumns=True)
+    over = f"OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)}, _stretch ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    found = both.select("*", *[F.expr(f"coalesce(sum(`{s}`) {over} CURRENT ROW), 0) - coalesce(sum(`{s}`) {over} interval {span} PRECEDING), 0)").alias(n)
+                               for n, s in zip(totals, sums)])
+    return found.where("_asked").select(*rows.columns, *totals)

@@ -32,11 +32,11 @@ def trip_history_features(yellow: DataFrame, route_span: str = "28 days", zone_s
     """
     usable = usable_trips(yellow)
     trips = usable.select("VendorID", PICKUP, "PULocationID", "DOLocationID", F.col("actual_seconds").cast("long").alias("trip_seconds"))
-    with_route = trailing_totals(trips, usable, ["PULocationID", "DOLocationID"], PICKUP, DROPOFF, route_span,
-                                 {"route_trips": F.count("*"), "route_seconds": F.sum("actual_seconds")})
-    with_zone = trailing_totals(with_route, yellow, ["PULocationID"], PICKUP, PICKUP, zone_span, {"zone_pickups": F.count("*")}, "hour")
+    with_zone = trailing_totals(trips, yellow, ["PULocationID"], PICKUP, PICKUP, zone_span, {"zone_pickups": F.count("*")})
+    with_both = trailing_totals(with_zone, usable, ["PULocationID", "DOLocationID"], PICKUP, DROPOFF, route_span,
+                                {"route_trips": F.count("*"), "route_seconds": F.sum("actual_seconds")})
     mean = F.when(F.col("route_trips") > 0, F.col("route_seconds") / F.col("route_trips"))
-    return with_zone.select(*trips.columns, "route_trips", mean.alias("route_mean_seconds"), "zone_pickups")
+    return with_both.select(*trips.columns, "route_trips", mean.alias("route_mean_seconds"), "zone_pickups")
 
 
 def trip_history_features_job(spark: SparkSession, root: str) -> DataFrame:
