@@ -55,6 +55,23 @@ def test_delivery_sets_lines_aside_and_repeats_change_nothing(spark):
     assert [r[0] for r in spark.table(f"{db}.delivered_fhv").select("dispatching_base_num").collect()] == ["B9"]
 
 
+def test_delivery_finds_columns_by_each_files_header(spark):
+    # made-up files whose headers differ, one without any header, and a line that is null
+    files = {"fhv/2024/01/a.csv": "PUlocationID,extra,pickup_datetime,SR_Flag\n7,x,2024-01-05 10:00:00,\n,x,2024-01-06 10:00:00,1",
+             "fhv/2024/01/b.csv": "Pickup_datetime\n2024-01-07 10:00:00", "fhv/2024/01/c.csv": " \n", "fhv/2024/01/d.csv": "SR_Flag\n1"}
+    lines = lines_of(spark, files).union(spark.sql("SELECT 'fhv/2024/01/b.csv', 9L, CAST(NULL AS STRING)"))
+    db = f"delivery_{uuid.uuid4().hex[:8]}"
+    assert [tuple(r)[2:] for r in delivery.load_delivery(spark, lines, db).collect()] == [(4, 4, 3, 0, 1, 0)]
+    trips = spark.table(f"{db}.delivered_fhv").select(F.dayofmonth("pickup_datetime"), "PUlocationID", "SR_Flag", "dispatching_base_num").collect()
+    assert sorted(map(tuple, trips)) == [(5, 7, None, None), (6, None, "1", None), (7, None, None, None)]
+
+
+def test_delivered_lines_are_checked_where_they_are(spark, small_root):
+    lines = read_table(spark, small_root, "trip_csv_lines")
+    plan = delivery.checked_lines(lines, delivery.delivered_files(lines))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_trailing_totals_match_a_plain_sum(spark):
     rng, start = random.Random(3), dt.datetime(2024, 1, 1)
     moment = lambda: start + dt.timedelta(hours=rng.randrange(100))
