@@ -48,6 +48,19 @@ def test_monthly_service_trips(spark, root):
     assert_matches_sql(W.monthly_service_trips_job(spark, root), root, S.MONTHLY_SERVICE_TRIPS_SQL)
 
 
+def test_repeated_trip_ids_are_found_whatever_their_text(spark):
+    # made-up ids: one pair of MD5 sums, one pair of other texts, single ones and nulls
+    ids = ["0cc175b9c0f1b6a831c399e269772661"] * 2 + ["not hexadecimal"] * 2 + ["92eb5ffee6ae2fec3ad71c777531578f", "x", "", None, None]
+    yellow = spark.createDataFrame([(i,) for i in ids], "tripid string")
+    green = spark.createDataFrame([], "pickup_locationid long, dropoff_locationid long, payment_type long")
+    zones = spark.createDataFrame([], "LocationID int")
+    mart = spark.createDataFrame([], "revenue_monthly_total_amount double")
+    unique, not_null = [c for c in W.model_checks(green, yellow, zones, mart) if c.column_name == "tripid"]
+    assert unique.failures.first()[0] == 2 and not_null.failures.first()[0] == 2
+    plan = unique.failures._jdf.queryExecution().executedPlan().toString()
+    assert "unhex" in plan
+
+
 def test_model_test_suite(spark, root):
     assert_matches_sql(W.model_test_suite_job(spark, root), root, S.MODEL_TEST_SUITE_SQL)
 

@@ -93,6 +93,9 @@ def _count(df: DataFrame) -> DataFrame:
 def model_checks(stg_green: DataFrame, stg_yellow: DataFrame, zones: DataFrame,
                  mart: DataFrame) -> list[Check]:
     """The six declared data tests of the trip models."""
+    # trip ids are MD5 sums in hexadecimal digits; as plain bytes they take half the room in the shuffle.
+    # Any other text stays as it is, so an id is never null and all tests can share the staged rows
+    ids = stg_yellow.where("tripid IS NOT NULL").select(F.coalesce(F.unhex("tripid"), F.col("tripid").cast("binary")).alias("tripid"))
     return [
         Check("stg_green_trips", "pickup_locationid", "relationships", "warn",
               _count(check_relationship(stg_green, "pickup_locationid", zones, "LocationID"))),
@@ -101,7 +104,7 @@ def model_checks(stg_green: DataFrame, stg_yellow: DataFrame, zones: DataFrame,
         Check("stg_green_trips", "payment_type", "accepted_values", "warn",
               _count(check_accepted_values(stg_green, "payment_type", ACCEPTED_PAYMENT_TYPES))),
         Check("stg_yellow_trips", "tripid", "unique", "warn",
-              _count(check_unique(stg_yellow, "tripid"))),
+              _count(check_unique(ids, "tripid"))),
         Check("stg_yellow_trips", "tripid", "not_null", "warn",
               _count(stg_yellow.where(F.col("tripid").isNull()))),
         Check("monthly_zone_revenue", "revenue_monthly_total_amount", "not_null", "error",
